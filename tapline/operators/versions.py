@@ -39,6 +39,7 @@ LOG_SCHEMA = T.StructType(
         T.StructField("partition_by", T.ArrayType(T.StringType())),
         T.StructField("mode", T.StringType()),
         T.StructField("committed_at", T.TimestampType()),
+        T.StructField("tag", T.StringType()),
     ]
 )
 RETAIN_SCHEMA = T.StructType([T.StructField("min_version", T.LongType())])
@@ -61,6 +62,7 @@ class Version:
     schema: T.StructType
     partition_by: tuple[str, ...]
     mode: str
+    tag: str | None = None
 
 
 def check_version(version) -> int:
@@ -97,6 +99,7 @@ class VersionedTable:
                 T.StructType.fromJson(json.loads(r.schema)),
                 tuple(r.partition_by or ()),
                 r.mode,
+                r.tag,
             )
             for r in rows
         ]
@@ -113,7 +116,7 @@ class VersionedTable:
     def _commit(self, entries: list[tuple]) -> None:
         first, last = entries[0][0], entries[-1][0]
         now = _dt.datetime.now()
-        rows = [(*e, now) for e in entries]
+        rows = [(*e[:6], now, e[6] if len(e) > 6 else None) for e in entries]
         (
             self.spark.createDataFrame(rows, LOG_SCHEMA)
             .coalesce(1)
@@ -156,13 +159,20 @@ class VersionedTable:
         start = previous.version + 1 if previous else 0
         return mode, parts, previous if mode == "append" else None, start
 
-    def _store(self, data: DataFrame, columns, schema, versions, mode, parts, previous) -> list[int]:
+    def _store(self, data: DataFrame, columns, schema, versions, mode, parts, previous,
+               tags=None, each_overwrites: bool = False, before_commit=None) -> list[int]:
         write_id = uuid.uuid4().hex
         out = f"{self.path}/data/write={write_id}"
         data.select(*columns, "version").write.partitionBy("version", *parts).parquet(out)
         _WRITTEN_HERE.add(out)
+        if before_commit is not None:
+            before_commit()
         base = previous.base if previous is not None else versions[0]
-        self._commit([(v, base, write_id, schema.json(), parts, mode) for v in versions])
+        tags = tags or [None] * len(versions)
+        self._commit([
+            (v, v if each_overwrites else base, write_id, schema.json(), parts, mode, t)
+            for v, t in zip(versions, tags)
+        ])
         return versions
 
     def write(
@@ -171,6 +181,8 @@ class VersionedTable:
         mode: str | None = None,
         partition_by: list[str] | str | None = None,
         merge_schema: bool = False,
+        tag: str | None = None,
+        stop=None,
     ) -> int | None:
         """Write ``df`` as the next version; returns it, or None when ``ignore`` skipped it.
 
@@ -186,7 +198,8 @@ class VersionedTable:
         mode, parts, previous, start = prep
         body = self._conform(df, previous, merge_schema)
         data = body.withColumn("version", F.lit(start).cast("long"))
-        return self._store(data, body.columns, body.schema, [start], mode, parts, previous)[0]
+        return self._store(data, body.columns, body.schema, [start], mode, parts, previous, [tag],
+                           before_commit=stop)[0]
 
     def write_many(
         self,
@@ -196,6 +209,7 @@ class VersionedTable:
         partition_by: list[str] | str | None = None,
         merge_schema: bool = False,
         drop_keys: list[str] | None = None,
+        each_overwrites: bool = False,
     ) -> list[int]:
         """Write each distinct ``load_order`` key of ``df`` as its own version, in key order.
 
@@ -203,6 +217,10 @@ class VersionedTable:
         equals one append per load at the cost of a single write.  With
         ``overwrite`` the first load starts a new history and the rest append.
         Columns in ``drop_keys`` are used for ordering only and not stored.
+        With ``each_overwrites`` every load replaces the one before it (each
+        version starts its own history).  Each version is tagged with its
+        key values.  The distinct keys (one row per load) are counted and
+        collected on the driver to number the versions.
         """
         prep = self._prepare(mode, partition_by)
         if prep is None:
@@ -218,11 +236,14 @@ class VersionedTable:
                 (F.dense_rank().over(Window.orderBy(*load_order)) - 1 + F.lit(start)).cast("long"),
             )
         )
-        n_loads = ranked.count()
+        keys = ranked.orderBy("version").collect()
+        n_loads = len(keys)
         if n_loads == 0:
             return [self.write(df.drop(*drop), mode, parts or None, merge_schema)]
-        # One row per load: broadcast only below a bound checked by the count above.
-        side = F.broadcast(ranked) if n_loads <= 1_000_000 else ranked
+        tags = ["/".join(str(r[k]) for k in load_order) for r in keys]
+        # One row per load, already on the driver: broadcast it below a checked bound.
+        side = self.spark.createDataFrame(keys, ranked.schema)
+        side = F.broadcast(side) if n_loads <= 1_000_000 else side
         joined = df.join(side, load_order)
         present = set(joined.columns)
         data = joined.select(
@@ -231,11 +252,16 @@ class VersionedTable:
             "version",
         )
         versions = list(range(start, start + n_loads))
-        return self._store(data, body.columns, body.schema, versions, mode, parts, previous)
+        return self._store(data, body.columns, body.schema, versions, mode, parts, previous,
+                           tags, each_overwrites)
 
     # ---- read ------------------------------------------------------------
-    def read(self, version: int | None = None, only: bool = False) -> DataFrame:
-        """The table as of ``version`` (default latest); ``only`` reads that load alone."""
+    def read(self, version: int | None = None, only: bool = False,
+             with_version: bool = False) -> DataFrame:
+        """The table as of ``version`` (default latest); ``only`` reads that load alone.
+
+        ``with_version`` adds ``_version``, the version that wrote each row.
+        """
         vs = self.versions()
         if not vs:
             raise VersionError(f"table {self.path} has no versions")
@@ -247,6 +273,33 @@ class VersionedTable:
             raise VersionError(f"version {v} of {self.path} has expired")
         target = by_id[v]
         visible = [x for x in vs if (x.version == v if only else target.base <= x.version <= v)]
+        df = self._scan(visible, target)
+        return df if with_version else df.drop("_version")
+
+    def read_each(self, tagged_as: str = "tag") -> DataFrame:
+        """Every readable version's own rows, with the version's tag as column ``tagged_as``.
+
+        For a table whose versions each start their own history this is every
+        version's full content, read in one scan.
+        """
+        vs = [x for x in self.versions() if x.version >= self.min_readable()]
+        if not vs:
+            raise VersionError(f"table {self.path} has no versions")
+        last = vs[-1]
+        if all(x.schema == last.schema and x.partition_by == last.partition_by for x in vs):
+            rows = self._scan(vs, last)
+        else:
+            frames = [self.read(x.version, only=True, with_version=True) for x in vs]
+            rows = frames[0]
+            for f in frames[1:]:
+                rows = rows.unionByName(f, allowMissingColumns=True)
+        tags = self.spark.createDataFrame(
+            [(x.version, x.tag) for x in vs], f"_version long, {tagged_as} string"
+        )
+        return rows.join(F.broadcast(tags), "_version").drop("_version")
+
+    def _scan(self, visible, target: Version) -> DataFrame:
+        """Rows of the ``visible`` versions with ``_version``, in ``target``'s schema."""
         schema = target.schema
         part_fields = [schema[p] for p in target.partition_by]
         data_fields = [f for f in schema.fields if f.name not in target.partition_by]
@@ -262,17 +315,28 @@ class VersionedTable:
             .parquet(*paths)
             .where(F.col("version").isin([x.version for x in visible]))
         )
-        return df.select(*schema.names)
+        return df.select(*schema.names, F.col("version").alias("_version"))
 
     def row_counts(self) -> DataFrame:
-        """Rows visible at each readable version."""
-        vs = [x.version for x in self.versions() if x.version >= self.min_readable()]
-        frames = [self.read(v).agg(F.count(F.lit(1)).alias("n_rows")).select(
-            F.lit(v).cast("long").alias("version"), "n_rows") for v in vs]
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out
+        """Rows visible at each readable version, from one scan of per-version counts."""
+        vs = self.versions()
+        keep = self.min_readable()
+        paths = sorted({f"{self.path}/data/write={x.write_id}" for x in vs})
+        per = {
+            r.version: r["count"]
+            for r in self.spark.read.schema("write string, version long")
+            .option("basePath", f"{self.path}/data")
+            .parquet(*paths)
+            .groupBy("version")
+            .count()
+            .collect()
+        }
+        rows = [
+            (x.version, sum(per.get(u.version, 0) for u in vs if x.base <= u.version <= x.version))
+            for x in vs
+            if x.version >= keep
+        ]
+        return self.spark.createDataFrame(rows, "version long, n_rows long")
 
     # ---- retention -------------------------------------------------------
     def expire(self, keep_last: int) -> list[str]:

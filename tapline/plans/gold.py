@@ -132,7 +132,12 @@ def _silver_by_day(snaps: DataFrame) -> DataFrame:
 
 
 def gold_change(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per day after the first, the gold groups whose count changed from the previous day."""
+    """Per day after the first, the gold groups whose count changed from the previous day.
+
+    Gold of day d sums each current load's per-group count.  The previous
+    day's gold is shifted onto d and both sides are grouped together, so a
+    group absent on one side counts 0 there without a join on nullable keys.
+    """
     snaps = tables.snapshots(spark, tables_dir)
     per_load = aggregates.grouped_count(
         snaps, ["listing_id", "extracted_on", "brewery_type", "country"]
@@ -144,29 +149,25 @@ def gold_change(spark: SparkSession, tables_dir: str) -> DataFrame:
         .agg(F.sum("count_id").alias("n"))
     )
     days = snaps.select(F.col("extracted_on").alias("d")).distinct()
-    prev_day = days.withColumn("p", F.lag("d").over(Window.orderBy("d"))).where(F.col("p").isNotNull())
-    after = gold_d.join(prev_day, "d").select(
-        "d", "brewery_type", "country", F.col("n").alias("count_after")
+    # One row per day: the day list is tiny next to the loads.
+    next_day = days.withColumn("next", F.lead("d").over(Window.orderBy("d")))
+    firsts = next_day.agg(F.min("d").alias("first"))
+    after = gold_d.select(
+        "d", "brewery_type", "country", F.lit(0).cast("long").alias("before"), F.col("n").alias("after")
     )
-    before = gold_d.withColumnRenamed("d", "p").join(prev_day, "p").select(
-        "d", F.col("brewery_type").alias("b_type"), F.col("country").alias("b_country"),
-        F.col("n").alias("count_before"),
+    before = gold_d.join(next_day.where(F.col("next").isNotNull()), "d").select(
+        F.col("next").alias("d"), "brewery_type", "country",
+        F.col("n").alias("before"), F.lit(0).cast("long").alias("after"),
     )
-    joined = after.join(
-        before,
-        (after["d"] == before["d"])
-        & after["brewery_type"].eqNullSafe(before["b_type"])
-        & after["country"].eqNullSafe(before["b_country"]),
-        "full",
+    both = after.unionByName(before).join(firsts, F.col("d") > F.col("first")).drop("first")
+    out = both.groupBy("d", "brewery_type", "country").agg(
+        F.sum("before").cast("long").alias("count_before"),
+        F.sum("after").cast("long").alias("count_after"),
     )
-    out = joined.select(
-        F.coalesce(after["d"], before["d"]).alias("extracted_on"),
-        F.when(after["d"].isNotNull(), after["brewery_type"]).otherwise(before["b_type"]).alias("brewery_type"),
-        F.when(after["d"].isNotNull(), after["country"]).otherwise(before["b_country"]).alias("country"),
-        F.coalesce("count_before", F.lit(0)).cast("long").alias("count_before"),
-        F.coalesce("count_after", F.lit(0)).cast("long").alias("count_after"),
-    ).withColumn("delta", F.col("count_after") - F.col("count_before"))
-    return out.where(F.col("delta") != 0)
+    return out.select(
+        F.col("d").alias("extracted_on"), "brewery_type", "country", "count_before", "count_after",
+        (F.col("count_after") - F.col("count_before")).alias("delta"),
+    ).where(F.col("delta") != 0)
 
 
 def normalized_grouped_count(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -35,6 +35,12 @@ def layer_path(root: str, layer: str, name: str | None = None, date: str | None
     return f"{root}/{layer}/{name}"
 
 
+def versioned_location(root: str, layer: str, name: str, partition_by: list[str] | None = None) -> str:
+    """Where a versioned table lives: ``<name>``, or ``<name>-<cols>`` when partitioned."""
+    path = layer_path(root, layer, name)
+    return f"{path}-{'-'.join(partition_by)}" if partition_by else path
+
+
 def _parts(partition_by) -> list[str]:
     if partition_by is None:
         return []

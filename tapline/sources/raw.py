@@ -110,6 +110,7 @@ def read_raw(
     date: str | None = None,
     as_text: bool = False,
     schema: T.StructType | None = None,
+    dates: list[str] | None = None,
 ) -> DataFrame:
     """Read raw objects as multi-line JSON arrays, one row per element.
 
@@ -133,7 +134,10 @@ def read_raw(
                 + [T.StructField("extracted_at", T.StringType()), T.StructField("object", T.StringType())]
             )
         )
-    path = raw_root if date is None else f"{raw_root}/extracted_at={date}"
+    if dates is not None:
+        path = [f"{raw_root}/extracted_at={d}" for d in dates]
+    else:
+        path = [raw_root if date is None else f"{raw_root}/extracted_at={date}"]
     df = reader.json(path)
     fields = [c for c in df.columns if c not in ("extracted_at", "object", "_corrupt_record")]
     if not fields:
@@ -153,6 +157,37 @@ def read_raw(
     )
 
 
+def read_raw_days(
+    spark: SparkSession, raw_root: str, days: list[str], schema: T.StructType | None = None
+) -> DataFrame:
+    """Read the raw objects under the ``raw/extracted_at=<day>/`` prefixes of ``days`` only."""
+    if not days:
+        raise ValueError("no days to read")
+    return read_raw(spark, raw_root, dates=list(days), as_text=True, schema=schema)
+
+
+def day_exists(spark: SparkSession, raw_root: str, day: str) -> bool:
+    """Whether the raw layer has a prefix for ``day``."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(f"{raw_root}/extracted_at={day}")
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def has_files(spark: SparkSession, folder: str) -> bool:
+    """Whether ``folder`` exists and holds at least one data file."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return False
+    it = fs.listFiles(p, True)
+    while it.hasNext():
+        name = it.next().getPath().getName()
+        if not name.startswith(("_", ".")):
+            return True
+    return False
+
+
 def numbers_as_double(df: DataFrame) -> DataFrame:
     """Cast columns inferred as integral or decimal JSON numbers to double."""
     cols = []
