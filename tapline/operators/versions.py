@@ -163,7 +163,10 @@ class VersionedTable:
                tags=None, each_overwrites: bool = False, before_commit=None) -> list[int]:
         write_id = uuid.uuid4().hex
         out = f"{self.path}/data/write={write_id}"
-        data.select(*columns, "version").write.partitionBy("version", *parts).parquet(out)
+        # Rows of one folder come together (few files per folder); the rebalance
+        # hint lets adaptive execution split a folder holding a third of the rows.
+        laid_out = data.select(*columns, "version").hint("rebalance", "version", *parts)
+        laid_out.write.partitionBy("version", *parts).parquet(out)
         _WRITTEN_HERE.add(out)
         if before_commit is not None:
             before_commit()

@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -117,13 +117,28 @@ HELD_OUT_ENDINGS = ("0", "1", "2")
 
 
 def _tokens() -> F.Column:
-    """Words of the name plus one token each for city, state and country."""
-    words = F.split(F.lower(F.coalesce(F.col("name"), F.lit(""))), r"[^\p{L}\p{N}]+")
-    place = [
-        F.concat(F.lit(p + "="), F.lower(text.strip_space(F.col(c))))
-        for p, c in [("city", "city"), ("state", "state_province"), ("country", "country")]
-    ]
-    return F.filter(F.concat(words, F.array(*place)), lambda t: t.isNotNull() & (F.length(t) > 0))
+    """Words of the name, their bigrams, and its last word and last two words.
+
+    The kind of a brewery shows in how its name ends ('... Beer Co.',
+    '... (Planned)', '... Tasting Room'), so the endings are features of
+    their own.  Place fields were tried and left out: they lowered held-out
+    accuracy.
+    """
+    words = F.filter(
+        F.split(F.lower(F.coalesce(F.col("name"), F.lit(""))), r"[^\p{L}\p{N}&.()]+"),
+        lambda t: F.length(t) > 0,
+    )
+    n = F.size(words)
+    bigrams = F.transform(
+        F.sequence(F.lit(1), F.greatest(n - 1, F.lit(1))),
+        lambda i: F.concat(F.element_at(words, i), F.lit("_"), F.coalesce(F.element_at(words, i + 1), F.lit(""))),
+    )
+    endings = F.array(
+        F.concat(F.lit("last:"), F.element_at(words, -1)),
+        F.concat(F.lit("last2:"), F.coalesce(F.element_at(words, -2), F.lit("")), F.lit("_"),
+                 F.element_at(words, -1)),
+    )
+    return F.filter(F.concat(words, bigrams, endings), lambda t: t.isNotNull())
 
 
 def type_examples(silver: DataFrame) -> DataFrame:
@@ -137,16 +152,15 @@ def type_examples(silver: DataFrame) -> DataFrame:
 
 
 def fit_type_model(train: DataFrame):
-    """Hashed bag of tokens into a multinomial logistic regression."""
+    """Hashed bag of tokens into multinomial naive Bayes: one pass of sums over the examples."""
     indexer = StringIndexer(inputCol="label", outputCol="y", handleInvalid="skip")
-    tf = HashingTF(inputCol="tokens", outputCol="features", numFeatures=1 << 18)
-    lr = LogisticRegression(featuresCol="features", labelCol="y", maxIter=60, regParam=0.001,
-                            family="multinomial")
-    return Pipeline(stages=[indexer, tf, lr]).fit(train)
+    tf = HashingTF(inputCol="tokens", outputCol="features", numFeatures=1 << 16)
+    nb = NaiveBayes(featuresCol="features", labelCol="y", smoothing=1.0, modelType="multinomial")
+    return Pipeline(stages=[indexer, tf, nb]).fit(train)
 
 
 def brewery_type_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Learn brewery_type from name and place; predict a type for every silver id."""
+    """Learn brewery_type from the name; predict a type for every silver id."""
     examples = type_examples(_silver(spark, tables_dir))
     train = examples.where(F.col("label").isNotNull() & ~F.col("held_out"))
     indexer, hashing, regression = fit_type_model(train).stages

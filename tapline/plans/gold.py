@@ -15,6 +15,7 @@ from tapline.operators import aggregates
 from tapline.operators.silver import latest_loads, partition_value
 from tapline.operators.versions import VersionedTable
 from tapline.plans import pipeline
+from tapline.plans.common_sql import SILVER
 from tapline.session import new_workspace
 from tapline.sources import fetchlog, tables
 
@@ -333,3 +334,130 @@ def incremental_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = VersionedTable(spark, lake.gold)
     table.write(gold, mode="overwrite")
     return table.read()
+
+
+# ---- reference SQL ----------------------------------------------------------------
+# Each constant states a job's result in plain SQL over the input tables.
+
+GROUPED_COUNT_SQL = """
+SELECT brewery_type, country, count(id) AS count_id FROM brewery_snapshots GROUP BY 1, 2
+"""
+
+SILVER_GOLD_SQL = f"""
+WITH {SILVER}
+SELECT brewery_type, nullif(country, '') AS country, count(id) AS count_id FROM silver GROUP BY 1, 2
+"""
+
+BRONZE_TO_SILVER_SQL = f"""
+WITH {SILVER}
+SELECT * REPLACE (nullif(country, '') AS country) FROM silver
+"""
+
+PREVIEW_SQL = SILVER_GOLD_SQL + " ORDER BY brewery_type ASC NULLS FIRST, country ASC NULLS FIRST LIMIT 20"
+
+GOLD_BY_DAY_SQL = """
+SELECT extracted_on, brewery_type, country, count(id) AS count_id FROM brewery_snapshots GROUP BY 1, 2, 3
+"""
+
+LEGACY_GOLD_REPLAY_SQL = """
+WITH first_day AS (
+  SELECT * FROM brewery_snapshots WHERE extracted_on = (SELECT min(extracted_on) FROM brewery_snapshots)),
+g AS (SELECT brewery_type, nullif(country, '') AS country, count(id) AS count_id FROM first_day GROUP BY 1, 2)
+SELECT g.* FROM g, (SELECT DISTINCT extracted_on FROM brewery_snapshots)
+"""
+
+GOLD_CHANGE_SQL = """
+WITH loads AS (SELECT DISTINCT listing_id, extracted_on FROM brewery_snapshots),
+days AS (SELECT DISTINCT extracted_on AS d FROM brewery_snapshots),
+cur AS (SELECT d.d, l.listing_id, max(l.extracted_on) AS e FROM days d JOIN loads l ON l.extracted_on <= d.d GROUP BY 1, 2),
+g AS (SELECT c.d, s.brewery_type, s.country, count(s.id) AS n FROM cur c
+      JOIN brewery_snapshots s ON s.listing_id = c.listing_id AND s.extracted_on = c.e GROUP BY 1, 2, 3),
+pairs AS (SELECT d, lag(d) OVER (ORDER BY d) AS p FROM days),
+k AS (SELECT d, brewery_type, country FROM g
+      UNION SELECT pairs.d, g.brewery_type, g.country FROM g JOIN pairs ON g.d = pairs.p)
+SELECT pairs.d AS extracted_on, k.brewery_type, k.country,
+       coalesce(b.n, 0) AS count_before, coalesce(a.n, 0) AS count_after,
+       coalesce(a.n, 0) - coalesce(b.n, 0) AS delta
+FROM pairs JOIN k ON k.d = pairs.d
+LEFT JOIN g a ON a.d = pairs.d AND a.brewery_type IS NOT DISTINCT FROM k.brewery_type
+                AND a.country IS NOT DISTINCT FROM k.country
+LEFT JOIN g b ON b.d = pairs.p AND b.brewery_type IS NOT DISTINCT FROM k.brewery_type
+                AND b.country IS NOT DISTINCT FROM k.country
+WHERE pairs.p IS NOT NULL AND coalesce(a.n, 0) <> coalesce(b.n, 0)
+"""
+
+NORMALIZED_GROUPED_COUNT_SQL = rf"""
+WITH {SILVER},
+c AS (SELECT id,
+        nullif(lower(regexp_replace(nfc_normalize(brewery_type), '^\s+|\s+$', '', 'g')), '') AS type,
+        nullif(lower(regexp_replace(nfc_normalize(country), '^\s+|\s+$', '', 'g')), '') AS country
+      FROM silver)
+SELECT type, country, count(DISTINCT id) AS n_breweries FROM c GROUP BY 1, 2
+"""
+
+TYPE_COUNTRY_ROLLUP_SQL = f"""
+WITH {SILVER}
+SELECT CAST(CASE grouping(country, state_province, brewery_type) WHEN 0 THEN 0 WHEN 1 THEN 1 WHEN 3 THEN 2 ELSE 3 END AS INTEGER) AS level,
+       country, state_province, brewery_type, count(*) AS n_rows, count(id) AS n_ids
+FROM silver GROUP BY ROLLUP (country, state_province, brewery_type)
+"""
+
+TYPE_COUNTRY_CUBE_SQL = f"""
+WITH {SILVER}
+SELECT CASE grouping(brewery_type, country) WHEN 0 THEN 'both' WHEN 1 THEN 'type' WHEN 2 THEN 'country' ELSE 'none' END
+         AS grouping_set,
+       brewery_type, country, count(id) AS count_id
+FROM silver GROUP BY CUBE (brewery_type, country)
+"""
+
+DISTINCT_BREWERIES_PER_COUNTRY_SQL = """
+SELECT country, count(DISTINCT id) AS n_breweries, count(*) AS n_rows FROM brewery_snapshots GROUP BY 1
+"""
+
+TOP_CITIES_SQL = rf"""
+WITH {SILVER},
+c AS (SELECT nullif(lower(regexp_replace(country, '^\s+|\s+$', '', 'g')), '') AS country,
+             nullif(lower(regexp_replace(city, '^\s+|\s+$', '', 'g')), '') AS city, id FROM silver),
+n AS (SELECT country, city, count(DISTINCT id) AS n_breweries FROM c
+      WHERE country IS NOT NULL AND city IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, CAST(rank() OVER (PARTITION BY country ORDER BY n_breweries DESC) AS INTEGER) AS rank FROM n)
+SELECT * FROM r WHERE rank <= 3
+"""
+
+COUNTRY_PARTITION_SKEW_SQL = f"""
+WITH {SILVER},
+n AS (SELECT nullif(country, '') AS country, count(*) AS n_rows FROM silver GROUP BY 1)
+SELECT country, n_rows, n_rows / sum(n_rows) OVER () AS share,
+       CAST(rank() OVER (ORDER BY n_rows DESC) AS INTEGER) AS rank FROM n
+"""
+
+WEBSITE_HOSTS_SQL = f"""
+WITH {SILVER},
+h AS (SELECT id, CASE WHEN contains(website_url, '://')
+        THEN regexp_replace(lower(regexp_extract(website_url, '://([^/?#]*)', 1)), '^www\\.', '') END AS host
+      FROM silver)
+SELECT host, count(DISTINCT id) AS n_breweries FROM h WHERE host IS NOT NULL GROUP BY 1
+"""
+
+GEO_GRID_COUNTS_SQL = f"""
+WITH {SILVER}
+SELECT CAST(floor(latitude) AS INTEGER) AS cell_lat, CAST(floor(longitude) AS INTEGER) AS cell_lon,
+       count(DISTINCT id) AS n_breweries
+FROM silver
+WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180 AND NOT (latitude = 0 AND longitude = 0)
+GROUP BY 1, 2
+"""
+
+MISSING_COORDINATES_BY_COUNTRY_SQL = f"""
+WITH {SILVER},
+v AS (SELECT country, coalesce(latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+                               AND NOT (latitude = 0 AND longitude = 0), false) AS ok FROM silver)
+SELECT country, count(*) AS n_rows, count(*) FILTER (WHERE NOT ok) AS n_invalid,
+       count(*) FILTER (WHERE NOT ok) / count(*) AS invalid_share
+FROM v GROUP BY 1
+"""
+
+INCREMENTAL_GOLD_SQL = f"""
+WITH {SILVER}
+SELECT brewery_type, country, count(id) AS count_id FROM silver GROUP BY 1, 2
+"""
