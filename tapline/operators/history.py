@@ -68,7 +68,7 @@ def against_previous(snaps: DataFrame) -> DataFrame:
     The previous load's states are shifted onto the next load's day and the
     two sides are grouped together, so no join of the state tables is needed.
     """
-    states = id_states(snaps).select(*LOAD_KEYS, "id", state_of().alias("state"))
+    states = id_states(snaps).select(*LOAD_KEYS, "id", state_of().alias("_state"))
     seq = loads(snaps)
     # One row per load: adaptive execution broadcasts it once it measures small.
     shift = seq.where(F.col("next_on").isNotNull()).select(
@@ -76,12 +76,12 @@ def against_previous(snaps: DataFrame) -> DataFrame:
     )
     prev_side = states.join(shift, LOAD_KEYS).select(
         "listing_id", F.col("_to").alias("extracted_on"), "id",
-        F.lit(None).alias("cur"), F.col("state").alias("prev"),
+        F.lit(None).alias("cur"), F.col("_state").alias("prev"),
     )
-    cur_side = states.select(*LOAD_KEYS, "id", F.col("state").alias("cur"),
-                             F.lit(None).cast(states.schema["state"].dataType).alias("prev"))
+    cur_side = states.select(*LOAD_KEYS, "id", F.col("_state").alias("cur"),
+                             F.lit(None).cast(states.schema["_state"].dataType).alias("prev"))
     prev_side = prev_side.select(
-        *LOAD_KEYS, "id", F.col("cur").cast(states.schema["state"].dataType), "prev"
+        *LOAD_KEYS, "id", F.col("cur").cast(states.schema["_state"].dataType), "prev"
     )
     both = cur_side.unionByName(prev_side)
     paired = both.groupBy(*LOAD_KEYS, "id").agg(
@@ -110,14 +110,14 @@ def validity_intervals(snaps: DataFrame) -> DataFrame:
     run reaches the listing's latest load).
     """
     seq = loads(snaps)
-    states = id_states(snaps).join(seq.select(*LOAD_KEYS, "load_no"), LOAD_KEYS).withColumn("state", state_of())
+    states = id_states(snaps).join(seq.select(*LOAD_KEYS, "load_no"), LOAD_KEYS).withColumn("_state", state_of())
     w = Window.partitionBy("listing_id", "id").orderBy("load_no")
     starts = states.withColumn(
         "_new",
         (
             F.lag("load_no").over(w).isNull()
             | (F.lag("load_no").over(w) != F.col("load_no") - 1)
-            | ~F.lag("state").over(w).eqNullSafe(F.col("state"))
+            | ~F.lag("_state").over(w).eqNullSafe(F.col("_state"))
         ).cast("int"),
     ).withColumn("_run", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     runs = starts.groupBy("listing_id", "id", "_run").agg(

@@ -40,11 +40,11 @@ def merge_order(snaps: DataFrame) -> DataFrame:
 def merge_changes(snaps: DataFrame) -> DataFrame:
     """Rows each merge writes: op ('upsert', 'delete' or 'noop'), pos, listing_id, fields, updated_on."""
     order = merge_order(snaps)
-    states = id_states(snaps).join(order, LOAD_KEYS).withColumn("state", state_of())
+    states = id_states(snaps).join(order, LOAD_KEYS).withColumn("_state", state_of())
     w = Window.partitionBy("id").orderBy("pos")
     seq = (
         states.withColumn("_prev_pos", F.lag("pos").over(w))
-        .withColumn("_prev_state", F.lag("state").over(w))
+        .withColumn("_prev_state", F.lag("_state").over(w))
         .withColumn("_prev_listing", F.lag("listing_id").over(w))
         .withColumn("_prev_listing_next", F.lag("listing_next_pos").over(w))
         .withColumn("_next_pos", F.lead("pos").over(w))
@@ -55,7 +55,7 @@ def merge_changes(snaps: DataFrame) -> DataFrame:
     event = (
         F.col("_prev_pos").isNull()
         | deleted_before
-        | ~F.col("state").eqNullSafe(F.col("_prev_state"))
+        | ~F.col("_state").eqNullSafe(F.col("_prev_state"))
     )
     seq = seq.withColumn("_event", event).withColumn(
         "updated_on",

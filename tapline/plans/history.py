@@ -15,6 +15,7 @@ from tapline.functions.json import RECORD_FIELDS
 from tapline.operators import history
 from tapline.operators.history import LOAD_KEYS
 from tapline.operators.merge import UpsertTable
+from tapline.plans.common_sql import ROW_ORDER, STATES, same_state
 from tapline.session import new_workspace
 from tapline.sources import tables
 
@@ -128,3 +129,91 @@ def duplicate_records_in_load(spark: SparkSession, tables_dir: str) -> DataFrame
         *LOAD_KEYS, "id", "copies", (F.col("_variants") == 1).alias("identical")
     )
 
+
+
+# ---- reference SQL ----------------------------------------------------------------
+# Each constant states a job's result in plain SQL over the input tables.
+REFERENCE_SQL_JOBS = [
+    "snapshot_distinct", "latest_state", "silver_upsert", "record_history_scd2", "daily_changes",
+    "churn_counts", "first_last_seen", "closed_transitions", "duplicate_records_in_load",
+]
+
+SNAPSHOT_DISTINCT_SQL = "SELECT DISTINCT * FROM brewery_snapshots"
+
+LATEST_STATE_SQL = f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY id
+    ORDER BY extracted_on DESC, landed_at DESC, listing_id DESC, {ROW_ORDER}) AS rn
+  FROM brewery_snapshots WHERE id IS NOT NULL) WHERE rn = 1
+"""
+
+DAILY_CHANGES_SQL = f"""
+WITH {STATES},
+cur AS (SELECT s.*, l.prev_on FROM states s JOIN loads l USING (listing_id, extracted_on) WHERE l.prev_on IS NOT NULL),
+prv AS (SELECT s.*, l.extracted_on AS next_on FROM states s
+        JOIN loads l ON l.listing_id = s.listing_id AND l.prev_on = s.extracted_on),
+pairs AS (
+  SELECT coalesce(c.listing_id, p.listing_id) AS listing_id, coalesce(c.extracted_on, p.next_on) AS extracted_on,
+         coalesce(c.id, p.id) AS id,
+         CASE WHEN p.id IS NULL THEN 'added' WHEN c.id IS NULL THEN 'removed'
+              WHEN NOT ({same_state('c', 'p')}) THEN 'changed' ELSE 'unchanged' END AS change
+  FROM cur c FULL JOIN prv p ON c.listing_id = p.listing_id AND c.extracted_on = p.next_on AND c.id = p.id)
+SELECT listing_id, extracted_on, id, change FROM pairs WHERE change <> 'unchanged'
+"""
+
+CHURN_COUNTS_SQL = DAILY_CHANGES_SQL.replace(
+    "SELECT listing_id, extracted_on, id, change FROM pairs WHERE change <> 'unchanged'",
+    """SELECT l.listing_id, l.extracted_on, l.prev_on AS previous_on,
+       count(*) FILTER (WHERE change = 'added') AS added,
+       count(*) FILTER (WHERE change = 'removed') AS removed,
+       count(*) FILTER (WHERE change = 'changed') AS changed,
+       count(*) FILTER (WHERE change = 'unchanged') AS unchanged
+FROM loads l LEFT JOIN pairs p ON p.listing_id = l.listing_id AND p.extracted_on = l.extracted_on
+WHERE l.prev_on IS NOT NULL GROUP BY 1, 2, 3""",
+)
+
+CLOSED_TRANSITIONS_SQL = rf"""
+WITH {STATES},
+cur AS (SELECT s.*, l.prev_on FROM states s JOIN loads l USING (listing_id, extracted_on) WHERE l.prev_on IS NOT NULL)
+SELECT c.listing_id, c.id, c.extracted_on AS closed_on, p.brewery_type AS previous_type
+FROM cur c JOIN states p ON p.listing_id = c.listing_id AND p.extracted_on = c.prev_on AND p.id = c.id
+WHERE lower(regexp_replace(c.brewery_type, '^\s+|\s+$', '', 'g')) = 'closed'
+  AND coalesce(lower(regexp_replace(p.brewery_type, '^\s+|\s+$', '', 'g')) <> 'closed', true)
+"""
+
+FIRST_LAST_SEEN_SQL = """
+WITH k AS (SELECT * FROM brewery_snapshots WHERE id IS NOT NULL),
+a AS (SELECT id, min(extracted_on) AS first_seen, max(extracted_on) AS last_seen,
+             count(DISTINCT (listing_id, extracted_on)) AS n_loads, count(DISTINCT listing_id) AS n_listings
+      FROM k GROUP BY id)
+SELECT a.*, (SELECT min(name) FROM k WHERE k.id = a.id AND k.extracted_on = a.last_seen) AS name FROM a
+"""
+
+DUPLICATE_RECORDS_IN_LOAD_SQL = """
+SELECT listing_id, extracted_on, id, count(*) AS copies,
+       count(DISTINCT (extracted_on, listing_id, id, name, brewery_type, address_1, address_2, address_3, city,
+                       state_province, postal_code, country, longitude, latitude, phone, website_url, state,
+                       street, landed_at)) = 1 AS identical
+FROM brewery_snapshots WHERE id IS NOT NULL GROUP BY 1, 2, 3 HAVING count(*) > 1
+"""
+
+RECORD_HISTORY_SCD2_SQL = f"""
+WITH {STATES},
+numbered AS (SELECT listing_id, extracted_on, row_number() OVER (PARTITION BY listing_id ORDER BY extracted_on) AS n
+             FROM loads),
+s AS (SELECT st.*, nb.n FROM states st JOIN numbered nb USING (listing_id, extracted_on)),
+marked AS (
+  SELECT s.*, CASE WHEN p.id IS NULL OR NOT ({same_state('s', 'p')}) THEN 1 ELSE 0 END AS starts
+  FROM s LEFT JOIN s p ON p.listing_id = s.listing_id AND p.id = s.id AND p.n = s.n - 1),
+runs AS (SELECT *, sum(starts) OVER (PARTITION BY listing_id, id ORDER BY n) AS run FROM marked),
+spans AS (SELECT listing_id, id, run, min(n) AS first_n, max(n) AS last_n FROM runs GROUP BY 1, 2, 3)
+SELECT r.listing_id, {', '.join('r.' + f for f in RECORD_FIELDS)},
+       r.extracted_on AS valid_from, nx.extracted_on AS valid_to, nx.extracted_on IS NULL AS is_current
+FROM spans sp
+JOIN runs r ON r.listing_id = sp.listing_id AND r.id = sp.id AND r.n = sp.first_n
+LEFT JOIN numbered nx ON nx.listing_id = sp.listing_id AND nx.n = sp.last_n + 1
+"""
+
+SILVER_UPSERT_SQL = RECORD_HISTORY_SCD2_SQL.replace(
+    "SELECT r.listing_id,", "SELECT * EXCLUDE (valid_from, valid_to, is_current), valid_from AS updated_on FROM (SELECT r.listing_id,"
+) + ") WHERE is_current"
