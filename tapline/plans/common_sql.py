@@ -68,7 +68,7 @@ owned AS (
 results AS (
   SELECT * EXCLUDE (rn),
     (status = 200 AND coalesce(json_valid(body), false) AND json_type(body) = 'ARRAY'
-      AND coalesce(list_bool_and(list_transform(json_extract(body, '$[*]'), x -> json_type(x) = 'OBJECT')), true)
+      AND coalesce(list_bool_and(list_transform(json_extract(body, '$[*]'), lambda x: json_type(x) = 'OBJECT')), true)
     ) AS good
   FROM (SELECT *, count(*) OVER (PARTITION BY meta_id, page) AS attempts,
                row_number() OVER (PARTITION BY meta_id, page ORDER BY fetched_at DESC, fetch_id DESC) AS rn
@@ -95,14 +95,14 @@ landed_elements AS (
          json_extract_string(e, '$.id') AS id
   FROM (SELECT listing_id, extracted_on, page,
                unnest(json_extract(body, '$[*]')) AS e,
-               unnest(range(json_array_length(body))) AS pos
+               unnest(range(CAST(json_array_length(body) AS BIGINT))) AS pos
         FROM landed_pages)
 )"""
 
 # Whether a text is a JSON array whose elements are all objects ([] included).
 OBJECT_ARRAY = (
     "(coalesce(json_valid({b}), false) AND json_type({b}) = 'ARRAY' AND "
-    "coalesce(list_bool_and(list_transform(json_extract({b}, '$[*]'), x -> json_type(x) = 'OBJECT')), true))"
+    "coalesce(list_bool_and(list_transform(json_extract({b}, '$[*]'), lambda x: json_type(x) = 'OBJECT')), true))"
 )
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tapline.functions import json as J
 from tapline.functions import text
+from tapline.plans.common_sql import OBJECT_ARRAY, RUNS, typed_fields
 from tapline.session import new_workspace
 from tapline.sources import fetchlog, tables
 from tapline.sources.fetchlog import DAY_KEYS
@@ -288,3 +289,130 @@ def schema_evolving_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = table.read()
     missing = [k for k in extra if k not in out.columns]
     return out.select("*", *[F.lit(None).cast("string").alias(k) for k in missing])
+
+
+# ---- reference SQL ----------------------------------------------------------------
+# Each constant states a job's result in plain SQL over the input tables.
+REFERENCE_SQL_JOBS = [
+    "page_plan", "paged_fetch", "page_flatten", "retry_summary", "cache_hit_rate", "rate_limit_check",
+    "status_by_hour", "run_durations", "error_bodies", "page_coverage", "page_quarantine",
+    "meta_reconciliation", "cross_page_duplicates", "schema_drift_report", "page_archive",
+]
+
+PAGE_PLAN_SQL = f"""
+WITH {RUNS}
+SELECT meta_id, listing_id, extracted_on, CAST(unnest(range(1, n_pages + 1)) AS BIGINT) AS page, per_page_n AS per_page
+FROM plans WHERE n_pages > 0
+"""
+
+PAGED_FETCH_SQL = f"""
+WITH {RUNS}
+SELECT meta_id, page, CAST(attempts AS INTEGER) AS attempts, status AS final_status, from_cache,
+       CASE WHEN good THEN CAST(json_array_length(body) AS INTEGER) END AS n_records
+FROM results
+"""
+
+PAGE_FLATTEN_SQL = f"""
+WITH u AS (SELECT * FROM (SELECT DISTINCT * FROM page_fetches) WHERE status = 200 AND {OBJECT_ARRAY.format(b='body')}),
+e AS (SELECT fetch_id, listing_id, extracted_on, page, unnest(json_extract(body, '$[*]')) AS e,
+             CAST(unnest(range(CAST(json_array_length(body) AS BIGINT))) AS INTEGER) AS pos FROM u)
+SELECT fetch_id, listing_id, extracted_on, page, pos, {typed_fields('e')} FROM e
+"""
+
+RETRY_SUMMARY_SQL = """
+SELECT listing_id, extracted_on, page, count(*) AS attempts, count(*) FILTER (WHERE status <> 200) AS failures,
+       arg_max(status, (fetched_at, fetch_id)) AS final_status, bool_or(status = 200) AS ever_ok
+FROM (SELECT DISTINCT * FROM page_fetches) GROUP BY 1, 2, 3
+"""
+
+CACHE_HIT_RATE_SQL = """
+SELECT listing_id, extracted_on, count(*) AS n_fetches, count(*) FILTER (WHERE from_cache) AS n_cached,
+       count(*) FILTER (WHERE from_cache) / count(*) AS hit_rate
+FROM (SELECT DISTINCT * FROM page_fetches) GROUP BY 1, 2
+"""
+
+RATE_LIMIT_CHECK_SQL = f"""
+WITH {RUNS},
+g AS (SELECT meta_id, (epoch_us(fetched_at) - epoch_us(lag(fetched_at) OVER (PARTITION BY meta_id ORDER BY fetched_at, fetch_id))) / 1000.0 AS gap
+      FROM owned WHERE NOT from_cache)
+SELECT m.meta_id, count(g.meta_id) AS n_uncached, count(*) FILTER (WHERE g.gap < 400) AS violations,
+       CAST(min(g.gap) AS DOUBLE) AS min_gap_ms
+FROM listing_meta m LEFT JOIN g ON g.meta_id = m.meta_id GROUP BY 1
+"""
+
+STATUS_BY_HOUR_SQL = f"""
+SELECT date_trunc('hour', fetched_at) AS hour, status, count(*) AS n_fetches,
+       sum(CASE WHEN {OBJECT_ARRAY.format(b='body')} THEN json_array_length(body) ELSE 0 END) AS n_records
+FROM (SELECT DISTINCT * FROM page_fetches) GROUP BY 1, 2
+"""
+
+RUN_DURATIONS_SQL = f"""
+WITH {RUNS}
+SELECT meta_id, listing_id, extracted_on, min(fetched_at) AS first_fetch, max(fetched_at) AS last_fetch,
+       (epoch_us(max(fetched_at)) - epoch_us(min(fetched_at))) / 1e6 AS duration_s, count(*) AS n_fetches,
+       CAST(max(fetched_at) AS DATE) > extracted_on AS crosses_midnight
+FROM owned GROUP BY 1, 2, 3
+"""
+
+ERROR_BODIES_SQL = r"""
+SELECT status, CASE WHEN body IS NULL THEN 'null'
+                    WHEN coalesce(json_valid(body), false) AND json_type(body) = 'OBJECT' THEN 'json'
+                    WHEN starts_with(regexp_replace(body, '^\s+', ''), '<') THEN 'html'
+                    ELSE 'other' END AS body_kind,
+       count(*) AS n_fetches
+FROM (SELECT DISTINCT * FROM page_fetches) WHERE status <> 200 GROUP BY 1, 2
+"""
+
+PAGE_COVERAGE_SQL = f"""
+WITH {RUNS}
+SELECT meta_id, listing_id, extracted_on, CAST(n_pages AS INTEGER) AS planned, CAST(good_pages AS INTEGER) AS good,
+       CAST(owned_pages - good_pages AS INTEGER) AS failed, CAST(n_pages - owned_pages AS INTEGER) AS missing,
+       succeeded
+FROM outcomes
+"""
+
+PAGE_QUARANTINE_SQL = f"""
+SELECT fetch_id, listing_id, extracted_on, page,
+       CASE WHEN status <> 200 THEN 'http_status'
+            WHEN NOT coalesce(json_valid(body), false) THEN 'invalid_json'
+            WHEN NOT {OBJECT_ARRAY.format(b='body')} THEN 'not_array' END AS reason
+FROM (SELECT DISTINCT * FROM page_fetches)
+WHERE status <> 200 OR NOT {OBJECT_ARRAY.format(b='body')}
+"""
+
+META_RECONCILIATION_SQL = f"""
+WITH {RUNS},
+n AS (SELECT listing_id, extracted_on, count(*) AS landed, count(DISTINCT id) AS distinct_ids
+      FROM landed_elements GROUP BY 1, 2)
+SELECT l.listing_id, l.extracted_on, l.total_n AS reported, coalesce(n.landed, 0) AS landed,
+       coalesce(n.distinct_ids, 0) AS distinct_ids, l.total_n = coalesce(n.landed, 0) AS matches
+FROM landed l LEFT JOIN n USING (listing_id, extracted_on)
+"""
+
+CROSS_PAGE_DUPLICATES_SQL = f"""
+WITH {RUNS}
+SELECT listing_id, extracted_on, id, list_sort(list_distinct(list(page))) AS pages,
+       CAST(count(*) AS INTEGER) AS copies
+FROM landed_elements WHERE id IS NOT NULL GROUP BY 1, 2, 3 HAVING count(*) > 1
+"""
+
+SCHEMA_DRIFT_REPORT_SQL = f"""
+WITH u AS (SELECT * FROM (SELECT DISTINCT * FROM page_fetches) WHERE status = 200 AND {OBJECT_ARRAY.format(b='body')}),
+e AS (SELECT extracted_on, unnest(json_extract(body, '$[*]')) AS e FROM u),
+kv AS (SELECT extracted_on, unnest(json_keys(e)) AS field, e FROM e),
+t AS (SELECT extracted_on, field, json_type(e, '$."' || field || '"') AS jt FROM kv)
+SELECT extracted_on, field,
+       CASE WHEN jt = 'VARCHAR' THEN 'string' WHEN jt IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT') THEN 'number'
+            WHEN jt = 'BOOLEAN' THEN 'boolean' WHEN jt = 'NULL' THEN 'null' WHEN jt = 'OBJECT' THEN 'object'
+            WHEN jt = 'ARRAY' THEN 'array' ELSE jt END AS kind,
+       count(*) AS n_records
+FROM t GROUP BY 1, 2, 3
+"""
+
+PAGE_ARCHIVE_SQL = f"""
+WITH u AS (SELECT * FROM (SELECT DISTINCT * FROM page_fetches) WHERE status = 200 AND {OBJECT_ARRAY.format(b='body')}),
+l AS (SELECT listing_id, extracted_on, page, arg_max(body, (fetched_at, fetch_id)) AS body FROM u GROUP BY 1, 2, 3)
+SELECT listing_id, extracted_on, page, json_extract_string(body, '$[0].id') AS first_id,
+       CAST(json_array_length(body) AS INTEGER) AS n_records
+FROM l
+"""
