@@ -115,8 +115,10 @@ def _silver_by_day(snaps: DataFrame) -> DataFrame:
     """
     loads = snaps.select("listing_id", "extracted_on").distinct()
     w = Window.partitionBy("listing_id").orderBy("extracted_on")
+    # One value: the last load day.
+    last_day = loads.agg(F.max("extracted_on")).first()[0]
     spans = loads.withColumn("until", F.lead("extracted_on").over(w)).withColumn(
-        "last_day", F.max("extracted_on").over(Window.partitionBy())
+        "last_day", F.lit(last_day)
     )
     days = loads.select(F.col("extracted_on").alias("d")).distinct()
     expanded = spans.select(

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tapline.functions import json as J
@@ -18,6 +18,8 @@ from tapline.operators import aggregates
 from tapline.operators.archive import PageArchive
 from tapline.operators.versions import VersionedTable
 from tapline.plans import pipeline
+from tapline.plans.common_sql import RUNS, typed_fields
+from tapline.plans.quality import CURRENT_RAW
 from tapline.session import new_workspace
 from tapline.sources import fetchlog, raw, tables
 from tapline.sources.fetchlog import DAY_KEYS
@@ -160,14 +162,26 @@ def restart_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
 def current_objects_by_day(objects: DataFrame) -> DataFrame:
     """For every day d with objects, each listing's object with the greatest day not after d.
 
-    One row per (d, listing): small, proportional to days times listings.
+    An object stays current from its day until the listing's next object; its
+    span is expanded into calendar days and kept where some object's day is.
+    One row per (d, listing), proportional to days times listings, built with
+    a window over one listing's objects and an equi-join on the day.
     """
-    days = objects.select(F.col("extracted_on").alias("d")).distinct()
-    pairs = days.join(objects.select("listing_id", "extracted_on", "object_key"),
-                      F.col("extracted_on") <= F.col("d"))
-    return pairs.groupBy("d", "listing_id").agg(
-        F.max_by("object_key", "extracted_on").alias("object_key")
+    w = Window.partitionBy("listing_id").orderBy("extracted_on")
+    # One value: the last day any object has.
+    last_day = objects.agg(F.max("extracted_on")).first()[0]
+    spans = objects.select(
+        "listing_id", "extracted_on", "object_key", F.lead("extracted_on").over(w).alias("_next"),
+        F.lit(last_day).alias("_last"),
+    )
+    expanded = spans.select(
+        "listing_id", "object_key",
+        F.explode(F.sequence(
+            F.col("extracted_on"), F.coalesce(F.date_sub(F.col("_next"), 1), F.col("_last"))
+        )).alias("d"),
     )
+    days = objects.select(F.col("extracted_on").alias("d")).distinct()
+    return expanded.join(days, "d", "left_semi").select("d", "listing_id", "object_key")
 
 
 def backfill_gold_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -263,3 +277,71 @@ def extraction_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pages.select(
         *DAY_KEYS, "page", "reused", J.object_count(F.col("body")).cast("int").alias("n_records")
     )
+
+
+# ---- reference SQL ----------------------------------------------------------------
+# Each constant states a job's result in plain SQL over the input tables.
+REFERENCE_SQL_JOBS = [
+    "raw_to_bronze", "json_array_scan", "raw_by_date", "restart_after_stop", "backfill_gold_history",
+    "source_to_raw", "raw_landing", "extraction_resume",
+]
+
+_VALID_ELEMENTS = f"""
+{CURRENT_RAW},
+el AS (SELECT object_key, listing_id, extracted_on, unnest(json_extract(content, '$[*]')) AS e,
+              CAST(unnest(range(CAST(json_array_length(content) AS BIGINT))) AS INTEGER) AS pos
+       FROM checked_raw WHERE reason IS NULL)"""
+
+_TEXT_FIELDS = ", ".join(f"json_extract_string(e, '$.{f}') AS {f}" for f in J.RECORD_FIELDS)
+
+RAW_TO_BRONZE_SQL = f"""
+WITH {_VALID_ELEMENTS}
+SELECT extracted_on, listing_id, object_key, pos, {_TEXT_FIELDS} FROM el
+"""
+
+JSON_ARRAY_SCAN_SQL = f"""
+WITH {_VALID_ELEMENTS}
+SELECT object_key, pos, {_TEXT_FIELDS} FROM el
+"""
+
+RAW_BY_DATE_SQL = f"""
+WITH {_VALID_ELEMENTS}
+SELECT {_TEXT_FIELDS} FROM el WHERE starts_with(object_key, 'raw/extracted_at=2026-10-31/')
+"""
+
+RESTART_AFTER_STOP_SQL = f"""
+WITH {_VALID_ELEMENTS}
+SELECT extracted_on, listing_id, count(*) AS n_rows FROM el GROUP BY object_key, extracted_on, listing_id
+"""
+
+BACKFILL_GOLD_HISTORY_SQL = f"""
+WITH {_VALID_ELEMENTS},
+objs AS (SELECT DISTINCT object_key, listing_id, extracted_on FROM el),
+days AS (SELECT DISTINCT extracted_on AS d FROM objs),
+cur AS (SELECT d.d, o.listing_id, arg_max(o.object_key, o.extracted_on) AS object_key
+        FROM days d JOIN objs o ON o.extracted_on <= d.d GROUP BY 1, 2)
+SELECT cur.d AS extracted_on, json_extract_string(e, '$.brewery_type') AS brewery_type,
+       nullif(json_extract_string(e, '$.country'), '') AS country, count(json_extract_string(e, '$.id')) AS count_id
+FROM cur JOIN el USING (object_key) GROUP BY 1, 2, 3
+"""
+
+SOURCE_TO_RAW_SQL = f"""
+WITH {RUNS}
+SELECT listing_id, extracted_on, page, CAST(pos AS INTEGER) AS pos, {typed_fields('e')} FROM landed_elements
+"""
+
+RAW_LANDING_SQL = f"""
+WITH {RUNS}
+SELECT 'raw/extracted_at=' || strftime(l.extracted_on, '%Y-%m-%d') || '/' || l.listing_name || '_'
+         || strftime(l.extracted_on, '%Y-%m-%d') || '.json' AS object_key,
+       l.listing_id, l.extracted_on, count(e.pos) AS n_records
+FROM landed l LEFT JOIN landed_elements e USING (listing_id, extracted_on)
+GROUP BY 1, 2, 3
+"""
+
+EXTRACTION_RESUME_SQL = f"""
+WITH {RUNS}
+SELECT listing_id, extracted_on, page, page <= floor(n_pages / 2) AS reused,
+       CAST(json_array_length(body) AS INTEGER) AS n_records
+FROM landed_pages
+"""

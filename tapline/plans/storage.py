@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from tapline.operators import catalog
 from tapline.operators.versions import VersionedTable
+from tapline.plans.common_sql import SILVER
 from tapline.session import new_workspace
 from tapline.sources import layers, tables
 
@@ -272,3 +273,94 @@ def silver_compaction(spark: SparkSession, tables_dir: str,
     table.write(silver.repartition(spark.sparkContext.defaultParallelism), partition_by="country")
     compact(table, "country", target_bytes)
     return table.read().groupBy("country").agg(F.count(F.lit(1)).alias("n_rows"))
+
+
+# ---- reference SQL ----------------------------------------------------------------
+# Each constant states a job's result in plain SQL over the input tables.
+REFERENCE_SQL_JOBS = [
+    "parquet_scan", "parquet_sink", "parquet_partitioned", "versioned_sink", "versioned_partitioned",
+    "catalog_table", "catalog_partitioned", "save_modes", "layer_write", "read_as_of", "version_diff",
+    "version_retention", "dynamic_partition_overwrite", "silver_compaction",
+]
+
+PARQUET_SCAN_SQL = "SELECT * FROM brewery_snapshots"
+PARQUET_SINK_SQL = PARQUET_SCAN_SQL
+PARQUET_PARTITIONED_SQL = "SELECT * FROM brewery_snapshots WHERE country = 'Ireland'"
+
+_DAYS = "days AS (SELECT extracted_on, row_number() OVER (ORDER BY extracted_on) AS n FROM (SELECT DISTINCT extracted_on FROM brewery_snapshots))"
+
+VERSIONED_SINK_SQL = f"""
+WITH {_DAYS},
+c AS (SELECT d.n, count(*) AS rows FROM brewery_snapshots s JOIN days d USING (extracted_on) WHERE d.n <= 3 GROUP BY 1)
+SELECT CAST(0 AS BIGINT) AS version, (SELECT rows FROM c WHERE n = 1) AS n_rows
+UNION ALL SELECT 1, (SELECT sum(rows) FROM c WHERE n <= 2)
+UNION ALL SELECT 2, (SELECT rows FROM c WHERE n = 3)
+"""
+
+VERSIONED_PARTITIONED_SQL = """
+SELECT nullif(country, '') AS country, count(*) AS n_rows FROM brewery_snapshots
+WHERE extracted_on = (SELECT min(extracted_on) FROM brewery_snapshots) GROUP BY 1
+"""
+
+CATALOG_TABLE_SQL = "SELECT brewery_type, count(*) AS n_rows FROM brewery_snapshots GROUP BY 1"
+
+CATALOG_PARTITIONED_SQL = f"""
+WITH {_DAYS}
+SELECT nullif(country, '') AS country, count(*) AS n_rows FROM brewery_snapshots JOIN days USING (extracted_on)
+WHERE n <= 2 GROUP BY 1
+"""
+
+SAVE_MODES_SQL = f"""
+WITH {_DAYS},
+c AS (SELECT sum(CASE WHEN n = 1 THEN 1 ELSE 0 END) AS a, sum(CASE WHEN n = 2 THEN 1 ELSE 0 END) AS b
+      FROM brewery_snapshots JOIN days USING (extracted_on))
+SELECT 'append' AS save_mode, CAST(a + b AS BIGINT) AS n_rows FROM c
+UNION ALL SELECT 'overwrite', CAST(b AS BIGINT) FROM c
+UNION ALL SELECT 'ignore', CAST(a AS BIGINT) FROM c
+UNION ALL SELECT 'error', CAST(a AS BIGINT) FROM c
+"""
+
+LAYER_WRITE_SQL = """
+SELECT location, (SELECT count(*) FROM brewery_snapshots) AS n_rows
+FROM (VALUES ('silver/t'), ('silver/t-country'), ('silver/t-table-country')) v(location)
+"""
+
+_LOAD_VERSIONS = """
+lv AS (SELECT listing_id, extracted_on,
+              row_number() OVER (ORDER BY max(landed_at), listing_id, extracted_on) - 1 AS v
+       FROM brewery_snapshots GROUP BY 1, 2)"""
+
+READ_AS_OF_SQL = f"""
+WITH {_LOAD_VERSIONS}
+SELECT s.* FROM brewery_snapshots s JOIN lv USING (listing_id, extracted_on)
+WHERE lv.v <= least(9, (SELECT max(v) FROM lv))
+"""
+
+VERSION_DIFF_SQL = f"""
+WITH {_LOAD_VERSIONS},
+b AS (SELECT least(9, (SELECT max(v) FROM lv)) AS b),
+a AS (SELECT least(4, b) AS a FROM b)
+SELECT s.*, 'added' AS side FROM brewery_snapshots s JOIN lv USING (listing_id, extracted_on)
+WHERE lv.v > (SELECT a FROM a) AND lv.v <= (SELECT b FROM b)
+"""
+
+VERSION_RETENTION_SQL = f"""
+WITH {_LOAD_VERSIONS},
+per AS (SELECT v, count(*) AS n FROM brewery_snapshots JOIN lv USING (listing_id, extracted_on) GROUP BY 1),
+cum AS (SELECT v, sum(n) OVER (ORDER BY v) AS total FROM per)
+SELECT CAST(v AS BIGINT) AS version, v > (SELECT max(v) FROM cum) - 3 AS readable,
+       CASE WHEN v > (SELECT max(v) FROM cum) - 3 THEN total END AS n_rows
+FROM cum
+"""
+
+DYNAMIC_PARTITION_OVERWRITE_SQL = """
+WITH p AS (SELECT nullif(country, '') AS country, extracted_on FROM brewery_snapshots),
+last AS (SELECT country, max(extracted_on) AS extracted_on FROM p GROUP BY 1)
+SELECT last.country, last.extracted_on, count(*) AS n_rows FROM p JOIN last
+  ON p.extracted_on = last.extracted_on AND p.country IS NOT DISTINCT FROM last.country GROUP BY 1, 2
+"""
+
+SILVER_COMPACTION_SQL = f"""
+WITH {SILVER}
+SELECT nullif(country, '') AS country, count(*) AS n_rows FROM silver GROUP BY 1
+"""
