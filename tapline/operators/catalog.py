@@ -4,17 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tapline.sources import files
+
 
 def _known(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name)
 
 
 def _has_data(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).limit(1).count()
-        return True
-    except Exception:
-        return False
+    return any(not n.startswith(("_", ".")) for n in files.list_names(spark, path))
 
 
 def register_location(spark: SparkSession, name: str, path: str, partitioned: bool) -> None:

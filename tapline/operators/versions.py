@@ -3,13 +3,14 @@
 Layout of a table at ``<path>``::
 
     <path>/data/write=<id>/version=<n>/[<partition>=<v>/]part-*.parquet
-    <path>/_log/<first>-<last>/part-*.json      one row per committed version
-    <path>/_retain/<id>/part-*.json             retention marks
-
-Every write is one Spark job into a fresh ``write=<id>`` folder, followed by a
-second small job that writes its log rows.  A version exists only once its log
-row does, so readers never see an unfinished write, and a failed attempt just
-leaves an orphan folder that no version points to.  Each version records its
+    <path>/_log/<first>-<last>.json      one JSON line per committed version
+    <path>/_retain/<id>.json             retention marks
+
+Every write is one Spark job into a fresh ``write=<id>`` folder, followed by
+the driver writing its log file (through a temporary name and a rename).  A
+version exists only once its log line does, so readers never see an
+unfinished write, and a failed attempt just leaves an orphan folder that no
+version points to.  Each version records its
 *base*: the version where the visible history starts (an overwrite starts a
 new base).  Reading as of *n* scans the versions ``base(n)..n`` of the
 folders that hold them, pruned by the ``version`` partition column, with the
@@ -25,24 +26,11 @@ import json
 import uuid
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-LOG_SCHEMA = T.StructType(
-    [
-        T.StructField("version", T.LongType()),
-        T.StructField("base", T.LongType()),
-        T.StructField("write_id", T.StringType()),
-        T.StructField("schema", T.StringType()),
-        T.StructField("partition_by", T.ArrayType(T.StringType())),
-        T.StructField("mode", T.StringType()),
-        T.StructField("committed_at", T.TimestampType()),
-        T.StructField("tag", T.StringType()),
-    ]
-)
-RETAIN_SCHEMA = T.StructType([T.StructField("min_version", T.LongType())])
+from tapline.sources import files
 
 SAVE_MODES = ("append", "overwrite", "ignore", "error", "errorifexists")
 
@@ -81,33 +69,32 @@ class VersionedTable:
         self.path = path.rstrip("/")
 
     # ---- log -------------------------------------------------------------
-    def _read_json(self, sub: str, schema: T.StructType) -> list:
-        try:
-            return self.spark.read.schema(schema).json(f"{self.path}/{sub}/*").collect()
-        except AnalysisException as e:
-            if "PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e):
-                return []
-            raise
+    def _read_lines(self, sub: str) -> list[dict]:
+        folder = f"{self.path}/{sub}"
+        out = []
+        for name in files.list_names(self.spark, folder):
+            if name.endswith(".json") and not name.startswith("."):
+                text = files.read_text(self.spark, f"{folder}/{name}")
+                out.extend(json.loads(line) for line in text.splitlines() if line.strip())
+        return out
 
     def versions(self) -> list[Version]:
-        rows = self._read_json("_log", LOG_SCHEMA)
         out = [
             Version(
-                r.version,
-                r.base,
-                r.write_id,
-                T.StructType.fromJson(json.loads(r.schema)),
-                tuple(r.partition_by or ()),
-                r.mode,
-                r.tag,
+                r["version"],
+                r["base"],
+                r["write_id"],
+                T.StructType.fromJson(json.loads(r["schema"])),
+                tuple(r.get("partition_by") or ()),
+                r["mode"],
+                r.get("tag"),
             )
-            for r in rows
+            for r in self._read_lines("_log")
         ]
         return sorted(out, key=lambda v: v.version)
 
     def min_readable(self) -> int:
-        rows = self._read_json("_retain", RETAIN_SCHEMA)
-        return max([r.min_version for r in rows], default=0)
+        return max([r["min_version"] for r in self._read_lines("_retain")], default=0)
 
     def latest_version(self) -> int | None:
         vs = self.versions()
@@ -115,13 +102,16 @@ class VersionedTable:
 
     def _commit(self, entries: list[tuple]) -> None:
         first, last = entries[0][0], entries[-1][0]
-        now = _dt.datetime.now()
-        rows = [(*e[:6], now, e[6] if len(e) > 6 else None) for e in entries]
-        (
-            self.spark.createDataFrame(rows, LOG_SCHEMA)
-            .coalesce(1)
-            .write.json(f"{self.path}/_log/{first:012d}-{last:012d}")
-        )
+        now = _dt.datetime.now().isoformat()
+        keys = ["version", "base", "write_id", "schema", "partition_by", "mode"]
+        lines = []
+        for e in entries:
+            row = dict(zip(keys, e[:6]))
+            row["partition_by"] = list(row["partition_by"] or [])
+            row["committed_at"] = now
+            row["tag"] = e[6] if len(e) > 6 else None
+            lines.append(json.dumps(row))
+        files.write_text(self.spark, f"{self.path}/_log/{first:012d}-{last:012d}.json", "\n".join(lines) + "\n")
 
     # ---- write -----------------------------------------------------------
     def _conform(self, df: DataFrame, previous: Version | None, merge_schema: bool) -> DataFrame:
@@ -354,8 +344,9 @@ class VersionedTable:
             raise ValueError("keep_last must be at least 1 on a table with versions")
         kept = vs[-keep_last:]
         min_version = kept[0].version
-        self.spark.createDataFrame([(min_version,)], RETAIN_SCHEMA).coalesce(1).write.json(
-            f"{self.path}/_retain/{uuid.uuid4().hex}"
+        files.write_text(
+            self.spark, f"{self.path}/_retain/{uuid.uuid4().hex}.json",
+            json.dumps({"min_version": min_version}) + "\n",
         )
         needed = set()
         for k in kept:
@@ -368,12 +359,5 @@ class VersionedTable:
         for folder in unneeded:
             parent = folder.rsplit("/", 1)[0]
             if parent in _WRITTEN_HERE:
-                _delete(self.spark, folder)
+                files.delete(self.spark, folder)
         return unneeded
-
-
-def _delete(spark: SparkSession, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.delete(p, True)

@@ -15,7 +15,7 @@ from tapline.operators import aggregates
 from tapline.operators.silver import latest_loads, partition_value
 from tapline.operators.versions import VersionedTable
 from tapline.plans import pipeline
-from tapline.plans.common_sql import SILVER
+from tapline.plans.common_sql import RUNS, SILVER
 from tapline.session import new_workspace
 from tapline.sources import fetchlog, tables
 
@@ -463,3 +463,12 @@ INCREMENTAL_GOLD_SQL = f"""
 WITH {SILVER}
 SELECT brewery_type, country, count(id) AS count_id FROM silver GROUP BY 1, 2
 """
+
+SOURCE_TO_GOLD_SQL = f"""
+WITH {RUNS},
+latest AS (SELECT listing_id, max(extracted_on) AS extracted_on FROM landed GROUP BY 1)
+SELECT json_extract_string(e, '$.brewery_type') AS brewery_type,
+       nullif(json_extract_string(e, '$.country'), '') AS country,
+       count(json_extract_string(e, '$.id')) AS count_id
+FROM landed_elements JOIN latest USING (listing_id, extracted_on) GROUP BY 1, 2
+"""

@@ -20,7 +20,6 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,7 +28,7 @@ from tapline.functions import json as J
 from tapline.operators import aggregates
 from tapline.operators.silver import latest_loads
 from tapline.operators.versions import VersionedTable
-from tapline.sources import fetchlog, raw
+from tapline.sources import fetchlog, files, raw
 
 log = logging.getLogger(__name__)
 
@@ -66,22 +65,20 @@ class Lake:
 
 
 class StageLedger:
-    """Marks of finished stages, so a restarted chain resumes at the first unfinished one."""
+    """Marks of finished stages, so a restarted chain resumes at the first unfinished one.
+
+    One small file per finished stage, written on the driver once the stage's
+    tables are committed.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
 
     def done(self) -> set[str]:
-        try:
-            rows = self.spark.read.schema("stage string").json(f"{self.path}/*").collect()
-        except AnalysisException:
-            return set()
-        return {r.stage for r in rows}
+        return {n[: -len(".done")] for n in files.list_names(self.spark, self.path) if n.endswith(".done")}
 
     def mark(self, stage: str) -> None:
-        self.spark.createDataFrame([(stage,)], "stage string").coalesce(1).write.mode(
-            "overwrite"
-        ).json(f"{self.path}/{stage}")
+        files.write_text(self.spark, f"{self.path}/{stage}.done", stage + "\n")
 
 
 def object_key(listing_name, extracted_on) -> F.Column:
@@ -146,31 +143,10 @@ BRONZE_TEXT_COLUMNS = ["extracted_on", "listing_id", "object_key", "pos", *J.REC
 def read_days(spark: SparkSession, lake: Lake, days: list[str], objects: DataFrame) -> DataFrame:
     """Records of the raw objects of ``days`` as text, with their object's listing and day.
 
-    Only the ``raw/extracted_at=<day>/`` prefixes of those days are listed.
+    Only the ``raw/extracted_at=<day>/`` prefixes of those days are listed,
+    and the record schema is given, so no inference pass reads them first.
     """
-    paths = [f"{lake.raw}/extracted_at={d}" for d in days]
-    reader = (
-        spark.read.option("multiLine", True)
-        .option("mode", "FAILFAST")
-        .option("primitivesAsString", True)
-        .option("basePath", lake.raw)
-    )
-    df = reader.json(paths)
-    fields = [c for c in J.RECORD_FIELDS]
-    present = set(df.columns)
-    key = F.concat(
-        F.lit("raw/extracted_at="), F.col("extracted_at").cast("string"), F.lit("/"), F.col("object")
-    )
-    from pyspark.sql import Window
-
-    w = Window.partitionBy("_file").orderBy("_row")
-    recs = df.select(
-        key.alias("object_key"),
-        F.col("_metadata.file_path").alias("_file"),
-        F.monotonically_increasing_id().alias("_row"),
-        *[F.col(f).cast("string").alias(f) if f in present else F.lit(None).cast("string").alias(f)
-          for f in fields],
-    ).select("object_key", (F.row_number().over(w) - 1).cast("int").alias("pos"), *fields)
+    recs = raw.read_raw_days(spark, lake.raw, days, schema=J.TEXT_RECORD)
     info = objects.select("object_key", "listing_id", "extracted_on")
     return recs.join(info, "object_key").select(*BRONZE_TEXT_COLUMNS)
 

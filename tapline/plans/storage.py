@@ -18,7 +18,7 @@ from tapline.operators import catalog
 from tapline.operators.versions import VersionedTable
 from tapline.plans.common_sql import SILVER
 from tapline.session import new_workspace
-from tapline.sources import layers, tables
+from tapline.sources import files, layers, tables
 
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType, **equals) -> DataFrame:
     """Read a partitioned Parquet table with its saved schema, optionally one partition.
@@ -223,13 +223,6 @@ def dynamic_partition_overwrite(spark: SparkSession, tables_dir: str) -> DataFra
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 
-def folder_bytes(spark: SparkSession, path: str) -> int:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return int(fs.getContentSummary(p).getLength())
-
-
 def compact(table: VersionedTable, partition_col: str, target_bytes: int = TARGET_FILE_BYTES) -> int:
     """Rewrite the latest version with about ``target_bytes`` per file in each partition.
 
@@ -245,10 +238,10 @@ def compact(table: VersionedTable, partition_col: str, target_bytes: int = TARGE
     counts = {r[partition_col]: r["n"] for r in
               current.groupBy(partition_col).agg(F.count(F.lit(1)).alias("n")).collect()}
     total_rows = max(sum(counts.values()), 1)
-    bytes_per_row = folder_bytes(spark, f"{table.path}/data/write={latest.write_id}") / total_rows
-    files = {k: max(1, -(-int(n * bytes_per_row) // target_bytes)) for k, n in counts.items()}
+    bytes_per_row = files.total_bytes(spark, f"{table.path}/data/write={latest.write_id}") / total_rows
+    n_files = {k: max(1, -(-int(n * bytes_per_row) // target_bytes)) for k, n in counts.items()}
     plan = spark.createDataFrame(
-        [(k, v) for k, v in files.items()], T.StructType([
+        [(k, v) for k, v in n_files.items()], T.StructType([
             T.StructField(partition_col, current.schema[partition_col].dataType),
             T.StructField("_files", T.IntegerType()),
         ])
@@ -257,7 +250,7 @@ def compact(table: VersionedTable, partition_col: str, target_bytes: int = TARGE
     bucketed = bucketed.drop(plan[partition_col]).withColumn(
         "_bucket", F.pmod(F.xxhash64(*current.columns), F.col("_files"))
     )
-    n_tasks = max(1, sum(files.values()))
+    n_tasks = max(1, sum(n_files.values()))
     out = bucketed.repartition(n_tasks, partition_col, "_bucket").drop("_files", "_bucket")
     return table.write(out.select(*current.columns), mode="overwrite", partition_by=partition_col)
 

@@ -25,6 +25,7 @@ CASES = [
     (gold.geo_grid_counts, gold.GEO_GRID_COUNTS_SQL),
     (gold.missing_coordinates_by_country, gold.MISSING_COORDINATES_BY_COUNTRY_SQL),
     (gold.incremental_gold, gold.INCREMENTAL_GOLD_SQL),
+    (gold.source_to_gold, gold.SOURCE_TO_GOLD_SQL),
 ]
 CASES += [
     (getattr(mod, name), getattr(mod, name.upper() + "_SQL"))
