@@ -20,13 +20,26 @@ from pyspark.sql import types as T
 from tapline.functions import json as J
 from tapline.sources import fetchlog, raw
 
-FETCH_SCHEMA = T.StructType.fromDDL(
-    "fetch_id bigint, listing_id bigint, extracted_on date, page bigint, per_page bigint,"
-    " status int, fetched_at timestamp_ntz, from_cache boolean, elapsed_ms int, body string"
+def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
+    return T.StructType([T.StructField(n, t) for n, t in fields])
+
+
+FETCH_SCHEMA = _schema(
+    ("fetch_id", T.LongType()), ("listing_id", T.LongType()), ("extracted_on", T.DateType()),
+    ("page", T.LongType()), ("per_page", T.LongType()), ("status", T.IntegerType()),
+    ("fetched_at", T.TimestampNTZType()), ("from_cache", T.BooleanType()), ("elapsed_ms", T.IntegerType()),
+    ("body", T.StringType()),
+)
+RAW_WRITE_SCHEMA = _schema(
+    ("object_version", T.LongType()), ("object_key", T.StringType()), ("listing_id", T.LongType()),
+    ("extracted_on", T.DateType()), ("written_at", T.TimestampNTZType()), ("content", T.StringType()),
 )
-RAW_WRITE_SCHEMA = T.StructType.fromDDL(
-    "object_version bigint, object_key string, listing_id bigint, extracted_on date,"
-    " written_at timestamp_ntz, content string"
+MARKER_SCHEMA = _schema(
+    ("object_key", T.StringType()), ("written_at", T.TimestampNTZType()), ("object_version", T.LongType()),
+)
+HOURLY_SCHEMA = _schema(
+    ("window_start", T.TimestampNTZType()), ("window_end", T.TimestampNTZType()),
+    ("status", T.IntegerType()), ("n_fetches", T.LongType()),
 )
 
 # Rows may arrive this far behind the latest event time already seen.
@@ -149,10 +162,7 @@ def hourly_fetch_counts(spark: SparkSession, source_dir: str, root: str) -> Data
         ), out, batch_id)
 
     run_available(counts, batch, f"{root}/_checkpoints/hourly_fetch_counts", mode="update")
-    schema = T.StructType.fromDDL(
-        "window_start timestamp_ntz, window_end timestamp_ntz, status int, n_fetches bigint"
-    )
-    return latest_per_key(_read_batches(spark, out, schema), ["window_start", "status"])
+    return latest_per_key(_read_batches(spark, out, HOURLY_SCHEMA), ["window_start", "status"])
 
 
 def latest_per_key(rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -195,7 +205,7 @@ def raw_upsert(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
     """
     rows_path, markers_path = f"{root}/bronze/raw_rows", f"{root}/bronze/raw_markers"
     quarantine = f"{root}/quarantine/raw_writes"
-    marker_schema = T.StructType.fromDDL("object_key string, written_at timestamp_ntz, object_version bigint")
+    marker_schema = MARKER_SCHEMA
 
     def batch(df: DataFrame, batch_id: int) -> None:
         checked = df.withColumn("reason", raw.object_problem(F.col("content")))
