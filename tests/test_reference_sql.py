@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows
+from helpers import assert_same_rows
 from tapline.plans import fetch, gold, history, landing, quality, storage
 
 CASES = [
