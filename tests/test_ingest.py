@@ -99,3 +99,71 @@ def test_json_reader_infers_and_fails_clearly(spark):
                                            "object_key string, content string"), root)
     with pytest.raises(Exception):
         raw.read_raw(spark, root, date="2024-01-02").collect()
+
+
+def _ship_this_module():
+    """Send this module's classes to Python workers by value (they cannot import tests/)."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+class PagedListing:
+    """Made-up listing: pages of records, with scripted failures per (page, attempt)."""
+
+    def __init__(self, n_records, per_page, failures=None):
+        self.n, self.per_page, self.failures = n_records, per_page, failures or {}
+
+    def __call__(self, listing_id, page, per_page):
+        key = (page, self.calls.get(page, 0) + 1)
+        self.calls[page] = key[1]
+        if key in self.failures:
+            return self.failures[key], '{"error": "busy"}', False
+        start = (page - 1) * per_page
+        recs = [{"id": f"{listing_id}-{k}"} for k in range(start, min(start + per_page, self.n))]
+        return 200, json.dumps(recs), False
+
+    def __getstate__(self):
+        return {"n": self.n, "per_page": self.per_page, "failures": self.failures}
+
+    def __setstate__(self, state):
+        self.__dict__.update(state)
+        self.calls = {}
+
+
+def _plan(spark, pages, per_page=2):
+    return spark.createDataFrame([(1, DAY, p, per_page) for p in pages],
+                                 "listing_id long, extracted_on date, page long, per_page long")
+
+
+def test_fetch_pages_retries_and_keeps_the_pause(spark):
+    from tapline.sources import paged
+
+    _ship_this_module()
+    transport = PagedListing(5, 2, failures={(2, 1): 503})
+    transport.calls = {}
+    log = paged.fetch_pages(_plan(spark, [1, 2, 3]), transport, min_pause_s=0.05, backoff_s=0.0).collect()
+    assert [(r.page, r.attempt, r.status) for r in sorted(log, key=lambda r: (r.page, r.attempt))] == [
+        (1, 1, 200), (2, 1, 503), (2, 2, 200), (3, 1, 200)]
+    times = sorted(r.fetched_at for r in log)
+    assert all((b - a).total_seconds() >= 0.04 for a, b in zip(times, times[1:]))
+    flat = fetchlog.explode_records(
+        spark.createDataFrame([(r.page, r.body) for r in log if r.status == 200], "page long, body string"), ["page"]
+    ).orderBy("page", "pos").collect()
+    assert [r.id for r in flat] == [f"1-{k}" for k in range(5)]
+
+
+def test_a_page_failing_for_good_stops_its_run(spark):
+    from tapline.sources import paged
+
+    _ship_this_module()
+    transport = PagedListing(6, 2, failures={(2, 1): 500, (2, 2): 500, (2, 3): 500})
+    transport.calls = {}
+    plan = _plan(spark, [1, 2, 3])
+    log = paged.fetch_pages(plan, transport, min_pause_s=0.0, backoff_s=0.0)
+    rows = log.collect()
+    assert sorted({r.page for r in rows}) == [1, 2]
+    with pytest.raises(paged.PageFailed, match="page 2"):
+        paged.check_runs(spark.createDataFrame(rows, log.schema), plan)
