@@ -9,7 +9,7 @@ is ``raw/extracted_at=<date>/<name>``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -74,22 +74,26 @@ def land_records(records: DataFrame, raw_root: str, order: list[str]) -> None:
     streamed to its file by one task without being gathered into one value.
     """
     day, name = key_parts(F.col("object_key"))
-    w = Window.partitionBy("extracted_at", "object")
-    seq = F.struct(*order)
-    lines = (
+    keyed = (
         records.withColumn("extracted_at", day)
         .withColumn("object", name)
-        .withColumn("_seq", seq)
-        .withColumn("_first", F.col("_seq") == F.min("_seq").over(w))
-        .withColumn("_last", F.col("_seq") == F.max("_seq").over(w))
+        .withColumn("_seq", F.struct(*order))
+    )
+    # First and last element of each object: one row per object, combined
+    # map-side, so the elements themselves are shuffled once, for the write.
+    bounds = keyed.groupBy("extracted_at", "object").agg(
+        F.min("_seq").alias("_lo"), F.max("_seq").alias("_hi")
+    )
+    lines = (
+        keyed.join(bounds, ["extracted_at", "object"])
         .select(
             "extracted_at",
             "object",
             *order,
             F.concat(
-                F.when(F.col("_first"), F.lit("[")).otherwise(F.lit(" ")),
+                F.when(F.col("_seq") == F.col("_lo"), F.lit("[")).otherwise(F.lit(" ")),
                 F.col("element"),
-                F.when(F.col("_last"), F.lit("]")).otherwise(F.lit(",")),
+                F.when(F.col("_seq") == F.col("_hi"), F.lit("]")).otherwise(F.lit(",")),
             ).alias("line"),
         )
         .repartition("extracted_at", "object")
@@ -145,15 +149,17 @@ def read_raw(
     key = F.concat(
         F.lit("raw/extracted_at="), F.col("extracted_at").cast("string"), F.lit("/"), F.col("object")
     )
-    w = Window.partitionBy("_file").orderBy("_row")
-    return (
-        df.withColumn("_file", F.col("_metadata.file_path"))
-        .withColumn("_row", F.monotonically_increasing_id())
-        .select(
-            key.alias("object_key"),
-            (F.row_number().over(w) - 1).cast("int").alias("pos"),
-            *fields,
-        )
+    # A multi-line JSON file is read whole, in order, by one task, so its rows
+    # carry consecutive ids: a row's position is its id minus the file's first.
+    # One small aggregate per file replaces a sort of every file's rows.
+    rows = df.withColumn("_file", F.col("_metadata.file_path")).withColumn(
+        "_row", F.monotonically_increasing_id()
+    )
+    firsts = rows.groupBy("_file").agg(F.min("_row").alias("_first"))
+    return rows.join(firsts, "_file").select(
+        key.alias("object_key"),
+        (F.col("_row") - F.col("_first")).cast("int").alias("pos"),
+        *fields,
     )
 
 
