@@ -289,53 +289,54 @@ def incremental_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gold kept current by recounting only the groups each load touches.
 
     Loads replace their listing's rows in silver in (extracted_on, listing_id)
-    order.  For each load, the groups of the rows it removes or adds are the
-    touched groups, and only those are recounted and rewritten in the gold
-    version for that load; untouched groups are carried over unchanged.
-    The per-load recounts are computed for all loads at once: the count of a
-    group after load k is the sum over listings of that listing's current
-    load's count, which a range join of per-load group counts with the load
-    sequence gives without replaying loads one by one.
+    order.  A load touches the groups of the rows it adds and of the rows of
+    the load it replaces; its effect on a group is a change of rows and of
+    non-null ids, and a group's count after load k is the running sum of
+    those changes up to k.  The changes of all loads are computed at once,
+    and the running sums are a window over each group's touching loads, so
+    no load is replayed and no pairs of loads are formed.  Refresh k rewrites
+    only the groups load k touched, as one readable gold version per load.
     """
     lake = pipeline.Lake(new_workspace(spark, "incremental_gold"))
     snaps = tables.snapshots(spark, tables_dir)
-    loads = snaps.select("listing_id", "extracted_on").distinct()
-    seq = loads.withColumn("k", F.row_number().over(Window.orderBy("extracted_on", "listing_id")))
-    per_load = aggregates.grouped_count(snaps, ["listing_id", "extracted_on", "brewery_type", "country"])
-    per_load = per_load.join(seq, ["listing_id", "extracted_on"])
-    w = Window.partitionBy("listing_id").orderBy("k")
-    seq_next = seq.withColumn("k_next", F.lead("k").over(w))
-    # Groups touched by load k: groups of its own rows and of the load it replaces.
-    prev = seq_next.where(F.col("k_next").isNotNull()).select(
-        "listing_id", F.col("extracted_on").alias("prev_on"), F.col("k_next").alias("k")
+    per_load = snaps.groupBy("listing_id", "extracted_on", "brewery_type", "country").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count("id").alias("n_ids")
+    )
+    # One row per load: its global position and the load of its listing it replaces.
+    seq = (
+        snaps.select("listing_id", "extracted_on").distinct()
+        .withColumn("k", F.row_number().over(Window.orderBy("extracted_on", "listing_id")))
+        .withColumn("replaces", F.lag("extracted_on").over(Window.partitionBy("listing_id").orderBy("extracted_on")))
+    )
+    added = per_load.join(seq, ["listing_id", "extracted_on"]).select(
+        "k", "brewery_type", "country", "n_rows", "n_ids"
+    )
+    removed = per_load.join(
+        seq.select("listing_id", F.col("replaces").alias("extracted_on"), "k"), ["listing_id", "extracted_on"]
+    ).select("k", "brewery_type", "country", (-F.col("n_rows")).alias("n_rows"), (-F.col("n_ids")).alias("n_ids"))
+    change = added.unionByName(removed).groupBy("k", "brewery_type", "country").agg(
+        F.sum("n_rows").alias("d_rows"), F.sum("n_ids").alias("d_ids")
     )
-    touched = per_load.select("k", "brewery_type", "country").unionByName(
-        per_load.join(
-            prev.withColumnRenamed("prev_on", "extracted_on").withColumnRenamed("k", "k_repl"),
-            ["listing_id", "extracted_on"],
-        ).select(F.col("k_repl").alias("k"), "brewery_type", "country")
-    ).distinct()
-    # Count of a group after load k: loads current at k (k0 <= k < k_next).
-    spans = per_load.join(seq_next.select("listing_id", "extracted_on", "k_next"), ["listing_id", "extracted_on"])
-    recount = touched.alias("t").join(
-        spans.alias("s"),
-        F.col("t.brewery_type").eqNullSafe(F.col("s.brewery_type"))
-        & F.col("t.country").eqNullSafe(F.col("s.country"))
-        & (F.col("s.k") <= F.col("t.k"))
-        & (F.col("s.k_next").isNull() | (F.col("s.k_next") > F.col("t.k"))),
-        "left",
-    ).groupBy("t.k", "t.brewery_type", "t.country").agg(
-        F.coalesce(F.sum("s.count_id"), F.lit(0)).cast("long").alias("count_id"),
-        F.count("s.k").alias("n_loads"),
+    upto = Window.partitionBy("brewery_type", "country").orderBy("k").rowsBetween(Window.unboundedPreceding, 0)
+    recount = change.select(
+        "k", "brewery_type", "country",
+        F.sum("d_ids").over(upto).cast("long").alias("count_id"),
+        F.sum("d_rows").over(upto).cast("long").alias("n_rows"),
     )
-    # The gold row of a group is its value at the last load touching it.
-    last = recount.groupBy("brewery_type", "country").agg(
-        F.max_by(F.struct("count_id", "n_loads"), F.col("k")).alias("v")
-    ).where(F.col("v.n_loads") > 0)
-    gold = last.select("brewery_type", "country", F.col("v.count_id").alias("count_id"))
     table = VersionedTable(spark, lake.gold)
-    table.write(gold, mode="overwrite")
-    return table.read()
+    table.write_many(recount.withColumnRenamed("k", "_k"), ["_k"], mode="append", drop_keys=["_k"])
+    return current_gold(table)
+
+
+def current_gold(table: VersionedTable, version: int | None = None) -> DataFrame:
+    """Gold as of ``version`` of an incrementally refreshed table: each group's latest count."""
+    rows = table.read(version, with_version=True)
+    latest = rows.groupBy("brewery_type", "country").agg(
+        F.max_by(F.struct("count_id", "n_rows"), F.col("_version")).alias("v")
+    )
+    return latest.where(F.col("v.n_rows") > 0).select(
+        "brewery_type", "country", F.col("v.count_id").alias("count_id")
+    )
 
 
 # ---- reference SQL ----------------------------------------------------------------

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import glob
 import math
+import os
 import unicodedata
 
 from pyspark.sql import functions as F
@@ -169,3 +171,31 @@ def test_latency_quantiles_rank_error(spark, small_dir):
             ranks = [i + 1 for i, x in enumerate(xs) if x == est]
             # A rank is a whole number, so q * n itself may lie up to one rank away.
             assert ranks and min(abs(k - q * n) for k in ranks) <= 0.01 * n + 1
+
+
+def test_incremental_gold_versions_match_full_recounts(spark, small_dir):
+    from helpers import duck
+
+    from tapline.operators.versions import VersionedTable
+    from tapline.session import shared_root
+
+    gold.incremental_gold(spark, small_dir)
+    folders = glob.glob(f"{shared_root(spark)}/tapline/incremental_gold-*/gold/aggregate-breweries")
+    table = VersionedTable(spark, max(folders, key=os.path.getmtime))
+    con = duck(small_dir)
+    loads = con.execute(
+        "SELECT DISTINCT extracted_on, listing_id FROM brewery_snapshots ORDER BY 1, 2").fetchall()
+    for k in (0, len(loads) // 2, len(loads) - 1):
+        applied = loads[: k + 1]
+        values = ", ".join(f"(DATE '{d}', {listing})" for d, listing in applied)
+        expected = con.execute(f"""
+            WITH a(extracted_on, listing_id) AS (VALUES {values}),
+            cur AS (SELECT listing_id, max(extracted_on) AS extracted_on FROM a GROUP BY 1)
+            SELECT brewery_type, country, count(id) FROM brewery_snapshots JOIN cur USING (listing_id, extracted_on)
+            GROUP BY 1, 2""").fetchall()
+        got = [tuple(r) for r in gold.current_gold(table, k).collect()]
+        assert sorted(got, key=_null_safe) == sorted(expected, key=_null_safe)
+
+
+def _null_safe(row):
+    return tuple((x is None, str(x)) for x in row)
