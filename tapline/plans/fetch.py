@@ -237,7 +237,12 @@ def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def schema_evolving_append(spark: SparkSession, tables_dir: str) -> DataFrame:
+# Fields the listing API is known to add to its records over time.
+LATER_FIELDS = ("updated_at",)
+
+
+def schema_evolving_append(spark: SparkSession, tables_dir: str,
+                           later_fields: tuple[str, ...] = LATER_FIELDS) -> DataFrame:
     """Append each day's usable page elements to one table whose schema grows with new keys.
 
     Keys beyond the record fields become nullable text columns from the day
@@ -287,7 +292,9 @@ def schema_evolving_append(spark: SparkSession, tables_dir: str) -> DataFrame:
         table.write_many(part.select("extracted_on", *row(cols)), ["extracted_on"], mode="append",
                          merge_schema=True, drop_keys=["extracted_on"])
     out = table.read()
-    missing = [k for k in extra if k not in out.columns]
+    # The result always carries the known later fields, null until they appear.
+    wanted = extra + [k for k in later_fields if k not in extra]
+    missing = [k for k in wanted if k not in out.columns]
     return out.select("*", *[F.lit(None).cast("string").alias(k) for k in missing])
 
 
@@ -297,6 +304,7 @@ REFERENCE_SQL_JOBS = [
     "page_plan", "paged_fetch", "page_flatten", "retry_summary", "cache_hit_rate", "rate_limit_check",
     "status_by_hour", "run_durations", "error_bodies", "page_coverage", "page_quarantine",
     "meta_reconciliation", "cross_page_duplicates", "schema_drift_report", "page_archive",
+    "schema_evolving_append",
 ]
 
 PAGE_PLAN_SQL = f"""
@@ -416,3 +424,10 @@ SELECT listing_id, extracted_on, page, json_extract_string(body, '$[0].id') AS f
        CAST(json_array_length(body) AS INTEGER) AS n_records
 FROM l
 """
+
+SCHEMA_EVOLVING_APPEND_SQL = f"""
+WITH u AS (SELECT * FROM (SELECT DISTINCT * FROM page_fetches) WHERE status = 200 AND {OBJECT_ARRAY.format(b='body')}),
+e AS (SELECT fetch_id, unnest(json_extract(body, '$[*]')) AS e,
+             CAST(unnest(range(CAST(json_array_length(body) AS BIGINT))) AS INTEGER) AS pos FROM u)
+SELECT fetch_id, pos, {typed_fields('e')}, json_extract_string(e, '$.updated_at') AS updated_at FROM e
+"""
