@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tapline.functions import json as J
 from tapline.functions import text
 from tapline.plans.common_sql import OBJECT_ARRAY, RUNS, typed_fields
-from tapline.session import new_workspace
+from tapline.session import ensure_checkpoint_dir, new_workspace
 from tapline.sources import fetchlog, tables
 from tapline.sources.fetchlog import DAY_KEYS
 
@@ -258,6 +258,9 @@ def schema_evolving_append(spark: SparkSession, tables_dir: str,
         "fetch_id", "extracted_on",
         F.posexplode(F.from_json("body", "array<map<string,string>>")).alias("pos", "m"),
     ).withColumn("pos", F.col("pos").cast("int"))
+    # Parsed once: the schema plan, the rejects and every day's write reuse it.
+    ensure_checkpoint_dir(spark)
+    elements = elements.checkpoint()
     # One row per day and key: small, gathered on the driver to plan the schema.
     seen = elements.select("extracted_on", F.explode(F.map_keys("m")).alias("key")).distinct().collect()
     days = sorted({r.extracted_on for r in seen})
