@@ -26,7 +26,7 @@ import json
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -203,6 +203,7 @@ class VersionedTable:
         merge_schema: bool = False,
         drop_keys: list[str] | None = None,
         each_overwrites: bool = False,
+        keys: list[tuple] | None = None,
     ) -> list[int]:
         """Write each distinct ``load_order`` key of ``df`` as its own version, in key order.
 
@@ -212,8 +213,9 @@ class VersionedTable:
         Columns in ``drop_keys`` are used for ordering only and not stored.
         With ``each_overwrites`` every load replaces the one before it (each
         version starts its own history).  Each version is tagged with its
-        key values.  The distinct keys (one row per load) are counted and
-        collected on the driver to number the versions.
+        key values.  The distinct keys (one row per load) are collected on the
+        driver to number the versions, unless the caller passes them as
+        ``keys`` (tuples in ``load_order`` order), which spares a scan of ``df``.
         """
         prep = self._prepare(mode, partition_by)
         if prep is None:
@@ -221,21 +223,19 @@ class VersionedTable:
         mode, parts, previous, start = prep
         drop = list(drop_keys or [])
         body = self._conform(df.drop(*drop), previous, merge_schema)
-        ranked = (
-            df.select(*load_order)
-            .distinct()
-            .withColumn(
-                "version",
-                (F.dense_rank().over(Window.orderBy(*load_order)) - 1 + F.lit(start)).cast("long"),
-            )
+        key_schema = T.StructType(
+            [df.schema[k] for k in load_order] + [T.StructField("version", T.LongType())]
         )
-        keys = ranked.orderBy("version").collect()
-        n_loads = len(keys)
+        if keys is None:
+            keys = [tuple(r) for r in df.select(*load_order).distinct().collect()]
+        ordered = sorted(set(keys), key=lambda t: tuple((v is not None, v) for v in t))
+        rows = [(*k, start + i) for i, k in enumerate(ordered)]
+        n_loads = len(rows)
         if n_loads == 0:
             return [self.write(df.drop(*drop), mode, parts or None, merge_schema)]
-        tags = ["/".join(str(r[k]) for k in load_order) for r in keys]
+        tags = ["/".join(str(v) for v in k) for k in ordered]
         # One row per load, already on the driver: broadcast it below a checked bound.
-        side = self.spark.createDataFrame(keys, ranked.schema)
+        side = self.spark.createDataFrame(rows, key_schema)
         side = F.broadcast(side) if n_loads <= 1_000_000 else side
         joined = df.join(side, load_order)
         present = set(joined.columns)

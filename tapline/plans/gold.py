@@ -90,13 +90,14 @@ def legacy_gold_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     n_runs = len(bronze.versions())
     runs = F.explode(F.sequence(F.lit(1), F.lit(n_runs))).alias("_run")
     silver = VersionedTable(spark, lake.silver)
+    run_keys = [(k,) for k in range(1, n_runs + 1)]
     silver.write_many(
         bronze.read(0).select("*", runs), ["_run"], mode="append", partition_by="country",
-        drop_keys=["_run"],
+        drop_keys=["_run"], keys=run_keys,
     )
     gold = VersionedTable(spark, lake.gold)
     counts = aggregates.grouped_count(silver.read(0))
-    gold.write_many(counts.select("*", runs), ["_run"], mode="append", drop_keys=["_run"])
+    gold.write_many(counts.select("*", runs), ["_run"], mode="append", drop_keys=["_run"], keys=run_keys)
     return gold.read()
 
 

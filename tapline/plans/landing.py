@@ -8,6 +8,7 @@ multi-line JSON reader, so numbers keep their JSON spelling.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -48,6 +49,10 @@ def _days(objects: DataFrame) -> list[str]:
     return sorted(r.d for r in rows)
 
 
+def _day_keys(days: list[str]) -> list[tuple]:
+    return [(dt.date.fromisoformat(d),) for d in days]
+
+
 def read_bronze_days(spark: SparkSession, lake: pipeline.Lake, days: list[str],
                      objects: DataFrame) -> DataFrame:
     """Elements of the raw objects under the ``days`` prefixes, as bronze rows (all text)."""
@@ -62,7 +67,8 @@ def raw_to_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
     objects = land_current(tables.raw_extracts(spark, tables_dir), lake)
     days = _days(objects)
     bronze = VersionedTable(spark, lake.bronze)
-    bronze.write_many(read_bronze_days(spark, lake, days, objects), ["extracted_on"], mode="append")
+    bronze.write_many(read_bronze_days(spark, lake, days, objects), ["extracted_on"], mode="append",
+                      keys=_day_keys(days))
     return bronze.read()
 
 
@@ -195,16 +201,17 @@ def backfill_gold_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     objects = land_current(tables.raw_extracts(spark, tables_dir), lake)
     days = _days(objects)
     bronze = VersionedTable(spark, lake.bronze)
-    bronze.write_many(read_bronze_days(spark, lake, days, objects), ["extracted_on"], mode="append")
+    bronze.write_many(read_bronze_days(spark, lake, days, objects), ["extracted_on"], mode="append",
+                      keys=_day_keys(days))
     current = current_objects_by_day(objects)
     silver_rows = bronze.read().join(current.select("d", "object_key"), "object_key")
     silver = VersionedTable(spark, lake.silver)
     silver.write_many(silver_rows.drop("object_key", "pos"), ["d"], mode="append",
-                      partition_by="country", drop_keys=["d"], each_overwrites=True)
+                      partition_by="country", drop_keys=["d"], each_overwrites=True, keys=_day_keys(days))
     per_day = silver.read_each(tagged_as="d").withColumn("d", F.to_date("d"))
     counts = aggregates.grouped_count(per_day, ["d", "brewery_type", "country"])
     gold = VersionedTable(spark, lake.gold)
-    gold.write_many(counts, ["d"], mode="append", drop_keys=["d"], each_overwrites=True)
+    gold.write_many(counts, ["d"], mode="append", drop_keys=["d"], each_overwrites=True, keys=_day_keys(days))
     out = gold.read_each(tagged_as="extracted_on")
     return out.select(F.to_date("extracted_on").alias("extracted_on"), "brewery_type", "country", "count_id")
 

@@ -17,6 +17,7 @@ the tables they write.
 
 from __future__ import annotations
 
+import datetime as _dt
 import logging
 from dataclasses import dataclass
 
@@ -164,7 +165,8 @@ def load_bronze(
     recs = read_days(spark, lake, days, objects)
     table = VersionedTable(spark, lake.bronze)
     mode = "append"
-    return table.write_many(recs, ["extracted_on"], mode=mode)
+    keys = [(_dt.date.fromisoformat(d),) for d in days]
+    return table.write_many(recs, ["extracted_on"], mode=mode, keys=keys)
 
 
 # ---- bronze -> silver -> gold --------------------------------------------------
