@@ -19,12 +19,19 @@ KEY_PATTERN = r"^raw/extracted_at=([^/]+)/(.+)$"
 
 
 def current_objects(writes: DataFrame) -> DataFrame:
-    """Each object key's current write: the latest by written_at, then object_version."""
-    cols = [c for c in writes.columns if c != "object_key"]
+    """Each object key's current write: the latest by written_at, then object_version.
+
+    The latest marker per key is a small aggregate over the write times only;
+    joining it back (broadcast by adaptive execution once measured small)
+    keeps the large contents from being shuffled.
+    """
+    marker = F.struct("written_at", "object_version")
+    latest = writes.groupBy("object_key").agg(F.max(marker).alias("_m"))
     return (
-        writes.groupBy("object_key")
-        .agg(F.max_by(F.struct(*cols), F.struct("written_at", "object_version")).alias("w"))
-        .select("object_key", "w.*")
+        writes.join(latest, "object_key")
+        .where(marker == F.col("_m"))
+        .drop("_m")
+        .select(*writes.columns)
     )
 
 
