@@ -23,10 +23,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tapline.functions import json as J
 from tapline.operators import aggregates
+from tapline.operators.archive import PageArchive
 from tapline.operators.silver import latest_loads
 from tapline.operators.versions import VersionedTable
 from tapline.sources import fetchlog, files, raw
@@ -96,24 +96,14 @@ def archive_pages(meta: DataFrame, fetches: DataFrame, lake: Lake) -> DataFrame:
     only the days it archives again.
     """
     pages = fetchlog.landed_pages(meta, fetches).select(
-        "listing_id", "listing_name", "meta_id", "total", "page", "body",
-        F.date_format("extracted_on", "yyyy-MM-dd").alias("extracted_at"),
-    )
-    (
-        pages.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("extracted_at")
-        .parquet(lake.archive)
+        "listing_id", "extracted_on", "page", "body", "listing_name", "meta_id", "total",
     )
+    PageArchive(meta.sparkSession, lake.archive).write(pages)
     return read_archive(meta.sparkSession, lake)
 
 
 def read_archive(spark: SparkSession, lake: Lake) -> DataFrame:
-    df = spark.read.schema(
-        "listing_id long, listing_name string, meta_id long, total long, page long, body string,"
-        " extracted_at string"
-    ).parquet(lake.archive)
-    return df.withColumn("extracted_on", F.to_date("extracted_at")).drop("extracted_at")
+    return PageArchive(spark, lake.archive).read()
 
 
 def land_source(meta: DataFrame, fetches: DataFrame, lake: Lake) -> DataFrame:
@@ -186,7 +176,3 @@ def publish_gold(spark: SparkSession, lake: Lake, silver_version: int | None = N
     rows = aggregates.preview(gold).collect()
     log.info("gold preview:\n%s", "\n".join(str(tuple(r)) for r in rows))
     return gold
-
-
-def empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)
