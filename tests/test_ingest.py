@@ -1,4 +1,7 @@
-"""Page plans, page bodies, raw objects and the JSON reader, on small made-up inputs."""
+"""Page plans, page bodies, raw objects and the JSON reader, on small made-up inputs.
+
+Every row, body and name in this file is made up for the tests.
+"""
 
 from __future__ import annotations
 

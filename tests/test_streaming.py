@@ -1,4 +1,7 @@
-"""Streaming jobs over made-up arrival folders: restarts, duplicates, late rows and replacements."""
+"""Streaming jobs over made-up arrival folders: restarts, duplicates, late rows and replacements.
+
+Every row, body and name in this file is made up for the tests.
+"""
 
 from __future__ import annotations
 

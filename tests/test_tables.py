@@ -1,4 +1,7 @@
-"""Versioned tables, layer addressing, save modes and partition values, on small made-up frames."""
+"""Versioned tables, layer addressing, save modes and partition values, on small made-up frames.
+
+Every row, body and name in this file is made up for the tests.
+"""
 
 from __future__ import annotations
 
