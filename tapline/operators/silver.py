@@ -16,7 +16,7 @@ def latest_loads(loads: DataFrame, day_col: str = "extracted_on") -> DataFrame:
     listing holding a third of all rows does not become one huge partition.
     """
     latest = loads.groupBy("listing_id").agg(F.max(day_col).alias(day_col))
-    return loads.join(latest, ["listing_id", day_col], "left_semi")
+    return loads.join(latest, ["listing_id", day_col], "left_semi").select(*loads.columns)
 
 
 def loads_as_of(loads: DataFrame, day, day_col: str = "extracted_on") -> DataFrame:

@@ -81,7 +81,8 @@ def json_array_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     lake = pipeline.Lake(new_workspace(spark, "json_array_scan"))
     land_current(tables.raw_extracts(spark, tables_dir), lake)
-    df = raw.numbers_as_double(raw.read_raw(spark, lake.raw))
+    scanned = raw.read_raw(spark, lake.raw)
+    df = raw.numbers_as_double(scanned, skip=("pos",))
     known = [c for c in J.RECORD_FIELDS if c in df.columns]
     others = sorted(c for c in df.columns if c not in known and c not in ("object_key", "pos"))
     return df.select("object_key", "pos", *known, *others)

@@ -201,11 +201,11 @@ def has_files(spark: SparkSession, folder: str) -> bool:
     return False
 
 
-def numbers_as_double(df: DataFrame) -> DataFrame:
-    """Cast columns inferred as integral or decimal JSON numbers to double."""
+def numbers_as_double(df: DataFrame, skip: tuple[str, ...] = ()) -> DataFrame:
+    """Cast columns inferred as integral or decimal JSON numbers to double (except ``skip``)."""
     cols = []
     for f in df.schema.fields:
-        if isinstance(f.dataType, (T.LongType, T.IntegerType, T.DecimalType)):
+        if f.name not in skip and isinstance(f.dataType, (T.LongType, T.IntegerType, T.DecimalType)):
             cols.append(F.col(f.name).cast("double").alias(f.name))
         else:
             cols.append(F.col(f.name))

@@ -162,7 +162,8 @@ def hourly_fetch_counts(spark: SparkSession, source_dir: str, root: str) -> Data
         ), out, batch_id)
 
     run_available(counts, batch, f"{root}/_checkpoints/hourly_fetch_counts", mode="update")
-    return latest_per_key(_read_batches(spark, out, HOURLY_SCHEMA), ["window_start", "status"])
+    rows = latest_per_key(_read_batches(spark, out, HOURLY_SCHEMA), ["window_start", "status"])
+    return rows.select(*HOURLY_SCHEMA.names)
 
 
 def latest_per_key(rows: DataFrame, keys: list[str]) -> DataFrame:
