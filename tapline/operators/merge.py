@@ -95,7 +95,10 @@ class UpsertTable:
     def merge_all(self, snaps: DataFrame) -> list[int]:
         """Write one version per load, in merge order; returns the versions."""
         changes = merge_changes(snaps)
-        return self.log.write_many(changes, ["pos"], mode="append", drop_keys=["pos"])
+        # One position per load; counting the loads is a scan of two columns.
+        n_loads = snaps.select("listing_id", "extracted_on").distinct().count()
+        keys = [(p,) for p in range(n_loads)]
+        return self.log.write_many(changes, ["pos"], mode="append", drop_keys=["pos"], keys=keys)
 
     def read(self, version: int | None = None) -> DataFrame:
         rows = self.log.read(version, with_version=True).where(F.col("op") != "noop")

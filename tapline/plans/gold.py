@@ -155,7 +155,7 @@ def gold_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     days = snaps.select(F.col("extracted_on").alias("d")).distinct()
     # One row per day: the day list is tiny next to the loads.
     next_day = days.withColumn("next", F.lead("d").over(Window.orderBy("d")))
-    firsts = next_day.agg(F.min("d").alias("first"))
+    first_day = days.agg(F.min("d")).first()[0]
     after = gold_d.select(
         "d", "brewery_type", "country", F.lit(0).cast("long").alias("before"), F.col("n").alias("after")
     )
@@ -163,7 +163,7 @@ def gold_change(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("next").alias("d"), "brewery_type", "country",
         F.col("n").alias("before"), F.lit(0).cast("long").alias("after"),
     )
-    both = after.unionByName(before).join(firsts, F.col("d") > F.col("first")).drop("first")
+    both = after.unionByName(before).where(F.col("d") > F.lit(first_day))
     out = both.groupBy("d", "brewery_type", "country").agg(
         F.sum("before").cast("long").alias("count_before"),
         F.sum("after").cast("long").alias("count_after"),

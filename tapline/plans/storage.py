@@ -164,8 +164,11 @@ def bronze_by_load(spark: SparkSession, tables_dir: str, name: str) -> Versioned
     # One row per load, joined back: combined map-side, so a huge load is never one task.
     per_load = snaps.groupBy("listing_id", "extracted_on").agg(F.max("landed_at").alias("_landed"))
     keyed = snaps.join(per_load, ["listing_id", "extracted_on"]).select(*snaps.columns, "_landed")
+    # One row per load, gathered on the driver to number the versions.
+    keys = [(r._landed, r.listing_id, r.extracted_on) for r in per_load.collect()]
     table = VersionedTable(spark, new_workspace(spark, name) + "/bronze/breweries")
-    table.write_many(keyed, ["_landed", "listing_id", "extracted_on"], mode="append", drop_keys=["_landed"])
+    table.write_many(keyed, ["_landed", "listing_id", "extracted_on"], mode="append", drop_keys=["_landed"],
+                     keys=keys)
     return table
 
 
