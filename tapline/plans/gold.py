@@ -175,14 +175,25 @@ def gold_change(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def normalized_grouped_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct ids per cleaned (type, country) of silver: NFC, trimmed, lower-cased."""
+    """Distinct ids per cleaned (type, country) of silver: NFC, trimmed, lower-cased.
+
+    Types and countries take few distinct values, so each distinct pair is
+    cleaned once (the Unicode step runs in Python) and joined back, instead
+    of running Python over every row.
+    """
     silver = latest_loads(tables.snapshots(spark, tables_dir))
-    cleaned = silver.select(
-        text.clean_key(F.col("brewery_type")).alias("type"),
-        text.clean_key(F.col("country")).alias("country"),
-        "id",
+    pairs = silver.select("brewery_type", "country").distinct()
+    cleaned = pairs.select(
+        "brewery_type", "country",
+        text.clean_key(F.col("brewery_type")).alias("_type"),
+        text.clean_key(F.col("country")).alias("_country"),
     )
-    return cleaned.groupBy("type", "country").agg(F.count_distinct("id").alias("n_breweries"))
+    keyed = silver.join(
+        cleaned,
+        silver["brewery_type"].eqNullSafe(cleaned["brewery_type"])
+        & silver["country"].eqNullSafe(cleaned["country"]),
+    ).select(F.col("_type").alias("type"), F.col("_country").alias("country"), silver["id"])
+    return keyed.groupBy("type", "country").agg(F.count_distinct("id").alias("n_breweries"))
 
 
 def type_country_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
