@@ -32,15 +32,23 @@ BRONZE_COLUMNS = ["extracted_on", "listing_id", "object_key", "pos", *J.RECORD_F
 def land_current(raw_extracts: DataFrame, lake: pipeline.Lake) -> DataFrame:
     """Land every key's current, loadable object; quarantine the rest.
 
-    Returns the landed objects' key, listing and day (one row per object).
+    Each current object's content is checked once: the verdicts go to a small
+    manifest (key, listing, day, reason) that the landing, the quarantine and
+    every later step read instead of parsing the contents again.  Returns the
+    landed objects' key, listing and day (one row per object).
     """
+    spark = raw_extracts.sparkSession
     current = raw.current_objects(raw_extracts)
-    ok, rejected = raw.split_objects(current)
-    rejected.select("object_key", "listing_id", "extracted_on", "reason").write.mode(
-        "overwrite"
-    ).parquet(lake.quarantine("raw_objects"))
-    raw.land_objects(ok.select("object_key", "content"), lake.raw)
-    return ok.select("object_key", "listing_id", "extracted_on")
+    manifest_path = f"{lake.root}/_manifest/raw_objects"
+    current.select(
+        "object_key", "listing_id", "extracted_on", raw.object_problem(F.col("content")).alias("reason")
+    ).write.mode("overwrite").parquet(manifest_path)
+    manifest = spark.read.parquet(manifest_path)
+    manifest.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(lake.quarantine("raw_objects"))
+    ok = manifest.where(F.col("reason").isNull()).select("object_key", "listing_id", "extracted_on")
+    raw.land_objects(current.join(ok.select("object_key"), "object_key", "left_semi")
+                     .select("object_key", "content"), lake.raw)
+    return ok
 
 
 def _days(objects: DataFrame) -> list[str]:
