@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tapline.functions import json as J
-from tapline.sources import fetchlog, raw
+from tapline.sources import fetchlog, files, raw
 
 def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
     return T.StructType([T.StructField(n, t) for n, t in fields])
@@ -201,8 +201,11 @@ def raw_upsert(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
 
     Each batch keeps, per key, its newest write; a loadable one newer than
     the key's loaded write is landed as a raw object, read back as text and
-    stored with its write marker.  Readers take, per key, only the rows of
-    its newest marker, so a key's rows are replaced in one step.
+    stored with its write marker.  After the rows, the batch writes the full
+    table of current markers (one row per key), so each batch reads only the
+    previous batch's markers, not the whole history.  Readers take, per key,
+    only the rows of its current marker, so a key's rows are replaced in one
+    step.
     """
     rows_path, markers_path = f"{root}/bronze/raw_rows", f"{root}/bronze/raw_markers"
     quarantine = f"{root}/quarantine/raw_writes"
@@ -213,16 +216,18 @@ def raw_upsert(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
         _batch_write(checked.where(F.col("reason").isNotNull()).select(
             "object_key", "object_version", "written_at", "reason"), quarantine, batch_id)
         newest = raw.current_objects(checked.where(F.col("reason").isNull()).drop("reason"))
-        loaded = _read_batches(spark, markers_path, marker_schema).groupBy("object_key").agg(
-            F.max(F.struct("written_at", "object_version")).alias("m")
-        )
+        previous = latest_markers(spark, markers_path, before=batch_id)
+        loaded = previous.select("object_key", F.struct("written_at", "object_version").alias("m"))
         fresh = newest.join(loaded, "object_key", "left").where(
             F.col("m").isNull() | (F.struct("written_at", "object_version") > F.col("m"))
         ).drop("m")
         stage = f"{root}/_stage/batch={batch_id}"
         raw.land_objects(fresh.select("object_key", "content"), stage)
+        current = previous.unionByName(fresh.select(*marker_schema.names)).groupBy("object_key").agg(
+            F.max(F.struct("written_at", "object_version")).alias("m")
+        ).select("object_key", "m.written_at", "m.object_version")
         if not raw.has_files(spark, stage):
-            _batch_write(spark.createDataFrame([], marker_schema), markers_path, batch_id)
+            _batch_write(current, markers_path, batch_id)
             return
         recs = raw.read_raw(spark, stage, schema=J.TEXT_RECORD)
         marked = recs.join(
@@ -230,18 +235,31 @@ def raw_upsert(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
             "object_key",
         )
         _batch_write(marked.select(*BRONZE_RAW_COLUMNS, "written_at", "object_version"), rows_path, batch_id)
-        _batch_write(fresh.select(*marker_schema.names), markers_path, batch_id)
+        _batch_write(current, markers_path, batch_id)
 
     stream = read_arrivals(spark, source_dir, RAW_WRITE_SCHEMA)
     run_available(stream, batch, f"{root}/_checkpoints/raw_upsert")
     return current_raw_rows(spark, rows_path, markers_path, marker_schema)
 
 
+def latest_markers(spark: SparkSession, markers_path: str, before: int | None = None) -> DataFrame:
+    """The current-marker table written by the latest finished batch (before ``before``)."""
+    done = []
+    for name in files.list_names(spark, markers_path):
+        if name.startswith("batch=") and files.exists(spark, f"{markers_path}/{name}/_SUCCESS"):
+            b = int(name[len("batch="):])
+            if before is None or b < before:
+                done.append(b)
+    if not done:
+        return spark.createDataFrame([], MARKER_SCHEMA)
+    return spark.read.schema(MARKER_SCHEMA).parquet(f"{markers_path}/batch={max(done)}")
+
+
 def current_raw_rows(spark: SparkSession, rows_path: str, markers_path: str,
                      marker_schema: T.StructType) -> DataFrame:
     """Bronze rows of each key's newest loaded write."""
-    markers = _read_batches(spark, markers_path, marker_schema)
-    newest = markers.groupBy("object_key").agg(F.max(F.struct("written_at", "object_version")).alias("m"))
+    markers = latest_markers(spark, markers_path)
+    newest = markers.select("object_key", F.struct("written_at", "object_version").alias("m"))
     row_schema = T.StructType(
         [T.StructField(c, T.StringType()) for c in ["object_key"]]
         + [T.StructField("listing_id", T.LongType()), T.StructField("extracted_on", T.DateType()),
