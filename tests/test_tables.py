@@ -162,3 +162,30 @@ def test_named_table_append_from_a_new_process_keeps_rows(spark):
     layers.write_layer(frame(spark, "c"), "table", root, "silver", "t", mode="append", partition_by="country",
                        table_name=name)
     assert ids(spark.table(name)) == ["a", "b", "c"]
+
+
+def test_two_runs_default_refresh_against_version_zero_appends(spark):
+    import datetime as dt
+
+    from tapline.plans import pipeline
+
+    d1, d2 = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
+    rows = [(1, d1, "a"), (1, d1, "b"), (1, d2, "a"), (1, d2, "b"), (1, d2, "c")]
+    loads = spark.createDataFrame(rows, "listing_id long, extracted_on date, id string").withColumn(
+        "brewery_type", F.lit("micro")).withColumn("country", F.lit("US"))
+    lake = pipeline.Lake(new_workspace(spark, "runs"))
+    bronze = VersionedTable(spark, lake.bronze)
+    bronze.write_many(loads, ["extracted_on"], mode="append")
+    assert bronze.read().count() == 5
+    # Default: silver is refreshed from each listing's latest load, gold recounts it.
+    pipeline.refresh_silver(bronze.read(), lake)
+    assert VersionedTable(spark, lake.silver).read().count() == 3
+    assert [r.count_id for r in pipeline.publish_gold(spark, lake).collect()] == [3]
+    # The original configuration: every run appends version 0 of the layer below.
+    old = pipeline.Lake(new_workspace(spark, "runs"))
+    silver, gold_table = VersionedTable(spark, old.silver), VersionedTable(spark, old.gold)
+    for _ in range(2):
+        silver.write(bronze.read(0), mode="append", partition_by="country")
+        gold_table.write(aggregates.grouped_count(silver.read(0)), mode="append")
+    assert silver.read().count() == 4
+    assert sorted(r.count_id for r in gold_table.read().collect()) == [2, 2]
