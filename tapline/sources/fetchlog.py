@@ -128,9 +128,12 @@ def page_results(meta: DataFrame, fetches: DataFrame, with_body: bool = True) ->
     return out
 
 
-def run_outcomes(meta: DataFrame, fetches: DataFrame) -> DataFrame:
-    """Per metadata request: planned, good, failed and missing pages, and success."""
-    results = page_results(meta, fetches)
+def run_outcomes(meta: DataFrame, fetches: DataFrame, results: DataFrame | None = None) -> DataFrame:
+    """Per metadata request: planned, good, failed and missing pages, and success.
+
+    ``results`` are the page results when the caller has them already.
+    """
+    results = page_results(meta, fetches) if results is None else results
     in_plan = F.col("page").between(1, F.col("n_pages"))
     per_run = results.where(in_plan).groupBy("meta_id").agg(
         F.count(F.lit(1)).alias("owned"),
@@ -153,9 +156,9 @@ def run_outcomes(meta: DataFrame, fetches: DataFrame) -> DataFrame:
     )
 
 
-def landed_runs(meta: DataFrame, fetches: DataFrame) -> DataFrame:
+def landed_runs(meta: DataFrame, fetches: DataFrame, results: DataFrame | None = None) -> DataFrame:
     """Per listing-day, its last successful run."""
-    ok = run_outcomes(meta, fetches).where("succeeded")
+    ok = run_outcomes(meta, fetches, results).where("succeeded")
     return ok.groupBy(*DAY_KEYS).agg(
         F.max_by(
             F.struct("meta_id", "listing_name", "total", "planned"),
@@ -166,9 +169,10 @@ def landed_runs(meta: DataFrame, fetches: DataFrame) -> DataFrame:
 
 def landed_pages(meta: DataFrame, fetches: DataFrame) -> DataFrame:
     """The planned page results of each landed run, with bodies."""
-    landed = landed_runs(meta, fetches).select("meta_id", "listing_name", "total")
-    results = page_results(meta, fetches).where(F.col("page").between(1, F.col("n_pages")))
-    return results.join(landed, "meta_id")
+    results = page_results(meta, fetches)
+    landed = landed_runs(meta, fetches, results).select("meta_id", "listing_name", "total")
+    planned = results.where(F.col("page").between(1, F.col("n_pages")))
+    return planned.join(landed, "meta_id")
 
 
 def explode_records(pages: DataFrame, keep: list[str], typed: bool = True) -> DataFrame:
