@@ -170,3 +170,38 @@ def test_a_page_failing_for_good_stops_its_run(spark):
     assert sorted({r.page for r in rows}) == [1, 2]
     with pytest.raises(paged.PageFailed, match="page 2"):
         paged.check_runs(spark.createDataFrame(rows, log.schema), plan)
+
+
+FETCH = ("fetch_id bigint, listing_id bigint, extracted_on date, page bigint, per_page bigint, status int,"
+         " fetched_at timestamp_ntz, from_cache boolean, elapsed_ms int, body string")
+
+
+def test_runs_reruns_retries_and_copies(spark):
+    # Made-up day: run 0 fails on page 2 for good, run 1 reruns and succeeds;
+    # a retry, a logged copy, a page past the end and a fetch before any run.
+    meta = meta_rows(spark, [(200, "3", "2"), (200, "3", "2")])  # requested 10:00 and 10:01
+
+    def at(minute, second):
+        return dt.datetime(2026, 11, 8, 10, minute, second)
+
+    page1, page2 = json.dumps([{"id": "a"}, {"id": "b"}]), json.dumps([{"id": "c"}])
+    rows = [
+        (1, 1, DAY, 1, 2, 200, at(0, 1), False, 5, page1),
+        (2, 1, DAY, 2, 2, 500, at(0, 2), False, 5, "<html>"),
+        (3, 1, DAY, 2, 2, 500, at(0, 3), False, 5, None),
+        (4, 1, DAY, 1, 2, 200, at(1, 1), True, 1, page1),
+        (5, 1, DAY, 2, 2, 429, at(1, 2), False, 5, '{"error": "slow"}'),
+        (6, 1, DAY, 2, 2, 200, at(1, 3), False, 5, page2),
+        (6, 1, DAY, 2, 2, 200, at(1, 3), False, 5, page2),
+        (7, 1, DAY, 3, 2, 200, at(1, 4), False, 5, "[]"),
+        (8, 1, DAY, 1, 2, 200, dt.datetime(2026, 11, 8, 9, 59), False, 5, page1),
+    ]
+    fetches = spark.createDataFrame(rows, FETCH)
+    outcomes = {r.meta_id: (r.planned, r.good, r.failed, r.missing, r.succeeded)
+                for r in fetchlog.run_outcomes(meta, fetches).collect()}
+    assert outcomes == {0: (2, 1, 1, 0, False), 1: (2, 2, 0, 0, True)}
+    results = {(r.meta_id, r.page): (r.attempts, r.final_status)
+               for r in fetchlog.page_results(meta, fetches, with_body=False).collect()}
+    assert results == {(0, 1): (1, 200), (0, 2): (2, 500), (1, 1): (1, 200), (1, 2): (2, 200), (1, 3): (1, 200)}
+    landed = fetchlog.landed_records(meta, fetches).orderBy("page", "pos").collect()
+    assert [(r.page, r.pos, r.id) for r in landed] == [(1, 0, "a"), (1, 1, "b"), (2, 0, "c")]
