@@ -56,8 +56,13 @@ def read_layer(
     date: str | None = None,
     version: int | None = None,
     table_name: str | None = None,
+    partition_by: list[str] | str | None = None,
 ) -> DataFrame:
-    """Read a table by layer address; ``version`` applies to versioned tables only."""
+    """Read a table by layer address; ``version`` applies to versioned tables only.
+
+    ``partition_by`` names the columns the table was written by, which the
+    location rules put in the folder name of versioned and named tables.
+    """
     if fmt not in FORMATS:
         raise ValueError(f"Unsupported format: {fmt}")
     if version is not None:
@@ -72,11 +77,14 @@ def read_layer(
             layer_path(root, layer, name, date)
         )
     path = layer_path(root, layer, name, date)
+    suffix = "-".join(_parts(partition_by))
     if fmt == "parquet":
         return spark.read.parquet(path)
     if fmt == "versioned":
-        return VersionedTable(spark, path).read(version)
-    return spark.table(table_name) if table_name else spark.read.parquet(path)
+        return VersionedTable(spark, f"{path}-{suffix}" if suffix else path).read(version)
+    if table_name:
+        return spark.table(table_name)
+    return spark.read.parquet(f"{path}-table-{suffix}" if suffix else f"{path}-table")
 
 
 def write_layer(

@@ -189,3 +189,12 @@ def test_two_runs_default_refresh_against_version_zero_appends(spark):
         gold_table.write(aggregates.grouped_count(silver.read(0)), mode="append")
     assert silver.read().count() == 4
     assert sorted(r.count_id for r in gold_table.read().collect()) == [2, 2]
+
+
+def test_layer_reads_follow_the_location_rules(spark):
+    root = new_workspace(spark, "t")
+    df = frame(spark, "a", "b")
+    layers.write_layer(df, "versioned", root, "silver", "t", partition_by="country")
+    layers.write_layer(df, "table", root, "silver", "t", table_name=f"t_{uuid.uuid4().hex[:8]}")
+    assert ids(layers.read_layer(spark, "versioned", root, "silver", "t", partition_by="country")) == ["a", "b"]
+    assert ids(layers.read_layer(spark, "table", root, "silver", "t")) == ["a", "b"]
