@@ -17,14 +17,17 @@ from pyspark.sql import functions as F
 from tapline.session import ensure_checkpoint_dir
 
 
-def connected_components(edges: DataFrame, node: str = "node", key: str = "key",
-                         max_rounds: int = 200) -> DataFrame:
-    """``node, component``: the smallest node of each node's component (by code point)."""
+def connected_components(edges: DataFrame, node: str = "node", key: str = "key") -> DataFrame:
+    """``node, component``: the smallest node of each node's component (by code point).
+
+    Labels only ever decrease, so the rounds end; their number is the
+    longest chain of links a label travels, not a fixed cap.
+    """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
     links = edges.select(F.col(node).alias("node"), F.col(key).alias("key")).distinct().checkpoint()
     labels = links.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         key_label = links.join(labels, "node").groupBy("key").agg(F.min("label").alias("label"))
         new = links.join(key_label, "key").groupBy("node").agg(F.min("label").alias("label"))
         new = new.checkpoint()
@@ -34,6 +37,4 @@ def connected_components(edges: DataFrame, node: str = "node", key: str = "key",
         labels = new
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"components did not settle in {max_rounds} rounds")
     return labels.select(F.col("node").alias(node), F.col("label").alias("component"))

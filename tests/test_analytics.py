@@ -199,3 +199,16 @@ def test_incremental_gold_versions_match_full_recounts(spark, small_dir):
 
 def _null_safe(row):
     return tuple((x is None, str(x)) for x in row)
+
+
+def test_components_follow_long_chains_and_popular_keys(spark):
+    from tapline.operators.graph import connected_components
+
+    # Made-up links: a chain of 25 nodes linked pairwise, plus one key shared by many nodes.
+    chain = [(f"n{i:02d}", f"k{i}") for i in range(25)] + [(f"n{i + 1:02d}", f"k{i}") for i in range(24)]
+    star = [(f"s{i:02d}", "popular") for i in range(40)] + [("lonely", "own")]
+    edges = spark.createDataFrame(chain + star, "node string, key string")
+    got = {r.node: r.component for r in connected_components(edges).collect()}
+    assert {got[f"n{i:02d}"] for i in range(25)} == {"n00"}
+    assert {got[f"s{i:02d}"] for i in range(40)} == {"s00"}
+    assert got["lonely"] == "lonely"
