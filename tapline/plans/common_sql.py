@@ -1,4 +1,4 @@
-"""SQL fragments shared by the jobs' reference SQL.
+"""SQL fragments shared by the SQL statements of the jobs' results.
 
 Each job that SQL can state has a constant ``<JOB>_SQL`` beside its code:
 plain SQL over the input tables (registered as views under their names)

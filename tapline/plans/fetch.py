@@ -301,9 +301,9 @@ def schema_evolving_append(spark: SparkSession, tables_dir: str,
     return out.select("*", *[F.lit(None).cast("string").alias(k) for k in missing])
 
 
-# ---- reference SQL ----------------------------------------------------------------
+# ---- the results in SQL ----------------------------------------------------------------
 # Each constant states a job's result in plain SQL over the input tables.
-REFERENCE_SQL_JOBS = [
+SQL_STATED_JOBS = [
     "page_plan", "paged_fetch", "page_flatten", "retry_summary", "cache_hit_rate", "rate_limit_check",
     "status_by_hour", "run_durations", "error_bodies", "page_coverage", "page_quarantine",
     "meta_reconciliation", "cross_page_duplicates", "schema_drift_report", "page_archive",

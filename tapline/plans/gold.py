@@ -351,7 +351,7 @@ def current_gold(table: VersionedTable, version: int | None = None) -> DataFrame
     )
 
 
-# ---- reference SQL ----------------------------------------------------------------
+# ---- the results in SQL ----------------------------------------------------------------
 # Each constant states a job's result in plain SQL over the input tables.
 
 GROUPED_COUNT_SQL = """

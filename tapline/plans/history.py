@@ -131,9 +131,9 @@ def duplicate_records_in_load(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 
-# ---- reference SQL ----------------------------------------------------------------
+# ---- the results in SQL ----------------------------------------------------------------
 # Each constant states a job's result in plain SQL over the input tables.
-REFERENCE_SQL_JOBS = [
+SQL_STATED_JOBS = [
     "snapshot_distinct", "latest_state", "silver_upsert", "record_history_scd2", "daily_changes",
     "churn_counts", "first_last_seen", "closed_transitions", "duplicate_records_in_load",
 ]

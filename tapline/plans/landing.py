@@ -297,9 +297,9 @@ def extraction_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# ---- reference SQL ----------------------------------------------------------------
+# ---- the results in SQL ----------------------------------------------------------------
 # Each constant states a job's result in plain SQL over the input tables.
-REFERENCE_SQL_JOBS = [
+SQL_STATED_JOBS = [
     "raw_to_bronze", "json_array_scan", "raw_by_date", "restart_after_stop", "backfill_gold_history",
     "source_to_raw", "raw_landing", "extraction_resume",
 ]

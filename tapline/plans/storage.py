@@ -271,9 +271,9 @@ def silver_compaction(spark: SparkSession, tables_dir: str,
     return table.read().groupBy("country").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
-# ---- reference SQL ----------------------------------------------------------------
+# ---- the results in SQL ----------------------------------------------------------------
 # Each constant states a job's result in plain SQL over the input tables.
-REFERENCE_SQL_JOBS = [
+SQL_STATED_JOBS = [
     "parquet_scan", "parquet_sink", "parquet_partitioned", "versioned_sink", "versioned_partitioned",
     "catalog_table", "catalog_partitioned", "save_modes", "layer_write", "read_as_of", "version_diff",
     "version_retention", "dynamic_partition_overwrite", "silver_compaction",

@@ -1,4 +1,4 @@
-"""Each job against its reference SQL, run by DuckDB over the same tables."""
+"""Each job against its SQL statement, run by DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -30,12 +30,12 @@ CASES = [
 CASES += [
     (getattr(mod, name), getattr(mod, name.upper() + "_SQL"))
     for mod in (history, quality, fetch, landing, storage)
-    for name in getattr(mod, "REFERENCE_SQL_JOBS", [])
+    for name in getattr(mod, "SQL_STATED_JOBS", [])
 ]
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
-def test_job_matches_reference_sql(spark, request, folder, job, sql):
+def test_job_matches_its_sql(spark, request, folder, job, sql):
     tables_dir = request.getfixturevalue(folder)
     assert_same_rows(job(spark, tables_dir), sql, tables_dir)
