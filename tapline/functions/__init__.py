@@ -1,0 +1 @@
+"""Column functions built from Spark expressions: JSON bodies, text clean-up, coordinates."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs over files arriving in a folder."""
