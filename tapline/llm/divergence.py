@@ -22,20 +22,15 @@ BLANKS = " \t\n\x0b\f\r"
 
 #: The most common short words of each language.
 COMMON_WORDS = {
-    "en": ["the", "of", "and", "to", "in", "a", "is", "that", "it", "for", "on", "was", "with", "as", "be"],
-    "fr": ["de", "la", "le", "les", "des", "et", "en", "un", "une", "du", "que", "est", "pour", "dans", "qui"],
-    "de": ["der", "die", "und", "in", "den", "von", "zu", "das", "mit", "sich", "des", "auf", "für", "ist", "im"],
-    "es": ["de", "la", "que", "el", "en", "y", "a", "los", "se", "del", "las", "un", "por", "con", "no"],
+    "en": ["the", "of", "and", "to", "in", "a", "is", "that", "it", "for"],
+    "fr": ["de", "la", "le", "les", "des", "et", "en", "un", "une", "du"],
+    "de": ["der", "die", "und", "in", "den", "von", "zu", "das", "mit", "sich"],
+    "es": ["de", "la", "que", "el", "en", "y", "a", "los", "se", "del"],
 }
 _ALL_COMMON = sorted({w for words in COMMON_WORDS.values() for w in words})
 
-#: Character classes counted by pattern; blanks and plain letters are what is left.
-CLASSES = {
-    "capitals": "[A-Z]",
-    "digits": "[0-9]",
-    "stops": r"[.,;:!?'\"()\-]",
-    "accented": r"[^\x00-\x7F]",
-}
+#: Character classes counted by pattern.  The others are blanks, bytes beyond one a character, and small letters.
+CLASSES = {"capitals_and_digits": "[A-Z0-9]", "stops": r"[.,;:!?'\"()\-]"}
 SYMBOLS = "[#*$%&|<>]"
 
 MIN_WORDS = 50
@@ -44,20 +39,44 @@ MIN_JUDGED_WORDS = 100
 MAX_DISTANCE = 0.42
 
 
-def _repeated_words(words: str) -> list[tuple[str, Column]]:
+def _window_hash(i: Column, first: Column) -> Column:
+    return F.xxhash64(first, F.get("_words", i + 1), F.get("_words", i + 2))
+
+
+def _repeated_words() -> list[tuple[str, Column]]:
     """Steps that count the words inside three-word windows which occur twice or more in the text.
 
-    Windows are sorted by hash, so equal ones are neighbours; their positions,
-    sorted again, give the words covered without counting overlaps twice.
+    Each window is one long: 35 bits of its hash, then its position.  Sorted, equal
+    windows are neighbours.  The few that have a neighbour are compared again by
+    their full hash; their positions, sorted, give the words covered without
+    counting overlaps twice.
     """
-    hash_of = lambda i: F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2))
-    twin = lambda x, k: (x["h"] == F.get("_windows", k - 1)["h"]) | (x["h"] == F.get("_windows", k + 1)["h"])
-    to_next = lambda i, k: F.least(F.lit(3), F.coalesce(F.get("_twins", k + 1) - i, F.lit(3)))
-    windows = F.transform(F.sequence(F.lit(0), F.size(words) - 3), lambda i: F.struct(hash_of(i).alias("h"), i.alias("i")))
-    none = F.array().cast("array<struct<h:bigint,i:int>>")
+    place = (1 << 28) - 1
+    packed = F.transform(
+        "_words", lambda w, i: _window_hash(i, w).bitwiseAND(F.lit((1 << 63) - 1 - place)).bitwiseOR(i.cast("long"))
+    )
+    whole = F.slice(packed, F.lit(1), F.greatest(F.size("_words") - 2, F.lit(0)))
+
+    def has_neighbour(x: Column, k: Column) -> Column:
+        gap = F.least(x - F.get("_packed", k - 1), F.get("_packed", k + 1) - x)
+        return gap <= place
+
+    def position(x: Column) -> Column:
+        return x.bitwiseAND(F.lit(place)).cast("int")
+
+    def full(x: Column) -> Column:
+        return F.struct(_window_hash(position(x), F.get("_words", position(x))).alias("h"), position(x).alias("i"))
+
+    def twin(x: Column, k: Column) -> Column:
+        return F.coalesce(x["h"] == F.get("_near", k - 1)["h"], F.lit(False)) | F.coalesce(x["h"] == F.get("_near", k + 1)["h"], F.lit(False))
+
+    def to_next(i: Column, k: Column) -> Column:
+        return F.least(F.lit(3), F.coalesce(F.get("_twins", k + 1) - i, F.lit(3)))
+
     return [
-        ("_windows", F.when(F.size(words) >= 3, F.sort_array(windows)).otherwise(none)),
-        ("_twins", F.sort_array(F.transform(F.filter("_windows", lambda x, k: F.coalesce(twin(x, k), F.lit(False))), lambda x: x["i"]))),
+        ("_packed", F.sort_array(whole)),
+        ("_near", F.sort_array(F.transform(F.filter("_packed", has_neighbour), full))),
+        ("_twins", F.sort_array(F.transform(F.filter("_near", twin), lambda x: x["i"]))),
         ("n_repeat_words", F.aggregate(F.transform("_twins", to_next), F.lit(0).cast("long"), lambda s, x: s + x)),
     ]
 
@@ -87,10 +106,11 @@ def text_measures(docs: DataFrame) -> DataFrame:
         F.filter("_words", lambda w: w.isin(_ALL_COMMON)).alias("_common"),
         *[count(p).alias(name) for name, p in CLASSES.items()],
     )
-    for name, step in _repeated_words("_words"):
+    for name, step in _repeated_words():
         rows = rows.select("*", step.alias(name))
     blanks = F.length("_text").cast("long") - F.col("word_chars")
-    letters = F.col("word_chars") - F.col("n_symbols") - sum((F.col(c) for c in CLASSES), F.lit(0))
+    beyond = F.octet_length("_text") - F.length("_text")
+    letters = F.greatest(F.col("word_chars") - F.col("n_symbols") - sum((F.col(c) for c in CLASSES), F.lit(0)) - beyond, F.lit(0))
     of_word = [F.size("_common") - F.size(F.array_remove("_common", w)) for w in _ALL_COMMON]
     return rows.select(
         "doc_id",
@@ -100,7 +120,7 @@ def text_measures(docs: DataFrame) -> DataFrame:
         "n_symbols",
         "n_dup_lines",
         "n_repeat_words",
-        F.array(blanks, letters, "n_symbols", *CLASSES).cast("array<double>").alias("chars"),
+        F.array(blanks, letters, beyond, "n_symbols", *CLASSES).cast("array<double>").alias("chars"),
         F.array(*of_word).cast("array<double>").alias("common"),
     )
 
@@ -119,7 +139,7 @@ def _distance(p: Column, q: list[float]) -> Column:
 def language_references(measures: DataFrame, min_words: int = MIN_JUDGED_WORDS) -> dict[str, tuple[list[float], list[float]]]:
     """Mean histograms (character classes, common words and the rest) of each language of ``COMMON_WORDS``."""
     judged = measures.where((F.col("n_words") >= min_words) & F.col("lang").isin(list(COMMON_WORDS)))
-    sizes = {"char_shares": len(CLASSES) + 3, "word_shares": len(_ALL_COMMON) + 1}
+    sizes = {"char_shares": len(CLASSES) + 4, "word_shares": len(_ALL_COMMON) + 1}
     means = [F.array(*[F.avg(F.get(c, F.lit(i))) for i in range(n)]).alias(c) for c, n in sizes.items()]
     return {r["lang"]: (r["char_shares"], r["word_shares"]) for r in judged.groupBy("lang").agg(*means).collect()}
 
