@@ -103,11 +103,17 @@ class Model:
         rows = np.stack([one, _CONTEXTS + two, 2 * _CONTEXTS + both.astype(np.int64)])
         return words, at, kind, rank, first, rows
 
-    def class_odds(self, rows: np.ndarray) -> np.ndarray:
-        return _log_softmax(self.class_bias + sum(self.class_weights[r] for r in rows))
+    def of_frequent(self, most: int) -> dict[str, np.ndarray]:
+        """The fields that look words up, for the ``most`` frequent words only."""
+        few = self.ranks < most
+        return {"words": self.words[few], "ranks": self.ranks[few], "counts": self.counts[few]}
 
-    def word_odds(self, rows: np.ndarray, kind: np.ndarray) -> np.ndarray:
-        return _log_softmax(self.word_bias[kind] + sum(self.word_weights[r * WORD_CLASSES + kind] for r in rows[:2]))
+    def class_sums(self, rows: np.ndarray) -> np.ndarray:
+        return self.class_weights[rows[0]] + self.class_weights[rows[1]] + self.class_weights[rows[2]] + self.class_bias
+
+    def word_sums(self, rows: np.ndarray, kind: np.ndarray) -> np.ndarray:
+        one, two = rows[:2] * WORD_CLASSES + kind
+        return self.word_weights[one] + self.word_weights[two] + self.word_bias[kind]
 
 
 def _log_softmax(x: np.ndarray) -> np.ndarray:
@@ -115,13 +121,17 @@ def _log_softmax(x: np.ndarray) -> np.ndarray:
     return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
 
 
+def _softmax(x: np.ndarray) -> np.ndarray:
+    x = np.exp(x - x.max(axis=1, keepdims=True))
+    x /= x.sum(axis=1, keepdims=True)
+    return x
+
+
 def _step(weights: np.ndarray, used: np.ndarray, rows: np.ndarray, gap: np.ndarray) -> None:
     """Move each used row against its mean gradient, by less the more often it has been used."""
-    order = np.argsort(rows)
-    cuts = np.flatnonzero(np.diff(rows[order], prepend=-1))
-    which = rows[order[cuts]]
-    used[which] += np.diff(cuts, append=len(rows))
-    weights[which] -= 2 * np.add.reduceat(gap[order], cuts, axis=0) / (used[which] + 20)[:, None]
+    used += np.bincount(rows, minlength=len(used)).astype(np.float32)
+    cells = rows[:, None] * weights.shape[1] + np.arange(weights.shape[1])
+    np.subtract.at(weights.reshape(-1), cells.ravel(), (gap * (2 / (used[rows] + 20))[:, None]).ravel())
 
 
 def _train_round(docs: DataFrame, model: Model) -> Model:
@@ -130,19 +140,20 @@ def _train_round(docs: DataFrame, model: Model) -> Model:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start = shared.value
-        own = Model(**{**vars(start), "class_weights": start.class_weights.copy(), "word_weights": start.word_weights.copy()})
+        weights = {"class_weights": start.class_weights.copy(), "word_weights": start.word_weights.copy()}
+        own = Model(**{**vars(start), **start.of_frequent(CONTEXT_WORDS), **weights})
         class_used, word_used = np.zeros(_CLASS_ROWS, np.float32), np.zeros(_WORD_ROWS, np.float32)
         for part in slices(batches, "text", 1 << 20):
             _, _, kind, rank, _, rows = own.look_up(part["text"])
             for at in range(0, len(kind), BATCH):
                 k, r, x = kind[at : at + BATCH], rank[at : at + BATCH], rows[:, at : at + BATCH]
-                gap = np.exp(own.class_odds(x))
+                gap = _softmax(own.class_sums(x))
                 gap[np.arange(len(k)), k] -= 1
                 for row in x:
                     _step(own.class_weights, class_used, row, gap)
                 some = np.flatnonzero(k < WORD_CLASSES)
                 if len(some):
-                    gap = np.exp(own.word_odds(x[:, some], k[some]))
+                    gap = _softmax(own.word_sums(x[:, some], k[some]))
                     gap[np.arange(len(some)), r[some] % WIDTH] -= 1
                     for row in x[:2, some]:
                         _step(own.word_weights, word_used, row * WORD_CLASSES + k[some], gap)
@@ -201,11 +212,11 @@ def _score(docs: DataFrame, model: Model) -> DataFrame:
             odds = np.zeros(len(kind))
             for i in range(0, len(kind), BATCH):
                 k = kind[i : i + BATCH]
-                odds[i : i + BATCH] = m.class_odds(rows[:, i : i + BATCH])[np.arange(len(k)), k]
+                odds[i : i + BATCH] = _log_softmax(m.class_sums(rows[:, i : i + BATCH]))[np.arange(len(k)), k]
             member = np.flatnonzero(kind < WORD_CLASSES)
             for i in range(0, len(member), BATCH):
                 some = member[i : i + BATCH]
-                odds[some] += m.word_odds(rows[:, some], kind[some])[np.arange(len(some)), rank[some] % WIDTH]
+                odds[some] += _log_softmax(m.word_sums(rows[:, some], kind[some]))[np.arange(len(some)), rank[some] % WIDTH]
             odds /= np.log(10)
             other = kind >= WORD_CLASSES
             odds[other] -= np.log10(m.letter_sizes[kind[other] - WORD_CLASSES])
