@@ -79,7 +79,7 @@ class ArchiveWriter(DataSourceArrowWriter):
                     files.append(f"{uuid.uuid4().hex}.warc.gz")
                     out = store.open_output_stream(f"{folder}/.{files[-1]}", compression=None)
                 record = record_bytes(page.as_py(), url.as_py(), (html.as_py() or "").encode(), refers_to.as_py(), date)
-                out.write(gzip.compress(record, 6, mtime=0))
+                out.write(gzip.compress(record, 4, mtime=0))
                 if out.tell() >= ARCHIVE_BYTES:
                     out.close()
                     out = None
