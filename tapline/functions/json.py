@@ -43,6 +43,8 @@ TYPED_RECORD = T.StructType(
     ]
 )
 
+WHITE_SPACE = " \t\r\n"
+
 _OBJECT_ARRAY = T.ArrayType(T.MapType(T.StringType(), T.StringType()))
 
 
@@ -50,7 +52,7 @@ def object_array(text: Column) -> Column:
     """Parse ``text`` as a JSON array of objects; null unless every element is an object."""
     parsed = F.from_json(text, _OBJECT_ARRAY)
     return F.when(
-        F.ltrim(text).startswith("[") & ~F.exists(parsed, lambda x: x.isNull()),
+        F.ltrim(text, F.lit(WHITE_SPACE)).startswith("[") & ~F.exists(parsed, lambda x: x.isNull()),
         parsed,
     )
 
@@ -72,14 +74,12 @@ def object_count(text: Column) -> Column:
 def body_problem(text: Column) -> Column:
     """Why a page body or raw object cannot be loaded, or null when it can.
 
-    ``invalid_json`` when it is null or does not parse, ``not_array`` when it
-    parses but is not an array of objects.
+    The parser that reads the records decides what loads, so neither size nor
+    repeated keys matter.  Of the rest, ``not_array`` is other JSON and
+    ``invalid_json`` is null or does not parse.
     """
-    parses = F.try_parse_json(text).isNotNull()
-    return (
-        F.when(text.isNull() | ~parses, F.lit("invalid_json"))
-        .when(object_array(text).isNull(), F.lit("not_array"))
-    )
+    other = F.when(F.try_parse_json(text).isNotNull(), F.lit("not_array")).otherwise(F.lit("invalid_json"))
+    return F.when(object_array(text).isNull(), other)
 
 
 def record_array(text: Column) -> Column:

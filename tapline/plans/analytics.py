@@ -131,12 +131,12 @@ def _tokens() -> F.Column:
     n = F.size(words)
     bigrams = F.transform(
         F.sequence(F.lit(1), F.greatest(n - 1, F.lit(1))),
-        lambda i: F.concat(F.element_at(words, i), F.lit("_"), F.coalesce(F.element_at(words, i + 1), F.lit(""))),
+        lambda i: F.concat(F.try_element_at(words, i), F.lit("_"), F.coalesce(F.try_element_at(words, i + 1), F.lit(""))),
     )
     endings = F.array(
-        F.concat(F.lit("last:"), F.element_at(words, -1)),
-        F.concat(F.lit("last2:"), F.coalesce(F.element_at(words, -2), F.lit("")), F.lit("_"),
-                 F.element_at(words, -1)),
+        F.concat(F.lit("last:"), F.try_element_at(words, F.lit(-1))),
+        F.concat(F.lit("last2:"), F.coalesce(F.try_element_at(words, F.lit(-2)), F.lit("")), F.lit("_"),
+                 F.try_element_at(words, F.lit(-1))),
     )
     return F.filter(F.concat(words, bigrams, endings), lambda t: t.isNotNull())
 

@@ -114,7 +114,8 @@ def latency_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def status_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fetches and delivered records per hour and status."""
     f = fetchlog.distinct_fetches(_fetches(spark, tables_dir))
-    hour = F.date_trunc("hour", "fetched_at").cast("timestamp_ntz")
+    day = F.to_date("fetched_at")
+    hour = F.make_timestamp_ntz(F.year(day), F.month(day), F.day(day), F.hour("fetched_at"), F.lit(0), F.lit(0))
     return f.groupBy(hour.alias("hour"), "status").agg(
         F.count(F.lit(1)).alias("n_fetches"),
         F.sum(F.coalesce(J.object_count(F.col("body")), F.lit(0))).cast("long").alias("n_records"),

@@ -233,10 +233,10 @@ def distinct_breweries_per_country(spark: SparkSession, tables_dir: str) -> Data
 
 
 def approx_distinct_per_country(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """HyperLogLog++ estimate of distinct ids per country (relative error 1%)."""
+    """Sketched estimate of distinct ids per country: exact for small groups, about 1% off for large ones."""
     snaps = tables.snapshots(spark, tables_dir)
     return snaps.groupBy("country").agg(
-        F.approx_count_distinct("id", rsd=0.01).alias("approx_breweries")
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("id", 14)), F.lit(0)).cast("long").alias("approx_breweries")
     )
 
 

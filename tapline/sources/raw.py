@@ -37,12 +37,7 @@ def current_objects(writes: DataFrame) -> DataFrame:
 
 def object_problem(content: Column) -> Column:
     """Why a raw object cannot load: invalid_json, empty or not_array; null when it can."""
-    arr = J.object_array(content)
-    return (
-        F.when(content.isNull() | F.try_parse_json(content).isNull(), F.lit("invalid_json"))
-        .when(F.ltrim(content).startswith("[") & (F.json_array_length(content) == 0), F.lit("empty"))
-        .when(arr.isNull(), F.lit("not_array"))
-    )
+    return F.when(J.object_count(content) == 0, F.lit("empty")).otherwise(J.body_problem(content))
 
 
 def split_objects(objects: DataFrame) -> tuple[DataFrame, DataFrame]:

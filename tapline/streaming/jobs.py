@@ -125,7 +125,7 @@ def pages_to_bronze(spark: SparkSession, source_dir: str, root: str) -> DataFram
     bronze, quarantine = f"{root}/bronze/pages", f"{root}/quarantine/pages"
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        checked = df.drop("event_time").withColumn(
+        checked = df.withColumn(
             "_reason", quarantine_reason(F.col("status"), F.col("body"))
         )
         good = checked.where(F.col("_reason").isNull())
@@ -136,7 +136,8 @@ def pages_to_bronze(spark: SparkSession, source_dir: str, root: str) -> DataFram
             quarantine, batch_id,
         )
 
-    stream = new_fetches(read_arrivals(spark, source_dir, FETCH_SCHEMA))
+    # No watermark here: a fetch counts however late it arrives, so every id stays known.
+    stream = read_arrivals(spark, source_dir, FETCH_SCHEMA).dropDuplicates(["fetch_id"])
     run_available(stream, batch, f"{root}/_checkpoints/pages_to_bronze")
     sample = fetchlog.explode_records(
         spark.createDataFrame([], FETCH_SCHEMA), BRONZE_PAGE_KEYS

@@ -15,6 +15,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tapline.functions import json as J
+from tapline.operators.archive import PageArchive
+from tapline.plans import analytics
 from tapline.plans.fetch import body_kind, quarantine_reason
 from tapline.session import new_workspace
 from tapline.sources import fetchlog, raw
@@ -205,3 +207,28 @@ def test_runs_reruns_retries_and_copies(spark):
     assert results == {(0, 1): (1, 200), (0, 2): (2, 500), (1, 1): (1, 200), (1, 2): (2, 200), (1, 3): (1, 200)}
     landed = fetchlog.landed_records(meta, fetches).orderBy("page", "pos").collect()
     assert [(r.page, r.pos, r.id) for r in landed] == [(1, 0, "a"), (1, 1, "b"), (2, 0, "c")]
+
+
+def test_what_loads_is_decided_by_the_record_parser(spark):
+    """Contents made up for the test, two of them deliberately damaged."""
+    big = '[{"id": "' + "x" * 100 + '"}' + ', {"id": "y", "id": "z"}' * 3 + "]"
+    contents = {
+        "[]": "empty", '\n\t[{"id": "a"}]': None, big: None, '[{"id": "a"}, {"id"': "invalid_json",
+        '{"id": "a"}': "not_array", "[1]": "not_array", "<html>": "invalid_json", None: "invalid_json",
+    }
+    rows = spark.createDataFrame([(c,) for c in contents], "content string")
+    found = rows.select("content", raw.object_problem(F.col("content"))).collect()
+    assert {r[0]: r[1] for r in found} == contents
+
+
+def test_archiving_a_listing_again_keeps_the_others_of_its_day(spark, tmp_path):
+    pages = spark.createDataFrame([(i, "2026-11-08", 1, "[]") for i in (1, 2)], "listing_id long, extracted_on string, page long, body string")
+    archive = PageArchive(spark, str(tmp_path / "pages"))
+    archive.write(pages)
+    archive.write(pages.where("listing_id = 2"))
+    assert sorted(r.listing_id for r in archive.read().collect()) == [1, 2]
+
+
+def test_one_word_names_have_tokens(spark):
+    row = spark.createDataFrame([("Stone",), ("",), (None,)], "name string").select(analytics._tokens()).collect()
+    assert row[0][0][0] == "stone" and len(row) == 3
