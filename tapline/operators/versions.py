@@ -55,9 +55,9 @@ class Version:
 
 def check_version(version) -> int:
     if isinstance(version, bool) or not isinstance(version, int):
-        raise ValueError("Version must be an integer")
+        raise ValueError(f"not a version number: {version!r}")
     if version < 0:
-        raise ValueError("Version must not be negative")
+        raise ValueError(f"versions start at 0, not {version}")
     return version
 
 
@@ -204,6 +204,7 @@ class VersionedTable:
         drop_keys: list[str] | None = None,
         each_overwrites: bool = False,
         keys: list[tuple] | None = None,
+        tag: str | None = None,
     ) -> list[int]:
         """Write each distinct ``load_order`` key of ``df`` as its own version, in key order.
 
@@ -212,10 +213,11 @@ class VersionedTable:
         ``overwrite`` the first load starts a new history and the rest append.
         Columns in ``drop_keys`` are used for ordering only and not stored.
         With ``each_overwrites`` every load replaces the one before it (each
-        version starts its own history).  Each version is tagged with its
-        key values.  The distinct keys (one row per load) are collected on the
-        driver to number the versions, unless the caller passes them as
-        ``keys`` (tuples in ``load_order`` order), which spares a scan of ``df``.
+        version starts its own history).  Each version is tagged with ``tag``,
+        by default its key values.  The distinct keys (one row per load) are
+        collected on the driver to number the versions, unless the caller
+        passes them as ``keys`` (tuples in ``load_order`` order), which spares a
+        scan of ``df``; a row whose key is not among them fails the write.
         """
         prep = self._prepare(mode, partition_by)
         if prep is None:
@@ -224,7 +226,7 @@ class VersionedTable:
         drop = list(drop_keys or [])
         body = self._conform(df.drop(*drop), previous, merge_schema)
         key_schema = T.StructType(
-            [df.schema[k] for k in load_order] + [T.StructField("version", T.LongType())]
+            [T.StructField(k, df.schema[k].dataType) for k in load_order] + [T.StructField("version", T.LongType())]
         )
         if keys is None:
             keys = [tuple(r) for r in df.select(*load_order).distinct().collect()]
@@ -233,11 +235,15 @@ class VersionedTable:
         n_loads = len(rows)
         if n_loads == 0:
             return [self.write(df.drop(*drop), mode, parts or None, merge_schema)]
-        tags = ["/".join(str(v) for v in k) for k in ordered]
+        tags = [tag or "/".join(str(v) for v in k) for k in ordered]
         # One row per load, already on the driver: broadcast it below a checked bound.
-        side = self.spark.createDataFrame(rows, key_schema)
+        side = self.spark.createDataFrame(rows, key_schema).select(
+            *[F.col(k).alias(f"_key_{k}") for k in load_order], F.col("version").alias("_position")
+        )
         side = F.broadcast(side) if n_loads <= 1_000_000 else side
-        joined = df.join(side, load_order)
+        same_key = [F.col(k).eqNullSafe(F.col(f"_key_{k}")) for k in load_order]
+        unknown = F.raise_error(F.lit("a row's load is not among the given keys")).cast("long")
+        joined = df.join(side, same_key, "left").withColumn("version", F.coalesce("_position", unknown))
         present = set(joined.columns)
         data = joined.select(
             *[F.col(c) if c in present else F.lit(None).cast(body.schema[c].dataType).alias(c)
@@ -306,7 +312,7 @@ class VersionedTable:
             self.spark.read.schema(read_schema)
             .option("basePath", f"{self.path}/data")
             .parquet(*paths)
-            .where(F.col("version").isin([x.version for x in visible]))
+            .where(F.col("version").between(visible[0].version, visible[-1].version))
         )
         return df.select(*schema.names, F.col("version").alias("_version"))
 

@@ -50,29 +50,12 @@ def preview(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_to_gold(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Run metadata and pages through raw, bronze and silver to gold.
 
-    Stages already finished in ``root`` (from an earlier, stopped run) are
-    skipped, so a rerun resumes at the first unfinished one.
+    On a ``root`` that holds a lake, a stopped run is taken up where it ended,
+    and only runs that the lake lacks are landed.
     """
     lake = pipeline.Lake(root or new_workspace(spark, "source_to_gold"))
-    ledger = pipeline.StageLedger(spark, f"{lake.root}/_stages")
-    done = ledger.done()
-    meta = tables.listing_meta(spark, tables_dir)
-    fetches = tables.page_fetches(spark, tables_dir)
-    if "raw" not in done:
-        pipeline.land_source(meta, fetches, lake)
-        ledger.mark("raw")
-    objects = pipeline.landed_objects(pipeline.read_archive(spark, lake))
-    if "bronze" not in done:
-        pipeline.load_bronze(spark, lake, objects)
-        ledger.mark("bronze")
-    if "silver" not in done:
-        pipeline.refresh_silver(VersionedTable(spark, lake.bronze).read(), lake)
-        ledger.mark("silver")
-    if "gold" not in done:
-        gold = pipeline.publish_gold(spark, lake)
-        ledger.mark("gold")
-        return gold
-    return VersionedTable(spark, lake.gold).read()
+    meta, fetches = tables.listing_meta(spark, tables_dir), tables.page_fetches(spark, tables_dir)
+    return pipeline.run_chain(meta, fetches, lake)
 
 
 def legacy_gold_replay(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -56,6 +56,19 @@ def silver_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table.read()
 
 
+def silver_upsert_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver after merging loads whose breweries move between listings or stand in several.
+
+    The newest day is merged by a call of its own, into the silver already there.
+    """
+    table = UpsertTable(spark, new_workspace(spark, "silver_upsert_moves") + "/silver/breweries-upsert")
+    loads = tables.moved_snapshots(spark, tables_dir)
+    newest = loads.agg(F.max("extracted_on")).first()[0]
+    table.merge_all(loads.where(F.col("extracted_on") < F.lit(newest)))
+    table.merge_all(loads)
+    return table.read()
+
+
 def record_history_scd2(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validity intervals of each id's successive states across its listing's loads."""
     return history.validity_intervals(tables.snapshots(spark, tables_dir))
@@ -134,7 +147,7 @@ def duplicate_records_in_load(spark: SparkSession, tables_dir: str) -> DataFrame
 # ---- the results in SQL ----------------------------------------------------------------
 # Each constant states a job's result in plain SQL over the input tables.
 SQL_STATED_JOBS = [
-    "snapshot_distinct", "latest_state", "silver_upsert", "record_history_scd2", "daily_changes",
+    "snapshot_distinct", "latest_state", "silver_upsert", "silver_upsert_moves", "record_history_scd2", "daily_changes",
     "churn_counts", "first_last_seen", "closed_transitions", "duplicate_records_in_load",
 ]
 
@@ -217,3 +230,22 @@ LEFT JOIN numbered nx ON nx.listing_id = sp.listing_id AND nx.n = sp.last_n + 1
 SILVER_UPSERT_SQL = RECORD_HISTORY_SCD2_SQL.replace(
     "SELECT r.listing_id,", "SELECT * EXCLUDE (valid_from, valid_to, is_current), valid_from AS updated_on FROM (SELECT r.listing_id,"
 ) + ") WHERE is_current"
+
+# Every merge that could change an id's row, with the newest load still valid then that has the id.
+SILVER_UPSERT_MOVES_SQL = f"""
+WITH {STATES.replace("brewery_snapshots", "moved_snapshots")},
+n AS (SELECT *, row_number() OVER (ORDER BY extracted_on, listing_id) AS p FROM loads),
+spans AS (SELECT *, coalesce(lead(p) OVER (PARTITION BY listing_id ORDER BY p), 1000000000) AS until FROM n),
+s AS (SELECT st.*, sp.p, sp.until FROM states st JOIN spans sp USING (listing_id, extracted_on)),
+t AS (SELECT id, p AS k FROM s UNION SELECT id, until FROM s WHERE until < 1000000000),
+w AS (SELECT t.id, t.k, max(s.p) AS p FROM t LEFT JOIN s ON s.id = t.id AND s.p <= t.k AND s.until > t.k
+      GROUP BY 1, 2),
+r AS (SELECT w.id AS at_id, w.k, w.p AS from_p, s.* EXCLUDE (p, until) FROM w LEFT JOIN s ON s.id = w.id AND s.p = w.p),
+q AS (SELECT *, lag(from_p) OVER (PARTITION BY at_id ORDER BY k) AS prev_p FROM r),
+c AS (SELECT q.at_id, max(q.k) AS k FROM q LEFT JOIN s b ON b.id = q.at_id AND b.p = q.prev_p
+      WHERE q.from_p IS NOT NULL
+        AND (b.p IS NULL OR b.listing_id <> q.listing_id OR NOT ({same_state('q', 'b')})) GROUP BY 1),
+last AS (SELECT at_id, arg_max(coalesce(from_p, 0), k) AS p FROM r GROUP BY 1)
+SELECT s.listing_id, {', '.join('s.' + f for f in RECORD_FIELDS)}, n.extracted_on AS updated_on
+FROM last JOIN s ON s.id = last.at_id AND s.p = last.p JOIN c ON c.at_id = last.at_id JOIN n ON n.p = c.k
+"""

@@ -237,8 +237,8 @@ def source_to_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     meta, fetches = tables.listing_meta(spark, tables_dir), tables.page_fetches(spark, tables_dir)
     pages = pipeline.land_source(meta, fetches, lake)
     recs = fetchlog.explode_records(pages, [*DAY_KEYS, "page"])
-    report = recs.groupBy(*DAY_KEYS).agg(F.count(F.lit(1)).alias("landed")).join(
-        pages.select(*DAY_KEYS, F.col("total").alias("reported")).distinct(), DAY_KEYS
+    report = pages.groupBy(*DAY_KEYS).agg(
+        F.sum(J.object_count(F.col("body"))).alias("landed"), F.first("total").alias("reported")
     )
     report.write.parquet(f"{lake.root}/reports/landed_counts")
     return recs
@@ -289,7 +289,7 @@ def extraction_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
     elements = ready.select(
         pipeline.object_key(F.col("listing_name"), F.col("extracted_on")).alias("object_key"),
         "page",
-        F.posexplode(J.element_texts(F.col("body"))).alias("pos", "element"),
+        F.posexplode_outer(J.element_texts(F.col("body"))).alias("pos", "element"),
     )
     raw.land_records(elements, lake.raw, order=["page", "pos"])
     return pages.select(

@@ -4,13 +4,19 @@
   logs, archive its page bodies with their page numbers, and land one JSON
   array object per listing-day under ``raw/extracted_at=<date>/``.  A failed
   run lands nothing; a rerun replaces only its own listing-day.
-* **load_bronze**: read the raw prefix of each extraction day and append it to
-  bronze as one version per day.
+* **load_landed**: read the raw objects of each landing and append them to
+  bronze, one version per extraction day.
 * **refresh_silver**: replace silver, partitioned by country, with each
   listing's latest load; earlier silver versions stay readable.
 * **publish_gold**: count non-null ids per brewery_type and country over the
   latest silver, write gold as a new version and log a 20-row preview.
 
+**run_chain** runs them on a lake again and again.  Each table's version log says
+how far it has come: ``landings`` lists the runs whose raw objects are complete,
+a bronze version names the landing it loaded, silver names its bronze version and
+gold its silver version.  A commit is a single step, so a run stopped anywhere is
+taken up where it ended, and only runs the lake lacks are landed.
+
 Each stage is a Spark job (or a few) over the whole tables; stages share only
 the tables they write.
 """
@@ -29,7 +35,7 @@ from tapline.operators import aggregates
 from tapline.operators.archive import PageArchive
 from tapline.operators.silver import latest_loads
 from tapline.operators.versions import VersionedTable
-from tapline.sources import fetchlog, files, raw
+from tapline.sources import fetchlog, raw
 
 log = logging.getLogger(__name__)
 
@@ -49,6 +55,10 @@ class Lake:
     def archive(self) -> str:
         return f"{self.root}/archive/pages"
 
+    @property
+    def landings(self) -> str:
+        return f"{self.root}/landings"
+
     @property
     def bronze(self) -> str:
         return f"{self.root}/bronze/{self.name}"
@@ -65,23 +75,6 @@ class Lake:
         return f"{self.root}/quarantine/{what}"
 
 
-class StageLedger:
-    """Marks of finished stages, so a restarted chain resumes at the first unfinished one.
-
-    One small file per finished stage, written on the driver once the stage's
-    tables are committed.
-    """
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.path = spark, path
-
-    def done(self) -> set[str]:
-        return {n[: -len(".done")] for n in files.list_names(self.spark, self.path) if n.endswith(".done")}
-
-    def mark(self, stage: str) -> None:
-        files.write_text(self.spark, f"{self.path}/{stage}.done", stage + "\n")
-
-
 def object_key(listing_name, extracted_on) -> F.Column:
     """``raw/extracted_at=<date>/<listing_name>_<date>.json``."""
     day = F.date_format(extracted_on, "yyyy-MM-dd")
@@ -109,13 +102,55 @@ def read_archive(spark: SparkSession, lake: Lake) -> DataFrame:
 def land_source(meta: DataFrame, fetches: DataFrame, lake: Lake) -> DataFrame:
     """Archive and land every listing-day's landed run; returns the archived pages."""
     pages = archive_pages(meta, fetches, lake)
+    land_pages(pages, lake)
+    return pages
+
+
+def land_pages(pages: DataFrame, lake: Lake) -> None:
+    """Write one raw object per listing-day of ``pages``, its elements in page order."""
     elements = pages.select(
         object_key(F.col("listing_name"), F.col("extracted_on")).alias("object_key"),
         "page",
-        F.posexplode(J.element_texts(F.col("body"))).alias("pos", "element"),
+        F.posexplode_outer(J.element_texts(F.col("body"))).alias("pos", "element"),
     )
     raw.land_records(elements, lake.raw, order=["page", "pos"])
-    return pages
+
+
+RUN_KEYS = [*fetchlog.DAY_KEYS, "meta_id"]
+
+
+def land_new_runs(meta: DataFrame, fetches: DataFrame, lake: Lake) -> None:
+    """Archive and land the landed runs that the lake lacks, and commit them as one landing.
+
+    A listing-day whose newest request has landed is settled: its requests and
+    fetches are left out before any page body is read.
+    """
+    spark = meta.sparkSession
+    landings = VersionedTable(spark, lake.landings)
+    known = landings.read().select(*RUN_KEYS) if landings.versions() else None
+    if known is not None:
+        newest = meta.groupBy(*fetchlog.DAY_KEYS).agg(
+            F.max_by("meta_id", F.struct("requested_at", "meta_id")).alias("meta_id")
+        )
+        settled = newest.join(known, RUN_KEYS, "left_semi").select(*fetchlog.DAY_KEYS)
+        meta = meta.join(settled, fetchlog.DAY_KEYS, "left_anti")
+        fetches = fetches.join(settled, fetchlog.DAY_KEYS, "left_anti")
+        if meta.isEmpty():
+            return
+    archived = archive_pages(meta, fetches, lake)
+    runs = archived.select(*RUN_KEYS, "listing_name").distinct()
+    if known is not None:
+        runs = runs.join(known, RUN_KEYS, "left_anti")
+    days = load_days(runs)
+    if not days:
+        return
+    # The day filter prunes the archive's folders, so older bodies are not read again.
+    pages = archived.where(F.col("extracted_on").isin(days))
+    land_pages(pages if known is None else pages.join(known, RUN_KEYS, "left_anti"), lake)
+    landings.write(
+        runs.select(*RUN_KEYS, object_key(F.col("listing_name"), F.col("extracted_on")).alias("object_key")),
+        mode="append",
+    )
 
 
 def landed_objects(pages: DataFrame) -> DataFrame:
@@ -131,32 +166,29 @@ def landed_objects(pages: DataFrame) -> DataFrame:
 BRONZE_TEXT_COLUMNS = ["extracted_on", "listing_id", "object_key", "pos", *J.RECORD_FIELDS]
 
 
-def read_days(spark: SparkSession, lake: Lake, days: list[str], objects: DataFrame) -> DataFrame:
-    """Records of the raw objects of ``days`` as text, with their object's listing and day.
+def load_days(loads: DataFrame) -> list[_dt.date]:
+    """The distinct extraction days of ``loads``, in order (one value per day)."""
+    return sorted(r.extracted_on for r in loads.select("extracted_on").distinct().collect())
+
 
-    Only the ``raw/extracted_at=<day>/`` prefixes of those days are listed,
-    and the record schema is given, so no inference pass reads them first.
+def load_landed(spark: SparkSession, lake: Lake) -> None:
+    """Append each landing that bronze lacks, one bronze version per day in date order.
+
+    Only the ``raw/extracted_at=<day>/`` prefixes of the landing's days are
+    listed, and the record schema is given, so no inference pass reads them first.
     """
-    recs = raw.read_raw_days(spark, lake.raw, days, schema=J.TEXT_RECORD)
-    info = objects.select("object_key", "listing_id", "extracted_on")
-    return recs.join(info, "object_key").select(*BRONZE_TEXT_COLUMNS)
-
-
-def load_bronze(
-    spark: SparkSession, lake: Lake, objects: DataFrame, days: list[str] | None = None
-) -> list[int]:
-    """Append each day's raw objects to bronze, one version per day in date order."""
-    if days is None:
-        days = sorted(
-            r.d for r in objects.select(F.date_format("extracted_on", "yyyy-MM-dd").alias("d")).distinct().collect()
+    landings, bronze = VersionedTable(spark, lake.landings), VersionedTable(spark, lake.bronze)
+    loaded = {v.tag for v in bronze.versions()}
+    for landing in landings.versions():
+        if str(landing.version) in loaded:
+            continue
+        objects = landings.read(landing.version, only=True).select("object_key", *fetchlog.DAY_KEYS)
+        days = load_days(objects)
+        recs = raw.read_raw_days(spark, lake.raw, [d.isoformat() for d in days], schema=J.TEXT_RECORD)
+        rows = recs.join(objects, "object_key").select(
+            *BRONZE_TEXT_COLUMNS, F.lit(landing.version).cast("long").alias("landing")
         )
-    if not days:
-        return []
-    recs = read_days(spark, lake, days, objects)
-    table = VersionedTable(spark, lake.bronze)
-    mode = "append"
-    keys = [(_dt.date.fromisoformat(d),) for d in days]
-    return table.write_many(recs, ["extracted_on"], mode=mode, keys=keys)
+        bronze.write_many(rows, ["extracted_on"], mode="append", keys=[(d,) for d in days], tag=str(landing.version))
 
 
 # ---- bronze -> silver -> gold --------------------------------------------------
@@ -166,13 +198,52 @@ def refresh_silver(bronze: DataFrame, lake: Lake, mode: str = "overwrite") -> in
     return VersionedTable(bronze.sparkSession, lake.silver).write(silver, mode=mode, partition_by="country")
 
 
+def refresh_landed_silver(spark: SparkSession, lake: Lake) -> None:
+    """Replace silver with each listing's latest landed listing-day, unless it has them already.
+
+    The latest load comes from the landings, not from bronze rows, so a
+    listing whose latest load is empty has no rows in silver.
+    """
+    bronze, silver = VersionedTable(spark, lake.bronze), VersionedTable(spark, lake.silver)
+    source = str(bronze.latest_version())
+    if any(v.tag == source for v in silver.versions()):
+        return
+    landed = VersionedTable(spark, lake.landings).read(with_version=True)
+    latest = landed.groupBy("listing_id").agg(
+        F.max(F.struct("extracted_on", F.col("_version").alias("landing"))).alias("l")
+    ).select("listing_id", "l.extracted_on", "l.landing")
+    rows = bronze.read().join(latest, ["listing_id", "extracted_on", "landing"], "left_semi")
+    silver.write(rows.select(*BRONZE_TEXT_COLUMNS), mode="overwrite", partition_by="country", tag=source)
+
+
 def publish_gold(spark: SparkSession, lake: Lake, silver_version: int | None = None,
-                 mode: str = "overwrite") -> DataFrame:
+                 mode: str = "overwrite", tag: str | None = None) -> DataFrame:
     """Count silver into gold as a new version and log its 20-row preview; returns gold."""
     silver = VersionedTable(spark, lake.silver).read(silver_version)
     gold_table = VersionedTable(spark, lake.gold)
-    gold_table.write(aggregates.grouped_count(silver), mode=mode)
+    gold_table.write(aggregates.grouped_count(silver), mode=mode, tag=tag)
     gold = gold_table.read()
     rows = aggregates.preview(gold).collect()
     log.info("gold preview:\n%s", "\n".join(str(tuple(r)) for r in rows))
     return gold
+
+
+# ---- the whole chain -----------------------------------------------------------
+def run_chain(meta: DataFrame, fetches: DataFrame, lake: Lake) -> DataFrame:
+    """Bring the lake up to date with the request logs; returns gold.
+
+    What an earlier, stopped run has landed is loaded before anything new lands.
+    With no landed run at all gold is empty and nothing is written.
+    """
+    spark = meta.sparkSession
+    load_landed(spark, lake)
+    land_new_runs(meta, fetches, lake)
+    load_landed(spark, lake)
+    if VersionedTable(spark, lake.bronze).latest_version() is None:
+        return spark.createDataFrame([], "brewery_type string, country string, count_id long")
+    refresh_landed_silver(spark, lake)
+    gold = VersionedTable(spark, lake.gold)
+    source = str(VersionedTable(spark, lake.silver).latest_version())
+    if any(v.tag == source for v in gold.versions()):
+        return gold.read()
+    return publish_gold(spark, lake, tag=source)

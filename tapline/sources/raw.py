@@ -9,7 +9,7 @@ is ``raw/extracted_at=<date>/<name>``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -74,6 +74,8 @@ def land_records(records: DataFrame, raw_root: str, order: list[str]) -> None:
     ``records`` has ``object_key`` plus one ``element`` column of JSON object
     text.  Each element is written as one line of the array, so an object is
     streamed to its file by one task without being gathered into one value.
+    A null ``element`` only names its object; an object with no other rows
+    becomes an empty array.
     """
     day, name = key_parts(F.col("object_key"))
     keyed = (
@@ -83,20 +85,23 @@ def land_records(records: DataFrame, raw_root: str, order: list[str]) -> None:
     )
     # First and last element of each object: one row per object, combined
     # map-side, so the elements themselves are shuffled once, for the write.
+    filled = F.col("element").isNotNull()
     bounds = keyed.groupBy("extracted_at", "object").agg(
-        F.min("_seq").alias("_lo"), F.max("_seq").alias("_hi")
+        F.min(F.when(filled, F.col("_seq"))).alias("_lo"), F.max(F.when(filled, F.col("_seq"))).alias("_hi"),
+        F.min("_seq").alias("_any"),
     )
     lines = (
         keyed.join(bounds, ["extracted_at", "object"])
+        .where(filled | (F.col("_lo").isNull() & F.col("_seq").eqNullSafe(F.col("_any"))))
         .select(
             "extracted_at",
             "object",
             *order,
-            F.concat(
+            F.when(~filled, F.lit("[]")).otherwise(F.concat(
                 F.when(F.col("_seq") == F.col("_lo"), F.lit("[")).otherwise(F.lit(" ")),
                 F.col("element"),
                 F.when(F.col("_seq") == F.col("_hi"), F.lit("]")).otherwise(F.lit(",")),
-            ).alias("line"),
+            )).alias("line"),
         )
         .repartition("extracted_at", "object")
         .sortWithinPartitions("extracted_at", "object", *order)
@@ -152,13 +157,12 @@ def read_raw(
         F.lit("raw/extracted_at="), F.col("extracted_at").cast("string"), F.lit("/"), F.col("object")
     )
     # A multi-line JSON file is read whole, in order, by one task, so its rows
-    # carry consecutive ids: a row's position is its id minus the file's first.
-    # One small aggregate per file replaces a sort of every file's rows.
+    # carry rising ids: a row's position is its id minus the file's first.
+    by_file = Window.partitionBy("_file")
     rows = df.withColumn("_file", F.col("_metadata.file_path")).withColumn(
         "_row", F.monotonically_increasing_id()
     )
-    firsts = rows.groupBy("_file").agg(F.min("_row").alias("_first"))
-    return rows.join(firsts, "_file").select(
+    return rows.withColumn("_first", F.min("_row").over(by_file)).select(
         key.alias("object_key"),
         (F.col("_row") - F.col("_first")).cast("int").alias("pos"),
         *fields,

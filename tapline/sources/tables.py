@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 SNAPSHOTS = "brewery_snapshots"
+MOVED_SNAPSHOTS = "moved_snapshots"
 LISTING_META = "listing_meta"
 PAGE_FETCHES = "page_fetches"
 RAW_EXTRACTS = "raw_extracts"
@@ -19,6 +20,11 @@ def snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, SNAPSHOTS)
 
 
+def moved_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loads whose breweries move between listings or stand in several."""
+    return read_table(spark, tables_dir, MOVED_SNAPSHOTS)
+
+
 def listing_meta(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, LISTING_META)
 

@@ -6,7 +6,7 @@ import math
 
 import duckdb
 
-TABLES = ["brewery_snapshots", "listing_meta", "page_fetches", "raw_extracts"]
+TABLES = ["brewery_snapshots", "moved_snapshots", "listing_meta", "page_fetches", "raw_extracts"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
