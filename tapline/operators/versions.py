@@ -150,13 +150,17 @@ class VersionedTable:
         return mode, parts, previous if mode == "append" else None, start
 
     def _store(self, data: DataFrame, columns, schema, versions, mode, parts, previous,
-               tags=None, each_overwrites: bool = False, before_commit=None) -> list[int]:
+               tags=None, each_overwrites: bool = False, before_commit=None,
+               rows_per_file: int | None = None) -> list[int]:
         write_id = uuid.uuid4().hex
         out = f"{self.path}/data/write={write_id}"
         # Rows of one folder come together (few files per folder); the rebalance
         # hint lets adaptive execution split a folder holding a third of the rows.
-        laid_out = data.select(*columns, "version").hint("rebalance", "version", *parts)
-        laid_out.write.partitionBy("version", *parts).parquet(out)
+        laid_out = data.select(*columns, "version")
+        if rows_per_file is None:
+            laid_out = laid_out.hint("rebalance", "version", *parts)
+        writer = laid_out.write.option("maxRecordsPerFile", rows_per_file or 0)
+        writer.partitionBy("version", *parts).parquet(out)
         _WRITTEN_HERE.add(out)
         if before_commit is not None:
             before_commit()
@@ -176,6 +180,7 @@ class VersionedTable:
         merge_schema: bool = False,
         tag: str | None = None,
         stop=None,
+        rows_per_file: int | None = None,
     ) -> int | None:
         """Write ``df`` as the next version; returns it, or None when ``ignore`` skipped it.
 
@@ -183,7 +188,9 @@ class VersionedTable:
         ``overwrite`` starts a new history, ``ignore`` does nothing on an
         existing table and the default fails on one.  An append matches columns
         by name; a missing column reads null, a new one is rejected unless
-        ``merge_schema``, and a changed type is rejected.
+        ``merge_schema``, and a changed type is rejected.  With
+        ``rows_per_file`` the frame's own distribution over tasks is kept and
+        no file holds more rows.
         """
         prep = self._prepare(mode, partition_by)
         if prep is None:
@@ -192,7 +199,7 @@ class VersionedTable:
         body = self._conform(df, previous, merge_schema)
         data = body.withColumn("version", F.lit(start).cast("long"))
         return self._store(data, body.columns, body.schema, [start], mode, parts, previous, [tag],
-                           before_commit=stop)[0]
+                           before_commit=stop, rows_per_file=rows_per_file)[0]
 
     def write_many(
         self,

@@ -237,11 +237,12 @@ def compact(table: VersionedTable, partition_col: str, target_bytes: int = TARGE
     """
     spark = table.spark
     current = table.read()
-    latest = table.versions()[-1]
+    versions = table.versions()
+    writes = {v.write_id for v in versions if v.version >= versions[-1].base}
     counts = {r[partition_col]: r["n"] for r in
               current.groupBy(partition_col).agg(F.count(F.lit(1)).alias("n")).collect()}
     total_rows = max(sum(counts.values()), 1)
-    bytes_per_row = files.total_bytes(spark, f"{table.path}/data/write={latest.write_id}") / total_rows
+    bytes_per_row = sum(files.total_bytes(spark, f"{table.path}/data/write={w}") for w in writes) / total_rows
     n_files = {k: max(1, -(-int(n * bytes_per_row) // target_bytes)) for k, n in counts.items()}
     plan = spark.createDataFrame(
         [(k, v) for k, v in n_files.items()], T.StructType([
@@ -255,7 +256,9 @@ def compact(table: VersionedTable, partition_col: str, target_bytes: int = TARGE
     )
     n_tasks = max(1, sum(n_files.values()))
     out = bucketed.repartition(n_tasks, partition_col, "_bucket").drop("_files", "_bucket")
-    return table.write(out.select(*current.columns), mode="overwrite", partition_by=partition_col)
+    # Buckets of one partition can meet in a task, whose file then splits at the target.
+    return table.write(out.select(*current.columns), mode="overwrite", partition_by=partition_col,
+                       rows_per_file=max(1, int(1.5 * target_bytes / max(bytes_per_row, 1))))
 
 
 def silver_compaction(spark: SparkSession, tables_dir: str,

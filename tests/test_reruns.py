@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from helpers import rows_of
 from tapline.operators.merge import UpsertTable
 from tapline.operators.versions import VersionedTable
-from tapline.plans import gold, landing
+from tapline.plans import gold, landing, storage
 from tapline.session import new_workspace
 from tapline.sources import fetchlog, tables
 
@@ -88,3 +88,17 @@ def test_an_empty_landed_day_empties_its_listing(spark, tiny_dir):
     objects = landing.raw_landing(spark, folder).collect()
     assert sorted(r.n_records > 0 for r in objects) == [False] * (len(objects) // 2) + [True] * (len(objects) // 2)
     assert gold.source_to_gold(spark, folder).count() == 0
+
+
+def test_compaction_keeps_files_near_their_target(spark, small_dir):
+    table = VersionedTable(spark, new_workspace(spark, "compact") + "/silver")
+    loads = tables.snapshots(spark, small_dir)
+    table.write(loads.where("day(extracted_on) % 2 = 0"), partition_by="country")
+    table.write(loads.where("day(extracted_on) % 2 = 1"), mode="append", partition_by="country")
+    target = 128 * 1024
+    storage.compact(table, "country", target)
+    latest = table.versions()[-1]
+    files = spark.read.parquet(f"{table.path}/data/write={latest.write_id}").select(
+        "_metadata.file_path", "_metadata.file_size").distinct().collect()
+    assert max(f.file_size for f in files) <= 2 * target
+    assert table.read().count() == loads.count()
