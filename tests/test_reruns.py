@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from helpers import rows_of
 from tapline.operators.merge import UpsertTable
 from tapline.operators.versions import VersionedTable
-from tapline.plans import gold, landing, storage
+from tapline.plans import gold, landing, quality, storage
 from tapline.session import new_workspace
 from tapline.sources import fetchlog, tables
 
@@ -102,3 +102,18 @@ def test_compaction_keeps_files_near_their_target(spark, small_dir):
         "_metadata.file_path", "_metadata.file_size").distinct().collect()
     assert max(f.file_size for f in files) <= 2 * target
     assert table.read().count() == loads.count()
+
+
+def test_a_sudden_loss_is_held_back_until_confirmed(spark, tiny_dir):
+    loads = tables.snapshots(spark, tiny_dir)
+    first = loads.agg(F.min("extracted_on")).first()[0]
+    # Made-up days: 10 breweries, then 8 (exactly the bound), then 2, then the same 2 again.
+    sizes = spark.createDataFrame([(0, 10), (1, 8), (2, 2), (3, 2)], "day int, n int")
+    ids = sizes.select("day", F.explode(F.sequence(F.lit(1), F.col("n"))).alias("id"))
+    rows = loads.drop("id").limit(1).crossJoin(ids.withColumn("id", F.col("id").cast("string")))
+    folder = new_workspace(spark, "loads")
+    rows.withColumn("extracted_on", F.date_add(F.lit(first), F.col("day"))).select(*loads.columns).write.parquet(
+        f"{folder}/brewery_snapshots.parquet")
+    got = quality.guarded_silver_refresh(spark, folder).orderBy("extracted_on").collect()
+    assert [(r.n_ids, r.held, r.in_silver) for r in got] == [
+        (10, False, False), (8, False, False), (2, True, False), (2, False, True)]
