@@ -47,23 +47,45 @@ def _problems(arguments: str, parameters: str) -> Column:
     return F.when(given.isNull(), F.array(F.lit("arguments are no JSON object"))).otherwise(F.filter(found, lambda x: x.isNotNull()))
 
 
+def _chain_starts(uses: DataFrame) -> DataFrame:
+    """``conv_id, call_id, used, far`` for calls that use one other: the first call down the chain that does not, and the steps to it.
+
+    Every round doubles the steps taken, so long chains need few rounds.  In a
+    circle, or after one, ``used`` stays a call that uses one other.
+    """
+    chains = uses.withColumn("far", F.lit(1).cast("long")).checkpoint()
+    largest = chains.groupBy("conv_id").count().agg(F.max("count")).first()[0] or 0
+    for _ in range(largest.bit_length()):
+        onward = chains.select("conv_id", F.col("call_id").alias("used"), F.col("used").alias("next"), F.col("far").alias("more"))
+        if not chains.join(onward, ["conv_id", "used"], "left_semi").limit(1).count():
+            break
+        further = F.col("far") + F.coalesce("more", F.lit(0))
+        chains = chains.join(onward, ["conv_id", "used"], "left").select(*_KEY, F.coalesce("next", "used").alias("used"), further.alias("far")).checkpoint()
+    return chains
+
+
 def _levels(calls: DataFrame, uses: DataFrame) -> DataFrame:
     """``conv_id, call_id, level``: 0 for calls that use no other, else one more than the highest they use.
 
-    Calls in a circle, or after one, get no level.  One round for each level.
+    Calls in a circle, or after one, get no level.  Chains of calls that use one
+    other each are stepped over at once; calls that use several take one round
+    for each that stands on another.
     """
-    waiting = uses.checkpoint()
-    done = calls.select(*_KEY).distinct().join(waiting, _KEY, "left_anti").withColumn("level", F.lit(0)).checkpoint()
-    level = 0
+    uses = uses.checkpoint()
+    single = uses.groupBy(*_KEY).agg(F.count("*").alias("n"), F.first("used").alias("used")).where("n = 1").drop("n")
+    chains = _chain_starts(single)
+    start = chains.select("conv_id", F.col("call_id").alias("used"), F.col("used").alias("start"), "far")
+    far = F.coalesce("far", F.lit(0)) + 1
+    waiting = uses.join(chains, _KEY, "left_anti").join(start, ["conv_id", "used"], "left")
+    waiting = waiting.select(*_KEY, F.coalesce("start", "used").alias("used"), far.alias("far")).checkpoint()
+    done = calls.select(*_KEY).distinct().join(uses, _KEY, "left_anti").withColumn("level", F.lit(0).cast("long")).checkpoint()
+    above = lambda rows: rows.join(done.withColumnRenamed("call_id", "used"), ["conv_id", "used"], "left").withColumn("level", F.col("level") + F.col("far"))
     while waiting.limit(1).count():
-        level += 1
-        used = done.select("conv_id", F.col("call_id").alias("used"))
-        left = waiting.join(used, ["conv_id", "used"], "left_anti").select(*_KEY, "used").checkpoint()
-        ready = waiting.select(*_KEY).distinct().join(left, _KEY, "left_anti").withColumn("level", F.lit(level)).checkpoint()
+        ready = above(waiting).groupBy(*_KEY).agg(F.max("level").alias("level"), F.bool_and(F.col("level").isNotNull()).alias("all")).where("all").drop("all").checkpoint()
         if not ready.limit(1).count():
             break
-        done, waiting = done.union(ready), left
-    return done
+        done, waiting = done.union(ready), waiting.join(ready, _KEY, "left_anti").checkpoint()
+    return done.union(above(chains).where("level IS NOT NULL").select(*_KEY, "level")).withColumn("level", F.col("level").cast("int"))
 
 
 def linked_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> DataFrame:

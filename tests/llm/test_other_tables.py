@@ -91,3 +91,17 @@ def test_tool_calls_link_in_order(spark):
         "z": (0, ["no result"]),
         "q": (None, ["result without call"]),
     }
+
+
+def test_levels_of_long_chains_and_joins(spark):
+    """Random uses of earlier calls, most of one, some of several, and a circle with a call after it; all made up."""
+    draw = random.Random(5)
+    used = {i: {i - 1} if i % 9 else set(draw.sample(range(i), min(i, 3))) for i in range(60)}
+    level = {}
+    for i, of in used.items():
+        level[i] = max((level[j] + 1 for j in of), default=0)
+    used |= {60: {62}, 61: {60}, 62: {61}, 63: {62}, 64: {63, 5}}
+    calls = spark.createDataFrame([(1, str(i)) for i in used], "conv_id long, call_id string")
+    uses = spark.createDataFrame([(1, str(i), str(j)) for i, of in used.items() for j in of], "conv_id long, call_id string, used string")
+    toolcalls.ensure_checkpoint_dir(spark)
+    assert {int(r.call_id): r.level for r in toolcalls._levels(calls, uses).collect()} == level
