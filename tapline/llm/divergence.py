@@ -2,7 +2,8 @@
 
 Each text gets a histogram of character classes and one of its language's most
 common words.  A language's reference is the mean histogram of the corpus's
-texts in that language.  A text whose Jensen-Shannon distance to every reference
+distinct texts in that language that are neither short nor repetitive, so copies
+of one text cannot pull it towards them.  A text whose Jensen-Shannon distance to every reference
 is too large, in either histogram, is not kept; texts below a minimum length have
 histograms too coarse to judge and pass this test.  Short and highly repetitive
 texts fail beforehand.
@@ -86,6 +87,7 @@ def text_measures(docs: DataFrame) -> DataFrame:
 
     ``n_words`` to ``n_repeat_words`` are counts; ``chars`` and ``common`` hold the
     character-class counts and the count of each common word, as in ``_ALL_COMMON``.
+    ``text_hash`` is equal for equal texts.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     trimmed = F.btrim("_text", F.lit(BLANKS))
@@ -115,6 +117,7 @@ def text_measures(docs: DataFrame) -> DataFrame:
     return rows.select(
         "doc_id",
         "lang",
+        F.xxhash64("_text").alias("text_hash"),
         "n_words",
         "word_chars",
         "n_symbols",
@@ -137,11 +140,16 @@ def _distance(p: Column, q: list[float]) -> Column:
 
 
 def language_references(measures: DataFrame, min_words: int = MIN_JUDGED_WORDS) -> dict[str, tuple[list[float], list[float]]]:
-    """Mean histograms (character classes, common words and the rest) of each language of ``COMMON_WORDS``."""
-    judged = measures.where((F.col("n_words") >= min_words) & F.col("lang").isin(list(COMMON_WORDS)))
+    """Mean histograms (character classes, common words and the rest) of each language of ``COMMON_WORDS``.
+
+    Texts that failed the base rules are left out, and equal texts count once.
+    """
+    judged = measures.where(~F.col("base_failed") & (F.col("n_words") >= min_words) & F.col("lang").isin(list(COMMON_WORDS)))
     sizes = {"char_shares": len(CLASSES) + 4, "word_shares": len(_ALL_COMMON) + 1}
-    means = [F.array(*[F.avg(F.get(c, F.lit(i))) for i in range(n)]).alias(c) for c, n in sizes.items()]
-    return {r["lang"]: (r["char_shares"], r["word_shares"]) for r in judged.groupBy("lang").agg(*means).collect()}
+    cells = {f"{c}_{i}": F.get(c, F.lit(i)) for c, n in sizes.items() for i in range(n)}
+    distinct = judged.groupBy("lang", "text_hash").agg(*[F.max(cell).alias(name) for name, cell in cells.items()])
+    means = [F.array(*[F.avg(f"{c}_{i}") for i in range(n)]).alias(c) for c, n in sizes.items()]
+    return {r["lang"]: (r["char_shares"], r["word_shares"]) for r in distinct.groupBy("lang").agg(*means).collect()}
 
 
 def quality_verdicts(
@@ -161,8 +169,10 @@ def quality_verdicts(
     ensure_checkpoint_dir(docs.sparkSession)
     measures = text_measures(docs)
     rest = F.col("n_words") - F.aggregate("common", F.lit(0.0), lambda s, x: s + x)
+    base_failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     measures = measures.select(
         "*",
+        base_failed.alias("base_failed"),
         _shares(F.col("chars"), F.col("word_chars") + F.get("chars", F.lit(0))).alias("char_shares"),
         _shares(F.concat("common", F.array(rest)), F.col("n_words")).alias("word_shares"),
     ).drop("chars", "common").checkpoint()
@@ -171,10 +181,9 @@ def quality_verdicts(
         F.struct(_distance(F.col("char_shares"), chars).alias("chars"), _distance(F.col("word_shares"), words).alias("words"))
         for _, (chars, words) in sorted(references.items())
     ]
-    base_failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     by_sum = F.transform(F.array(*near), lambda d: F.struct((d["chars"] + d["words"]).alias("sum"), d.alias("d")))
     nearest = F.array_min(by_sum)["d"] if near else F.lit(None).cast("struct<chars:double,words:double>")
-    judged = measures.withColumn("_near", nearest).withColumn("base_failed", base_failed)
+    judged = measures.withColumn("_near", nearest)
     close = F.col("_near.chars") + F.col("_near.words") <= max_distance
     return judged.select(
         "doc_id",

@@ -93,6 +93,17 @@ def test_quality_counts_equal_brute_force(docs, empty):
     assert divergence.quality_verdicts(empty).count() == 0
 
 
+def test_copies_and_failed_texts_do_not_shift_references(spark):
+    """Clean made-up texts, with and without many copies of junk and repetitive texts of the same language."""
+    draw = random.Random(6)
+    stock = ["le", "la", "de", "les", *["".join(draw.choices("aeimnorstu", k=6)) for _ in range(40)]]
+    clean = [" ".join(draw.choices(stock, k=150)) for _ in range(20)]
+    junk = " ".join(f"{i}#{i * 7}|" for i in range(150))
+    rows = [*clean, *[junk] * 200, *["## 11 " * 100 + str(i) for i in range(200)]]
+    found = divergence.quality_verdicts(spark.createDataFrame([(i, t, "fr") for i, t in enumerate(rows)], "doc_id long, text string, lang string"))
+    assert {r.doc_id for r in found.where("kept").collect()} == set(range(len(clean)))
+
+
 def test_ranking_learns_and_scores_odd_texts(spark, docs, empty, small_dir):
     real, labels = (spark.read.parquet(f"{small_dir}/{t}.parquet") for t in ("documents", "labels"))
     learned = ranking.learn_ranking(real, labels.where(~ranking.held_out("doc_id", 5, 0)))
