@@ -1,27 +1,21 @@
-"""SentencePiece encoding and decoding by the best-scoring path of pieces.
-
-A text is cut into the pieces of a vocabulary whose scores add up highest, and
-characters that no piece covers are written as bytes, so decoding gives back the
-text exactly.  Ordinary texts are encoded by the sentencepiece library.
-
-Giant texts are encoded by a parallel scan, so that one text can use the whole
-cluster.  A text is split into sections and these into chunks.  A piece may
-reach over a chunk's end by less than the longest piece, so a chunk is summed up
-by a small matrix: the best score from each way of entering it to each way of
-leaving it.  Such matrices combine associatively (add along a path, take the
-maximum over paths).  Combining them gives the best way into every chunk, and
-with that known each chunk finds its pieces by itself.
-
-A vocabulary file made for pair merging holds merge ranks instead of
-log-probabilities; a rank r then counts as -log(r + 2), by Zipf's law.
+"""SentencePiece encoding and decoding, with the ids of the model's own encoder.
+
+No piece of the vocabulary reaches from one word over the blank before the next,
+so the ids of a text are those of its words, one after the other.  Each task
+encodes a common word once, by the sentencepiece library, and looks it up from
+then on.  Giant texts are cut before a word and encoded by many tasks at once,
+with the same ids.
+
+Characters that no piece covers are written as bytes, so decoding gives back the
+text exactly.
 """
 
 from __future__ import annotations
 
-import math
 import os
+import re
 from collections.abc import Iterator
-from functools import cached_property, lru_cache
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -32,73 +26,67 @@ from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
 from tapline.llm.words import slices
-from tapline.session import ensure_checkpoint_dir
 from tapline.sources.tables import read_table
 
 GIANT_CHARS = 65_536
-CHUNK_CHARS = 1024
-UNKNOWN_PENALTY = 10.0
+KNOWN_WORDS = 262_144
+KNOWN_CHARS = 64
 MODEL_FILE = "piece_bpe_32k.model"
-_NORMAL, _BYTE, _PAIR_MERGING, _UNIGRAM = 1, 6, 2, 1
+_NORMAL, _BYTE = 1, 6
 _SPACE, _MARK = " ", "▁"
-_BASE = np.uint64(0x9E3779B97F4A7C15)
+_WORD = re.compile(" +[^ ]*|[^ ]+")
+_WORD_END = re.compile("[^ ](?= )")
 
 
 class Vocabulary:
-    """The pieces and scores of a serialised SentencePiece model with byte pieces."""
+    """The pieces of a serialised SentencePiece model with byte pieces, and its encoder."""
 
     def __init__(self, model: bytes):
         proto = sentencepiece_model_pb2.ModelProto()
         proto.ParseFromString(model)
-        if proto.trainer_spec.model_type == _PAIR_MERGING:
-            for p in proto.pieces:
-                p.score = -math.log(2 - p.score)
-        proto.trainer_spec.model_type = _UNIGRAM
         proto.normalizer_spec.add_dummy_prefix = False
-        self.proto = proto
         self.encoder = sentencepiece.SentencePieceProcessor(model_proto=proto.SerializeToString())
-        normal = [(i, p) for i, p in enumerate(proto.pieces) if p.type == _NORMAL]
         self.byte_ids = [i for i, p in enumerate(proto.pieces) if p.type == _BYTE]
         if len(self.byte_ids) != 256:
             raise ValueError("the vocabulary has no piece for each byte, so texts would not decode exactly")
         self.bytes_of = [b""] * len(proto.pieces)
-        for i, p in normal:
-            self.bytes_of[i] = p.piece.replace(_MARK, _SPACE).encode()
+        for i, p in enumerate(proto.pieces):
+            if p.type == _NORMAL:
+                if _MARK in p.piece.lstrip(_MARK):
+                    raise ValueError(f"the piece {p.piece!r} reaches over a word's start, so texts cannot be encoded by word")
+                self.bytes_of[i] = p.piece.replace(_MARK, _SPACE).encode()
         for b, i in enumerate(self.byte_ids):
             self.bytes_of[i] = bytes([b])
-        self.unknown = min(p.score for _, p in normal) - UNKNOWN_PENALTY
-        self.normal = [(i, p.piece.replace(_MARK, _SPACE), p.score) for i, p in normal]
-        self.longest = max(len(text) for _, text, _ in self.normal)
-
-    @cached_property
-    def by_length(self) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """For pieces of 1, 2, ... characters: their hashes in order, ids and scores."""
-        out = []
-        for size in range(1, self.longest + 1):
-            own = [(i, text, score) for i, text, score in self.normal if len(text) == size]
-            codes = np.array([[ord(c) for c in text] for _, text, _ in own], dtype=np.uint64).reshape(len(own), size)
-            hashes = np.zeros(len(own), dtype=np.uint64)
-            for k in range(size):
-                hashes = hashes * _BASE + codes[:, k] + np.uint64(1)
-            order = np.argsort(hashes)
-            ids, scores = np.array([i for i, _, _ in own], dtype=np.int64), np.array([s for _, _, s in own])
-            out.append((hashes[order], ids[order], scores[order]))
-        return out
-
-    def byte_pieces(self, text: str) -> list[int]:
-        return [self.byte_ids[b] for b in text.encode()]
+        self.known: dict[str, list[int]] = {}
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        """Piece ids of each text; a leading space is added, as the first word's mark."""
-        found = self.encoder.encode([_SPACE + t for t in texts], num_threads=1)
-        for i, t in enumerate(texts):
-            if _MARK in t:  # the library would read this character as a space
-                first, *rest = (_SPACE + t).split(_MARK)
+    def _encode_words(self, words: list[str]) -> list[list[int]]:
+        found = self.encoder.encode(words, num_threads=1)
+        for i, w in enumerate(words):
+            if _MARK in w:  # the library would read this character as a space
+                first, *rest = w.split(_MARK)
                 found[i] = self.encoder.encode(first)
                 for part in rest:
-                    found[i] += self.byte_pieces(_MARK) + self.encoder.encode(part)
+                    found[i] += [self.byte_ids[b] for b in _MARK.encode()] + self.encoder.encode(part)
+        return found
+
+    def encode_parts(self, parts: list[str]) -> list[list[int]]:
+        """Piece ids of stretches of text that start and end between words."""
+        words = [_WORD.findall(p) for p in parts]
+        distinct = set(chain.from_iterable(words))
+        if len(self.known) > KNOWN_WORDS:
+            self.known.clear()
+        new = list(distinct.difference(self.known))
+        self.known.update(zip(new, self._encode_words(new), strict=True))
+        found = [list(chain.from_iterable(map(self.known.__getitem__, w))) for w in words]
+        for w in new:
+            if len(w) > KNOWN_CHARS:
+                del self.known[w]
         return found
 
+    def encode(self, texts: list[str]) -> list[list[int]]:
+        """Piece ids of each text; one that is not empty gets a leading space, as the first word's mark."""
+        return self.encode_parts([t and _SPACE + t for t in texts])
+
     def decode(self, ids: list[int]) -> str:
         """The text of piece ids made by ``encode``."""
         return self.decode_part(ids)[1:].decode()
@@ -106,186 +94,59 @@ class Vocabulary:
     def decode_part(self, ids: list[int]) -> bytes:
         return b"".join(map(self.bytes_of.__getitem__, ids))
 
-    def matches(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        """Scores and ids of the piece of each length that starts at each character; id -1 for a bare character."""
-        codes = np.frombuffer(text.encode("utf-32-le"), dtype=np.uint32).astype(np.uint64) + np.uint64(1)
-        scores = np.full((len(codes), self.longest), -np.inf)
-        ids = np.full((len(codes), self.longest), -1)
-        hashes = np.zeros(len(codes), dtype=np.uint64)
-        for size, (known, piece, score) in enumerate(self.by_length, 1):
-            count = len(codes) - size + 1
-            if count <= 0:
-                break
-            hashes = hashes[:count] * _BASE + codes[size - 1 :]
-            if len(known):
-                at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
-                hit = np.flatnonzero(known[at] == hashes)
-                scores[hit, size - 1], ids[hit, size - 1] = score[at[hit]], piece[at[hit]]
-        scores[:, 0] = np.where(np.isinf(scores[:, 0]), self.unknown, scores[:, 0])
-        return scores, ids
-
 
 @lru_cache(maxsize=2)
 def vocabulary(model: bytes) -> Vocabulary:
     return Vocabulary(model)
 
 
-def combine(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """The transfer matrix of two neighbouring stretches: best sum over every way to cross from one to the other."""
-    return (first[..., :, :, None] + second[..., None, :, :]).max(axis=-2)
-
-
-def _chunked(scores: np.ndarray, length: int) -> np.ndarray:
-    """Match scores of the first ``length`` characters, a multiple of a chunk, as (chunk, place, piece length)."""
-    return scores[:length].reshape(-1, CHUNK_CHARS, scores.shape[1])
-
-
-def transfer(steps: np.ndarray) -> np.ndarray:
-    """A matrix per chunk: best score from entering ``i`` characters late to leaving ``j`` characters beyond the end."""
-    chunks, places, reach = steps.shape
-    ahead = np.full((chunks, reach, reach + 1), -np.inf)
-    ahead[:, np.arange(reach), np.arange(reach)] = 0.0
-    for place in range(places):
-        here = ahead[:, :, 0]
-        ahead[:, :, :-1] = np.maximum(ahead[:, :, 1:], here[:, :, None] + steps[:, None, place])
-        ahead[:, :, -1] = -np.inf
-    return ahead[:, :, :-1]
-
-
-def _ways(matrices: list[np.ndarray], enter: int, leave: int) -> list[int]:
-    """The way into each stretch and out of the last on the best path from ``enter`` to ``leave``."""
-    best = [np.full(len(matrices[0]), -np.inf)]
-    best[0][enter] = 0.0
-    for m in matrices:
-        best.append((best[-1][:, None] + m).max(axis=0))
-    ways = [leave]
-    for before, m in zip(best[-2::-1], matrices[::-1], strict=True):
-        ways.append(int((before + m[:, ways[-1]]).argmax()))
-    return ways[::-1]
-
-
-def section_matrix(v: Vocabulary, text: str, length: int) -> np.ndarray:
-    """The transfer matrix of the first ``length`` characters of ``text``; what follows shows pieces that reach over."""
-    whole = length // CHUNK_CHARS * CHUNK_CHARS
-    scores, _ = v.matches(text)
-    out = None
-    if whole:
-        for m in transfer(_chunked(scores, whole)):
-            out = m if out is None else combine(out, m)
-    if length > whole:
-        m = transfer(scores[None, whole:length])[0]
-        out = m if out is None else combine(out, m)
-    return out
-
-
-def section_pieces(v: Vocabulary, text: str, length: int, enter: int, leave: int) -> list[int]:
-    """The piece ids of a section whose best path enters and leaves it in the given ways."""
-    scores, ids = v.matches(text)
-    whole = length // CHUNK_CHARS * CHUNK_CHARS
-    parts = [scores[None, whole:length]] if length > whole else []
-    if whole:
-        parts.insert(0, _chunked(scores, whole))
-    ways = _ways([m for p in parts for m in transfer(p)], enter, leave)
-    cuts: list[np.ndarray] = []
+def sections(text: str, length: int) -> Iterator[str]:
+    """Cut a text before the first word that starts ``length`` characters or more after the last cut."""
     at = 0
-    for steps in parts:
-        chunks, places, reach = steps.shape
-        row, into, out = np.arange(chunks), np.array(ways[at : at + chunks]), np.array(ways[at + 1 : at + chunks + 1])
-        best = np.full((chunks, places + reach), -np.inf)
-        size = np.zeros((chunks, places + reach), dtype=np.int64)
-        best[row, into] = 0.0
-        for place in range(places):
-            reached = best[:, place, None] + steps[:, place]
-            ahead = slice(place + 1, place + reach + 1)
-            better = reached > best[:, ahead]
-            best[:, ahead][better] = reached[better]
-            size[:, ahead][better] = np.nonzero(better)[1] + 1
-        place = places + out
-        some = place > into
-        row, place = row[some], place[some]
-        while len(row):
-            step = size[row, place]
-            place = place - step
-            cuts.append(np.stack([(at + row) * CHUNK_CHARS + place, step]))
-            more = place > into[row]
-            row, place = row[more], place[more]
-        at += chunks
-    start, step = np.concatenate([np.zeros((2, 0), np.int64), *cuts], axis=1)
-    order = np.argsort(start)
-    found = ids[start[order], step[order] - 1].tolist()
-    if -1 not in found:
-        return found
-    return list(chain.from_iterable([i] if i >= 0 else v.byte_pieces(text[s]) for i, s in zip(found, start[order].tolist(), strict=True)))
-
-
-def _encode_giants(giants: DataFrame, model: bytes, giant_chars: int) -> DataFrame:
-    """``doc_id, section, ids, exact`` for texts that are split into sections of ``giant_chars`` characters."""
-    reach = vocabulary(model).longest
-    spaced = giants.select("row", "doc_id", F.concat(F.lit(_SPACE), "text").alias("text")).withColumn("chars", F.length("text"))
-    section = F.explode(F.sequence(F.lit(0), F.expr(f"int((chars - 1) div {giant_chars})")))
-    sections = (
-        spaced.withColumn("section", section)
-        .withColumn("length", F.least(F.lit(giant_chars), F.col("chars") - F.col("section") * giant_chars))
-        .withColumn("text", F.substring("text", F.col("section") * giant_chars + 1, F.col("length") + reach))
-        .drop("chars")
-        .repartition("row", "section")
-    )
-
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        v = vocabulary(model)
-        for b in batches:
-            texts, lengths = b["text"].to_pylist(), b["length"].to_pylist()
-            found = [section_matrix(v, t, n).tobytes() for t, n in zip(texts, lengths, strict=True)]
-            yield pa.RecordBatch.from_arrays([b["row"], b["section"], pa.array(found, pa.binary())], ["row", "section", "matrix"])
-
-    def connect(table: pa.Table) -> pa.Table:
-        table = table.sort_by("section")
-        ways = _ways([np.frombuffer(m).reshape(reach, reach) for m in table["matrix"].to_pylist()], 0, 0)
-        columns = [table["row"], table["section"], pa.array(ways[:-1], pa.int32()), pa.array(ways[1:], pa.int32())]
-        return pa.Table.from_arrays(columns, ["row", "section", "enter", "leave"])
-
-    def trace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        v = vocabulary(model)
-        for b in batches:
-            for r in b.to_pylist():
-                ids = section_pieces(v, r["text"], r["length"], r["enter"], r["leave"])
-                exact = v.decode_part(ids) == r["text"][r["enter"] : r["length"] + r["leave"]].encode()
-                columns = [pa.array([r["doc_id"]], pa.int64()), pa.array([r["section"]], pa.int32()), pa.array([ids], pa.list_(pa.int32())), pa.array([exact])]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "section", "ids", "exact"])
-
-    matrices = sections.select("row", "section", "text", "length").mapInArrow(measure, "row long, section int, matrix binary")
-    ways = matrices.groupBy("row").applyInArrow(connect, "row long, section int, enter int, leave int")
-    return sections.join(ways, ["row", "section"]).mapInArrow(trace, "doc_id long, section int, ids array<int>, exact boolean")
+    while at < len(text):
+        end = _WORD_END.search(text, at + length - 1)
+        to = end.end() if end else len(text)
+        yield text[at:to]
+        at = to
 
 
 def encode_documents(docs: DataFrame, model_path: str, giant_chars: int = GIANT_CHARS) -> DataFrame:
     """``doc_id, section, ids, exact``: the piece ids of every row of ``docs`` (``doc_id, text``).
 
     Texts of up to ``giant_chars`` characters have one section, 0; longer ones
-    have one for each ``giant_chars`` characters, to be put together in order.
-    ``exact`` says that decoding gave back the text.  Null and empty texts have
-    the one piece of the leading space.  Repeated rows are encoded each.
+    have one for each ``giant_chars`` characters and the rest of the word there,
+    to be put together in order.  ``exact`` says that decoding gave back the text.
+    Null and empty texts have no pieces.  Repeated rows are encoded each.
     ``model_path`` is read once, on Spark's driver; other columns are not read.
     """
     with open(model_path, "rb") as f:
         model = f.read()
-    rows = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    marked = F.when(text == "", "").otherwise(F.concat(F.lit(_SPACE), text))
+    rows = docs.select(F.col("doc_id").cast("long"), F.lit(0).alias("section"), marked.alias("text"))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            for doc, giant in zip(b["doc_id"], b["text"], strict=True):
+                for i, part in enumerate(sections(giant.as_py(), giant_chars)):
+                    columns = [pa.array([doc.as_py()], pa.int64()), pa.array([i], pa.int32()), pa.array([part])]
+                    yield pa.RecordBatch.from_arrays(columns, ["doc_id", "section", "text"])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         v = vocabulary(model)
         for b in slices(batches, "text", 1 << 20):
             texts = b["text"].to_pylist()
-            ids = v.encode(texts)
-            exact = [v.decode_part(i) == (_SPACE + t).encode() for i, t in zip(ids, texts, strict=True)]
+            ids = v.encode_parts(texts)
+            exact = [v.decode_part(i) == t.encode() for i, t in zip(ids, texts, strict=True)]
             ends = np.concatenate([[0], np.cumsum([len(i) for i in ids])]).astype(np.int32)
             flat = pa.array(np.fromiter(chain.from_iterable(ids), np.int32, ends[-1]))
-            columns = [b["doc_id"], pa.array(np.zeros(len(ids), np.int32)), pa.ListArray.from_arrays(ends, flat), pa.array(exact)]
+            columns = [b["doc_id"], b["section"], pa.ListArray.from_arrays(ends, flat), pa.array(exact)]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "section", "ids", "exact"])
 
-    ordinary = rows.where(F.length("text") <= giant_chars).mapInArrow(encode, "doc_id long, section int, ids array<int>, exact boolean")
-    ensure_checkpoint_dir(docs.sparkSession)
-    giants = rows.where(F.length("text") > giant_chars).withColumn("row", F.monotonically_increasing_id()).checkpoint()
-    return ordinary.union(_encode_giants(giants, model, giant_chars))
+    schema = "doc_id long, section int, ids array<int>, exact boolean"
+    is_giant = F.length("text") > giant_chars + 1
+    parts = rows.where(is_giant).mapInArrow(cut, "doc_id long, section int, text string").repartition("doc_id", "section")
+    return rows.where(~is_giant).mapInArrow(encode, schema).union(parts.mapInArrow(encode, schema))
 
 
 def decode_documents(encoded: DataFrame, model_path: str) -> DataFrame:

@@ -11,6 +11,7 @@ from collections import Counter
 
 import pyarrow as pa
 import pytest
+import sentencepiece
 import xxhash
 from pyspark.sql import functions as F
 from tapline.llm import divergence, maxent, mixing, pieces, ranking, simhash
@@ -144,14 +145,16 @@ def test_pieces_decode_exactly_and_sections_join_up(docs, empty):
     assert pieces.encode_documents(empty, path).count() == 0
 
 
-def test_parallel_scan_scores_as_high_as_the_library():
-    with open(pieces.model_file(), "rb") as f:
-        v = pieces.vocabulary(f.read())
-    text = " " + "".join(random.Random(1).choices("the quick brown fox é", k=5000))
-    matrix = pieces.section_matrix(v, text, len(text))
-    score = {i: s for i, _, s in v.normal}
-    best = sum(score.get(i, 0.0) for i in v.encode([text[1:]])[0])
-    assert matrix[0, 0] == pytest.approx(best, abs=0.1)
+def test_pieces_are_those_of_the_models_own_encoder(spark, small_dir):
+    own = sentencepiece.SentencePieceProcessor(model_file=pieces.model_file())
+    real = [r.text for r in spark.read.parquet(f"{small_dir}/documents.parquet").select("text").limit(300).collect()]
+    texts = [*real, *[r[1] or "" for r in made_up_texts()], "  two  blanks ", "a\n b\t\tc  \n", "".join(random.Random(1).choices("the quick brown fox é", k=5000))]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for giant_chars in (pieces.GIANT_CHARS, 100):
+        found = {}
+        for r in sorted(pieces.encode_documents(rows, pieces.model_file(), giant_chars).collect(), key=lambda r: r.section):
+            found.setdefault(r.doc_id, []).extend(r.ids)
+        assert found == dict(enumerate(own.encode(texts)))
 
 
 def test_language_model_counts_exactly_and_beats_word_frequencies(spark, docs, empty, small_dir):
