@@ -2,11 +2,12 @@
 
 Each stage takes ``(spark, docs, tables_dir)`` and returns the rows that go on:
 documents that pass the quality rules, documents that the learned classifier
-accepts, one document of each group of near-duplicates, the pieces of documents
-that the source mix takes, and at last the piece ids of their texts.
+accepts, one document of each group of near-duplicates, the blocks of text that
+the source mix draws from them, and at last the piece ids of each block.
 
 Rows with equal ``doc_id`` are one document: the first two stages keep or drop
-them together, and the third leaves one.  Rows without ``doc_id`` cannot be
+them together, and the third leaves one.  From the fourth stage on ``doc_id`` is
+the block's place in the mix.  Rows without ``doc_id`` cannot be
 traced and end at the first stage.  An empty table passes through as one.
 """
 
@@ -41,7 +42,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Draw blocks of each source to its target weight (``tapline.llm.mixing``)."""
+    """Draw whole blocks of each source to its target weight (``tapline.llm.mixing``)."""
     return mixing.mixed_documents(docs)
 
 

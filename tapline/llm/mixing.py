@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tapline.llm.words import mix, slices, text_bytes, word_spans
 from tapline.session import ensure_checkpoint_dir
@@ -145,8 +146,8 @@ def mix_plan(
     """The documents with their source's target, and the pieces of them that the mix takes.
 
     The first table has ``doc_id, source, size, source_size, target`` for every
-    row of ``docs``.  The second has ``doc_id, first_word, n_words, shard, slot``
-    for each piece of a document in a drawn block.  ``weights`` gives each
+    row of ``docs``.  The second has ``doc_id, first_word, n_words, shard, slot, at``
+    for each piece of a document in a drawn block, ``at`` being the words before it in the block.  ``weights`` gives each
     source's weight from the list of sources; null is a source of its own.  Null
     and blank texts have size 0 and are never taken.  No word is taken more than
     ``most_passes`` times.  Equal input and parameters give equal pieces.
@@ -169,43 +170,53 @@ def mix_plan(
         .withColumn("block", F.explode(F.sequence(first, last)))
         .withColumn("first_word", F.greatest(F.col("block") * block_words - F.col("start"), F.lit(0)))
         .withColumn("n_words", F.least((F.col("block") + 1) * block_words - F.col("start"), "size") - F.col("first_word"))
+        .withColumn("at", F.col("start") + F.col("first_word") - F.col("block") * block_words)
     )
     slots = _slots(spark, blocks, draws, most_passes, shard_slots, seed)
-    taken = pieces.join(slots, ["source_no", "block"]).select("doc_id", "first_word", "n_words", "shard", "slot")
+    taken = pieces.join(slots, ["source_no", "block"]).select("doc_id", "first_word", "n_words", "shard", "slot", "at")
     return known.drop("source_no"), taken
 
 
-def mixed_documents(docs: DataFrame, **how: object) -> DataFrame:
-    """The mix as rows like those of ``docs``: one per piece of a document, holding that piece of its text.
+def mixed_documents(docs: DataFrame, shard_slots: int = SHARD_SLOTS, **how: object) -> DataFrame:
+    """The mix as rows with the columns of ``docs``: one per drawn block, holding the block's whole text.
 
-    ``how`` is as for ``mix_plan``.  The pieces of a document, put together in
-    order, are its text.  ``n_chars``, where ``docs`` has it, is the piece's
-    length; other columns are the document's own.  Rows that repeat a doc_id
-    share its pieces.
+    ``shard_slots`` and ``how`` are as for ``mix_plan``.  ``doc_id`` is the block's
+    place in the mix, shard * ``shard_slots`` + slot.  The pieces of documents in a
+    block stand in order with a blank line between them.  ``n_chars``, where
+    ``docs`` has it, is the block's length; other columns hold what all documents
+    of the block share, or else null.  Rows with equal doc_id must be equal.
     """
-    _, taken = mix_plan(docs, **how)
-    of_doc = taken.groupBy("doc_id").agg(F.collect_list(F.struct("first_word", "n_words")).alias("_pieces"))
+    _, taken = mix_plan(docs, shard_slots=shard_slots, **how)
+    place = F.col("shard") * shard_slots + F.col("slot")
+    of_doc = taken.groupBy("doc_id").agg(F.collect_list(F.struct("first_word", "n_words", place.alias("place"), "at")).alias("_pieces"))
     of_doc = of_doc.withColumnRenamed("doc_id", "_doc")
+    others = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in slices(batches, "text"):
             data, at = text_bytes(rows["text"])
             starts, _, first = word_spans(data, at)
             raw = pa.array(rows["text"]).cast(pa.large_binary())
-            who, texts = [], []
+            who, places, texts = [], [], []
             for i, pieces in enumerate(rows["_pieces"].to_pylist()):
                 text = raw[i].as_py()
                 begin = [0, *(starts[first[i] + 1 : first[i + 1]] - at[i]).tolist(), len(text)]
                 for p in pieces:
                     to = min(p["first_word"] + p["n_words"], len(begin) - 1)
                     texts.append(text[begin[min(p["first_word"], to)] : begin[to]].decode("utf-8", "replace"))
+                    places.append((p["place"], p["at"]))
                     who.append(i)
-            out = rows.take(pa.array(who, pa.int64())).drop_columns(["_pieces"])
-            yield out.set_column(out.schema.get_field_index("text"), "text", pa.array(texts, pa.string()))
-
-    joined = docs.join(of_doc, F.col("doc_id").cast("long") == F.col("_doc")).select(docs["*"], "_pieces")
-    mixed = joined.mapInArrow(cut, docs.schema)
-    return mixed.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns) if "n_chars" in docs.columns else mixed
+            own = rows.select(others).take(pa.array(who, pa.int64()))
+            place, within = (pa.array([x[k] for x in places], pa.int64()) for k in (0, 1))
+            yield pa.RecordBatch.from_arrays([place, within, pa.array(texts, pa.string()), *own.columns], ["_place", "_at", "_text", *others])
+
+    joined = docs.join(of_doc, F.col("doc_id").cast("long") == F.col("_doc")).select("text", *others, "_pieces")
+    kinds = StructType([StructField("_place", LongType()), StructField("_at", LongType()), StructField("_text", StringType()), *[docs.schema[c] for c in others]])
+    pieces = joined.mapInArrow(cut, kinds)
+    shared = [F.when((F.min(c) == F.max(c)) & (F.count(c) == F.count("*")), F.min(c)).alias(c) for c in others]
+    blocks = pieces.groupBy("_place").agg(F.sort_array(F.collect_set(F.struct("_at", "_text"))).alias("_pieces"), *shared)
+    blocks = blocks.withColumn("text", F.array_join(F.col("_pieces")["_text"], "\n\n")).withColumn("doc_id", F.col("_place").cast(docs.schema["doc_id"].dataType))
+    return blocks.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def mixed_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

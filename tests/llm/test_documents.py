@@ -128,8 +128,16 @@ def test_mix_meets_targets_and_its_pieces_are_the_texts(docs, empty):
     again = mixing.mix_plan(docs.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"]).repartition(5), block_words=16)[1]
     assert Counter(map(tuple, again.collect())) == Counter(map(tuple, taken.collect()))
     texts = {r[0]: r[1] for r in made_up_texts()}
-    mixed = mixing.mixed_documents(docs.where("doc_id IS NOT NULL"), block_words=16)
-    assert mixed.columns == docs.columns and all(r.text in texts[r.doc_id] for r in mixed.collect())
+    blocks = {}
+    for r in sorted(taken.collect(), key=lambda r: r.at):
+        piece = words(texts[r.doc_id])[r.first_word : r.first_word + r.n_words]
+        blocks.setdefault(r.shard * mixing.SHARD_SLOTS + r.slot, []).extend(piece)
+    mixed = mixing.mixed_documents(docs.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"]), block_words=16)
+    assert mixed.columns == docs.columns
+    found = mixed.collect()
+    assert len(found) == len(blocks) and {r.doc_id: words(r.text) for r in found} == blocks
+    repeated = mixing.mixed_documents(docs.where("doc_id IS NOT NULL"), block_words=16).collect()
+    assert len({r.doc_id for r in repeated}) == len(repeated) and all(len(words(r.text)) <= 16 for r in repeated)
     assert mixing.mixed_documents(empty).count() == 0
 
 
