@@ -59,19 +59,19 @@ def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
-    """``word, letter, n, total``: how often each hashed word occurs in training texts and in all."""
+    """``word, letter, n``: how often each hashed word of all texts occurs in training texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in slices(batches, "text", 16 << 20):
             words, letter, first = tokens(rows["text"])
             train = np.repeat(np.asarray(rows["train"]), np.diff(first))
-            distinct, at, which, total = np.unique(words, return_index=True, return_inverse=True, return_counts=True)
+            distinct, at, which = np.unique(words, return_index=True, return_inverse=True)
             n = np.bincount(which[train], minlength=len(distinct))
-            columns = [distinct.view(np.int64), letter[at], n, total]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["word", "letter", "n", "total"])
+            columns = [distinct.view(np.int64), letter[at], n]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["word", "letter", "n"])
 
-    found = docs.select("text", "train").mapInArrow(run, "word long, letter long, n long, total long")
-    return found.groupBy("word", "letter").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+    found = docs.select("text", "train").mapInArrow(run, "word long, letter long, n long")
+    return found.groupBy("word", "letter").agg(F.sum("n").alias("n"))
 
 
 @dataclass
@@ -176,7 +176,8 @@ def _train_round(docs: DataFrame, model: Model) -> Model:
 
 def _untrained(counts: DataFrame) -> Model:
     """The model that knows the frequencies of words and classes alone."""
-    top = counts.orderBy(F.desc("total"), "word").limit(HEAD).select("word", "letter", "n").toArrow()
+    learned = (F.col("n") > 0) | (F.col("word") == int(END))
+    top = counts.where(learned).orderBy(F.desc("n"), "word").limit(HEAD).select("word", "letter", "n").toArrow()
     word, n = np.asarray(top["word"]).view(np.uint64), np.asarray(top["n"])
     members = WORD_CLASSES * WIDTH
     sizes = {r["letter"]: (r["n"], r["v"]) for r in counts.groupBy("letter").agg(F.sum("n").alias("n"), F.sum((F.col("n") > 0).cast("long")).alias("v")).collect()}

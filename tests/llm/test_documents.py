@@ -179,6 +179,13 @@ def test_language_model_counts_exactly_and_beats_word_frequencies(spark, docs, e
     assert maxent.score_texts(empty, train).count() == 0
 
 
+def test_held_out_texts_do_not_shape_the_model(spark):
+    rows = [(1, "a b b c c c", True), (2, "a a a a a z z z z", False)]
+    made = [maxent._untrained(maxent.word_counts(spark.createDataFrame(r, "doc_id long, text string, train boolean"))) for r in (rows[:1], rows)]
+    alone, both = ({k: v.tolist() for k, v in vars(m).items()} for m in made)
+    assert alone == both
+
+
 def test_model_probabilities_sum_to_one(spark):
     rows = spark.createDataFrame([(i, "a b c a b d") for i in range(30)], "doc_id long, text string").withColumn("train", F.lit(True))
     model = maxent._train_round(rows, maxent._untrained(maxent.word_counts(rows)))
