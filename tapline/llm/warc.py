@@ -115,15 +115,17 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = MIN_R
     Of pages with equal payloads of at least ``min_revisit_bytes`` the one with
     the largest page_id is written whole and the others as revisits of it.  Null
     html is an empty payload; pages without page_id are always written whole.
+    Rows that share a page_id but not their payload are told apart by its digest.
     """
     spark = pages.sparkSession
     spark.dataSource.register(ArchiveSink)
     rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), F.coalesce(F.col("html").cast("string"), F.lit("")).alias("html"))
     large = rows.where((F.octet_length("html") >= min_revisit_bytes) & F.col("page_id").isNotNull())
-    digests = large.select("page_id", F.sha1(F.col("html").cast("binary")).alias("digest"))
+    digest = F.sha1(F.col("html").cast("binary")).alias("digest")
+    digests = large.select("page_id", digest)
     whole = digests.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.min("page_id").alias("least")).where("least < refers_to")
-    revisits = digests.join(whole, "digest").where("page_id < refers_to").select("page_id", "refers_to").distinct()
-    rows.join(revisits, "page_id", "left").select("page_id", "url", "html", "refers_to").write.format("warc").mode("append").save(folder)
+    revisits = digests.join(whole, "digest").where("page_id < refers_to").select("page_id", "digest", "refers_to").distinct()
+    rows.select("*", digest).join(revisits, ["page_id", "digest"], "left").select("page_id", "url", "html", "refers_to").write.format("warc").mode("append").save(folder)
 
 
 def _fields(head: bytes) -> dict[str, str]:

@@ -37,6 +37,14 @@ def test_archives_return_every_page(spark, tmp_path):
     assert [r.refers_to for r in found if r.record_type == "revisit"] == ["<urn:page:2>"]
 
 
+def test_payloads_that_share_a_page_id_are_all_stored(spark, tmp_path):
+    rows = [(1, "u", "a" * 2000), (1, "u", "b" * 2000), (2, "v", "a" * 2000)]
+    warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), str(tmp_path / "a"))
+    found = warc.read_archives(spark, str(tmp_path / "a")).collect()
+    assert sorted(r.payload[:1] for r in found if r.record_type == "response") == [b"a", b"b"]
+    assert [r.refers_to for r in found if r.record_type == "revisit"] == ["<urn:page:2>"]
+
+
 def test_damaged_archives_lose_only_the_damaged_records():
     """The damage is made up: a flipped byte, a record cut short, and junk between records."""
     records = [warc.record_bytes(i, "u", b"payload %d" % i * 30, None, "2026-01-01T00:00:00Z") for i in range(5)]
