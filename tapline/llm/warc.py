@@ -34,6 +34,8 @@ ARCHIVE_BYTES = 64 << 20
 _END = b"\r\n\r\n"
 _MEMBER = b"\x1f\x8b\x08"
 _VERSION = re.compile(rb"WARC/1\.[01]\r\n")
+_START = re.compile(_MEMBER + rb"|" + _VERSION.pattern)
+_PIECE = 1 << 14
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -157,17 +159,20 @@ def _record(data: bytes, at: int) -> tuple[int, dict[str, str], bytes]:
 
 def _member(data: bytes, at: int) -> tuple[int, dict[str, str], bytes]:
     """The same for a record in a gzip member of its own."""
-    unpack = zlib.decompressobj(31)
+    unpack, parts, read, view = zlib.decompressobj(31), [], at, memoryview(data)
     try:
-        record = unpack.decompress(memoryview(data)[at:])
+        while not unpack.eof and read < len(data):  # in pieces: what follows the member is copied each time
+            parts.append(unpack.decompress(view[read : read + _PIECE]))
+            read = min(read + _PIECE, len(data))
     except zlib.error as e:
         raise ValueError("member does not unpack") from e
     if not unpack.eof:
         raise ValueError("member is cut short")
+    record = b"".join(parts)
     end, fields, block = _record(record, 0)
     if end != len(record):
         raise ValueError("member holds more than a record")
-    return len(data) - len(unpack.unused_data), fields, block
+    return read - len(unpack.unused_data), fields, block
 
 
 def read_records(data: bytes) -> Iterator[tuple[int, int, str | None, dict[str, str], bytes]]:
@@ -180,8 +185,8 @@ def read_records(data: bytes) -> Iterator[tuple[int, int, str | None, dict[str,
         except ValueError as e:
             if gap is None:
                 gap, problem = at, str(e)
-            member, line = data.find(_MEMBER, at + 1), _VERSION.search(data, at + 1)
-            at = min(x for x in (member if member >= 0 else len(data), line.start() if line else len(data)))
+            found = _START.search(data, at + 1)
+            at = found.start() if found else len(data)
             continue
         if gap is not None:
             yield gap, at, problem, {}, b""

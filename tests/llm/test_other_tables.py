@@ -5,6 +5,7 @@ from __future__ import annotations
 import gzip
 import hashlib
 import random
+import time
 
 import numpy as np
 from tapline.llm import edits, lattice, toolcalls, warc
@@ -59,6 +60,20 @@ def test_damaged_archives_lose_only_the_damaged_records():
         assert found[0][0] == 0 and found[-1][1] == len(data) and all(a[1] == b[0] for a, b in zip(found, found[1:], strict=False))
 
 
+def test_reading_time_grows_with_the_archive_alone():
+    """Of 5 and 40 MB, each with a damaged record (made up) in every hundred."""
+    draw = random.Random(7)
+    packed = [gzip.compress(warc.record_bytes(i, "u", draw.randbytes(2500), None, "2026-01-01T00:00:00Z"), 1) for i in range(100)]
+    packed[50] = packed[50][:-40]
+
+    def seconds(times: int) -> float:
+        data, start = b"".join(packed) * times, time.process_time()
+        assert sum(problem is None for _, _, problem, *_ in warc.read_records(data)) == 99 * times
+        return time.process_time() - start
+
+    assert seconds(160) < 8 * 3 * seconds(20)
+
+
 def test_edited_counts_equal_a_full_encoding(spark):
     with open(edits.rank_file(), "rb") as f:
         tokenizer = edits.encoding(f.read())
