@@ -88,6 +88,13 @@ def _levels(calls: DataFrame, uses: DataFrame) -> DataFrame:
     return done.union(above(chains).where("level IS NOT NULL").select(*_KEY, "level")).withColumn("level", F.col("level").cast("int"))
 
 
+def _references(arguments: str) -> Column:
+    """The identifiers that JSON text refers to: those of its string values that are a dollar sign and more."""
+    strings = F.regexp_extract_all(arguments, F.lit(r'"(?:[^"\\]++|\\.)*+"(?:\s*:)?'), F.lit(0))  # whole strings; a colon follows a key
+    values = F.filter(strings, lambda s: s.rlike(r'^"(\$|\\u0024)') & ~s.endswith(":"))
+    return F.transform(values, lambda s: F.substring(F.from_json(F.concat(F.lit("["), s, F.lit("]")), "array<string>")[0], 2, 1 << 30))
+
+
 def linked_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> DataFrame:
     """One row per call, and one per result without a call, with its link, problems, order and JSON.
 
@@ -105,8 +112,7 @@ def linked_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> Data
     first = results.where(linkable).groupBy(*_KEY).agg(F.min(F.struct("turn", "content")).alias("result"))
     text = F.coalesce(F.col("arguments").cast("string"), F.lit("{}"))
     calls = calls.select("conv_id", "turn", "call_id", "name", text.alias("arguments")).withColumn("parsed", F.try_parse_json("arguments"))
-    named = F.explode(F.array_distinct(F.regexp_extract_all("arguments", F.lit(r'"\$([^"]+)"\s*[,}\]]'), F.lit(1))))
-    uses = calls.select(*_KEY, named.alias("used")).where(linkable).distinct()
+    uses = calls.where(linkable & F.col("parsed").isNotNull()).select(*_KEY, F.explode(_references("arguments")).alias("used")).distinct()
     known = calls.select("conv_id", F.col("call_id").alias("used")).distinct()
     levels = _levels(calls.where(linkable), uses.join(known, ["conv_id", "used"], "left_semi").select(*_KEY, "used"))
     linked = (

@@ -116,6 +116,17 @@ def test_tool_calls_link_in_order(spark):
     }
 
 
+def test_references_are_whole_string_values(spark):
+    """Made-up arguments: quoted text, keys and longer values that only look like references."""
+    cases = {
+        r'{"x": "he said \"$c1", "$c2": 1, "y": "a $c3", "z": ["$c4", {"w": "$c\"5"}], "v" : "\u0024c6"}': ["c4", 'c"5', "c6"],
+        r'{"x": "\\", "y": "$c7"}': ["c7"],
+        '{"x": "' + r"\n\"" * 50000 + '$c8"}': [],
+    }
+    found = spark.createDataFrame([(c,) for c in cases], "arguments string").select("arguments", toolcalls._references("arguments")).collect()
+    assert dict(map(tuple, found)) == cases
+
+
 def test_levels_of_long_chains_and_joins(spark):
     """Random uses of earlier calls, most of one, some of several, and a circle with a call after it; all made up."""
     draw = random.Random(5)
