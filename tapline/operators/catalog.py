@@ -12,17 +12,30 @@ def _known(spark: SparkSession, name: str) -> bool:
 
 
 def _has_data(spark: SparkSession, path: str) -> bool:
-    return any(not n.startswith(("_", ".")) for n in files.list_names(spark, path))
+    return any(n == files.SCHEMA_FILE or not n.startswith(("_", ".")) for n in files.list_names(spark, path))
 
 
-def register_location(spark: SparkSession, name: str, path: str, partitioned: bool) -> None:
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def register_location(spark: SparkSession, name: str, path: str) -> None:
     """Make a table written by another process known to this session's catalog.
 
     A catalog that has forgotten the table would otherwise replace the data at
-    its location on append; registering it first keeps the rows there.
+    its location on append; registering it first keeps the rows there.  The types
+    are those saved with the table, so partition values such as 007 stay text.
     """
-    spark.catalog.createTable(name, path=path, source="parquet")
-    if partitioned:
+    saved = files.saved_schema(spark, path)
+    if saved is None:
+        spark.catalog.createTable(name, path=path, source="parquet")
+        return
+    schema, partition_by = saved
+    columns = ", ".join(f"{_quoted(f.name)} {f.dataType.simpleString()}" for f in schema)
+    parts = f"PARTITIONED BY ({', '.join(map(_quoted, partition_by))})" if partition_by else ""
+    location = path.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {parts} LOCATION '{location}'")
+    if partition_by:
         spark.catalog.recoverPartitions(name)
 
 
@@ -43,15 +56,16 @@ def save_table(
     parts = [partition_by] if isinstance(partition_by, str) else list(partition_by or [])
     mode = (mode or "errorifexists").lower()
     if mode == "append" and not _known(spark, name) and _has_data(spark, path):
-        register_location(spark, name, path, bool(parts))
+        register_location(spark, name, path)
     if mode == "append" and _known(spark, name):
         columns = spark.table(name).columns
-        df.select(*columns).write.insertInto(name)
+        files.as_saved(df, path).select(*columns).write.insertInto(name)
         return path
     writer = df.write.format(fmt).option("path", path).mode(mode)
     if parts:
         writer = writer.partitionBy(*parts)
     writer.saveAsTable(name)
+    files.save_schema(spark, path, df.schema, parts)
     return path
 
 

@@ -28,8 +28,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tapline.functions.json import RECORD_FIELDS
+from tapline.functions.json import RECORD_FIELDS, TYPED_RECORD
 from tapline.operators.history import LOAD_KEYS, id_states, state_of
 from tapline.operators.versions import VersionedTable
 
@@ -149,7 +150,10 @@ class UpsertTable:
         return self.log.write_many(merge_changes(snaps, held), ["pos"], mode="append", drop_keys=["pos"], keys=keys)
 
     def read(self, version: int | None = None) -> DataFrame:
-        """The table as of ``version`` (default latest): one row per id."""
+        """The table as of ``version`` (default latest): one row per id; no rows before the first merge."""
+        if version is None and not self.log.versions():
+            schema = T.StructType([T.StructField("listing_id", T.LongType()), *TYPED_RECORD, T.StructField("updated_on", T.DateType())])
+            return self.log.spark.createDataFrame([], schema)
         rows = self.log.read(version, with_version=True).where(F.col("op").isin("upsert", "delete"))
         return self._latest(rows, ["id"])
 

@@ -163,6 +163,8 @@ def brewery_type_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Learn brewery_type from the name; predict a type for every silver id."""
     examples = type_examples(_silver(spark, tables_dir))
     train = examples.where(F.col("label").isNotNull() & ~F.col("held_out"))
+    if train.isEmpty():
+        return examples.select("id", F.lit(None).cast("string").alias("predicted_type"), F.col("label").isNotNull().alias("labelled"))
     indexer, hashing, regression = fit_type_model(train).stages
     scored = regression.transform(hashing.transform(examples))
     named = IndexToString(

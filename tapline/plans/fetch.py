@@ -291,7 +291,7 @@ def schema_evolving_append(spark: SparkSession, tables_dir: str,
             groups[-1][1].append(d)
         else:
             groups.append((cols, [d]))
-    for cols, group_days in groups:
+    for cols, group_days in groups or [([], [])]:
         part = elements.where(F.col("extracted_on").isin(group_days))
         table.write_many(part.select("extracted_on", *row(cols)), ["extracted_on"], mode="append",
                          merge_schema=True, drop_keys=["extracted_on"])

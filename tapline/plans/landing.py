@@ -88,8 +88,8 @@ def json_array_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     fields come first in record order, other keys after them by name.
     """
     lake = pipeline.Lake(new_workspace(spark, "json_array_scan"))
-    land_current(tables.raw_extracts(spark, tables_dir), lake)
-    scanned = raw.read_raw(spark, lake.raw)
+    landed = land_current(tables.raw_extracts(spark, tables_dir), lake)
+    scanned = raw.read_raw(spark, lake.raw, schema=J.TEXT_RECORD if landed.isEmpty() else None)
     df = raw.numbers_as_double(scanned, skip=("pos",))
     known = [c for c in J.RECORD_FIELDS if c in df.columns]
     others = sorted(c for c in df.columns if c not in known and c not in ("object_key", "pos"))
@@ -167,7 +167,8 @@ def restart_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
             loader.run(stop)
         except LoadStopped:
             continue
-    bronze = VersionedTable(spark, lake.bronze).read()
+    table = VersionedTable(spark, lake.bronze)
+    bronze = table.read() if table.versions() else read_bronze_days(spark, lake, [], objects)
     return bronze.groupBy("object_key").agg(F.count(F.lit(1)).alias("n_rows")).join(
         objects, "object_key"
     ).select("extracted_on", "listing_id", "n_rows")

@@ -91,12 +91,16 @@ def archive_pages(meta: DataFrame, fetches: DataFrame, lake: Lake) -> DataFrame:
     pages = fetchlog.landed_pages(meta, fetches).select(
         "listing_id", "extracted_on", "page", "body", "listing_name", "meta_id", "total",
     )
-    PageArchive(meta.sparkSession, lake.archive).write(pages)
+    _archive(meta.sparkSession, lake).write(pages)
     return read_archive(meta.sparkSession, lake)
 
 
+def _archive(spark: SparkSession, lake: Lake) -> PageArchive:
+    return PageArchive(spark, lake.archive, "listing_name string, meta_id long, total long")
+
+
 def read_archive(spark: SparkSession, lake: Lake) -> DataFrame:
-    return PageArchive(spark, lake.archive).read()
+    return _archive(spark, lake).read()
 
 
 def land_source(meta: DataFrame, fetches: DataFrame, lake: Lake) -> DataFrame:

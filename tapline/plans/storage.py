@@ -56,16 +56,19 @@ def parquet_partitioned(spark: SparkSession, tables_dir: str, country: str = "Ir
 
 
 def _days(snaps: DataFrame, n: int | None = None) -> list:
-    """The distinct extraction days in order (one value per day, gathered on the driver)."""
+    """The distinct extraction days in order (one value per day, gathered on the driver).
+
+    With ``n``, the first ``n``; a missing day is None, which no row has.
+    """
     days = sorted(r.extracted_on for r in snaps.select("extracted_on").distinct().collect())
-    return days if n is None else days[:n]
+    return days if n is None else [*days, *[None] * n][:n]
 
 
 def versioned_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the first day, append the second, overwrite with the third; rows visible per version."""
     snaps = tables.snapshots(spark, tables_dir)
     table = VersionedTable(spark, new_workspace(spark, "versioned_sink") + "/bronze/breweries")
-    for day, mode in zip(_days(snaps, 3), [None, "append", "overwrite"]):
+    for day, mode in zip(_days(snaps)[:3] or [None], [None, "append", "overwrite"]):
         table.write(snaps.where(F.col("extracted_on") == F.lit(day)), mode=mode)
     return table.row_counts()
 
@@ -93,7 +96,7 @@ def catalog_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 def catalog_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Save day one as a named table by country; append day two as a process that never saw it."""
     snaps = tables.snapshots(spark, tables_dir)
-    d1, d2 = (_days(snaps, 2) + [None])[:2]
+    d1, d2 = _days(snaps, 2)
     name = f"breweries_{uuid.uuid4().hex[:8]}"
     root = new_workspace(spark, "catalog_partitioned")
     layers.write_layer(
@@ -108,7 +111,7 @@ def catalog_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
             mode="append", partition_by="country", table_name=name,
         )
     else:
-        catalog.register_location(spark, name, f"{root}/silver/breweries-table-country", True)
+        catalog.register_location(spark, name, f"{root}/silver/breweries-table-country")
     return spark.table(name).groupBy("country").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
@@ -158,6 +161,24 @@ def layer_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
+def layer_read(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the loads by postal zone in two formats, and count each zone as read back by layer address.
+
+    The zone is text, the first two digits of the postal code, so '07' and '7' are two zones.
+    """
+    snaps = tables.snapshots(spark, tables_dir)
+    zone = F.when(F.col("postal_code").rlike(r"^[0-9]+\z"), F.substring("postal_code", 1, 2))
+    zoned = snaps.withColumn("zone", zone)
+    root = new_workspace(spark, "layer_read")
+    counts = []
+    for fmt in ("parquet", "versioned"):
+        layers.write_layer(zoned, fmt, root, "silver", "breweries", partition_by="zone")
+        back = layers.read_layer(spark, fmt, root, "silver", "breweries")
+        counts.append(back.groupBy(F.lit(fmt).alias("format"), "zone").agg(
+            F.count(F.lit(1)).alias("n_rows"), F.countDistinct("id").alias("n_ids")))
+    return counts[0].union(counts[1])
+
+
 def bronze_by_load(spark: SparkSession, tables_dir: str, name: str) -> VersionedTable:
     """Bronze with one appended version per load, in (landed_at, listing_id, extracted_on) order."""
     snaps = tables.snapshots(spark, tables_dir)
@@ -207,7 +228,7 @@ def dynamic_partition_overwrite(spark: SparkSession, tables_dir: str) -> DataFra
     """Write each day into a country-partitioned table, replacing only the partitions it touches."""
     snaps = tables.snapshots(spark, tables_dir)
     path = new_workspace(spark, "dynamic_partition_overwrite") + "/silver/breweries-country"
-    for day in _days(snaps):
+    for day in _days(snaps) or [None]:
         (
             snaps.where(F.col("extracted_on") == F.lit(day))
             .repartition("country")
@@ -278,7 +299,7 @@ def silver_compaction(spark: SparkSession, tables_dir: str,
 # Each constant states a job's result in plain SQL over the input tables.
 SQL_STATED_JOBS = [
     "parquet_scan", "parquet_sink", "parquet_partitioned", "versioned_sink", "versioned_partitioned",
-    "catalog_table", "catalog_partitioned", "save_modes", "layer_write", "read_as_of", "version_diff",
+    "catalog_table", "catalog_partitioned", "save_modes", "layer_write", "layer_read", "read_as_of", "version_diff",
     "version_retention", "dynamic_partition_overwrite", "silver_compaction",
 ]
 
@@ -301,6 +322,12 @@ SELECT nullif(country, '') AS country, count(*) AS n_rows FROM brewery_snapshots
 WHERE extracted_on = (SELECT min(extracted_on) FROM brewery_snapshots) GROUP BY 1
 """
 
+LAYER_READ_SQL = """
+SELECT format, CASE WHEN regexp_full_match(postal_code, '[0-9]+') THEN substr(postal_code, 1, 2) END AS zone,
+       count(*) AS n_rows, count(DISTINCT id) AS n_ids
+FROM brewery_snapshots, (VALUES ('parquet'), ('versioned')) f(format) GROUP BY 1, 2
+"""
+
 CATALOG_TABLE_SQL = "SELECT brewery_type, count(*) AS n_rows FROM brewery_snapshots GROUP BY 1"
 
 CATALOG_PARTITIONED_SQL = f"""

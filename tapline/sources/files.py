@@ -8,7 +8,12 @@ through here.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import json
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+SCHEMA_FILE = "_schema.json"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -71,3 +76,33 @@ def delete(spark: SparkSession, path: str) -> None:
 def total_bytes(spark: SparkSession, path: str) -> int:
     fs, p = _fs(spark, path)
     return int(fs.getContentSummary(p).getLength())
+
+
+def save_schema(spark: SparkSession, table: str, schema: T.StructType, partition_by: list[str]) -> None:
+    """Keep the schema of a Parquet table beside its data, once; readers of the data skip the file.
+
+    Partition values are text in folder names, so their types are known from here alone.
+    """
+    path = f"{table}/{SCHEMA_FILE}"
+    if not exists(spark, path):
+        write_text(spark, path, json.dumps({"schema": schema.jsonValue(), "partition_by": partition_by}))
+
+
+def saved_schema(spark: SparkSession, table: str) -> tuple[T.StructType, list[str]] | None:
+    """The schema and partition columns saved with a table, if there are any."""
+    path = f"{table}/{SCHEMA_FILE}"
+    if not exists(spark, path):
+        return None
+    saved = json.loads(read_text(spark, path))
+    return T.StructType.fromJson(saved["schema"]), saved["partition_by"]
+
+
+def as_saved(df: DataFrame, table: str) -> DataFrame:
+    """``df`` in the column order of the table it is appended to; an error if its columns or their types differ."""
+    saved = saved_schema(df.sparkSession, table)
+    if saved is None:
+        return df
+    kinds = {f.name: f.dataType for f in saved[0]}
+    if kinds != {f.name: f.dataType for f in df.schema}:
+        raise ValueError(f"columns or types differ from those of the table at {table}: {df.schema.simpleString()}")
+    return df.select(*kinds)

@@ -9,7 +9,9 @@ actually wrote:
 * ``versioned``                      -> ``<root>/<layer>/<name>``, or ``...-<partition>``
 * ``table``                          -> ``<root>/<layer>/<name>-table``, or ``...-table-<partition>``
 
-Several partition columns are joined with ``-`` in the suffix.
+Several partition columns are joined with ``-`` in the suffix.  Every table keeps
+its schema beside its data, and is read with it: columns come back in their order
+and partition values as they were written, '07' and '7' apart.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tapline.operators import catalog
 from tapline.operators.versions import VersionedTable, check_version
-from tapline.sources import raw
+from tapline.sources import files, raw
 
 FORMATS = ("json", "parquet", "versioned", "table")
 
@@ -60,8 +62,9 @@ def read_layer(
 ) -> DataFrame:
     """Read a table by layer address; ``version`` applies to versioned tables only.
 
-    ``partition_by`` names the columns the table was written by, which the
-    location rules put in the folder name of versioned and named tables.
+    The location rules put the partition columns in the folder name of versioned
+    and named tables.  The reader finds that folder; ``partition_by`` is needed
+    only where a table was written by different columns into several folders.
     """
     if fmt not in FORMATS:
         raise ValueError(f"unknown format {fmt!r}; known are {', '.join(FORMATS)}")
@@ -77,14 +80,44 @@ def read_layer(
             layer_path(root, layer, name, date)
         )
     path = layer_path(root, layer, name, date)
-    suffix = "-".join(_parts(partition_by))
     if fmt == "parquet":
-        return spark.read.parquet(path)
+        return _read_saved(spark, path)
     if fmt == "versioned":
-        return VersionedTable(spark, f"{path}-{suffix}" if suffix else path).read(version)
+        return VersionedTable(spark, _found(spark, fmt, path, _parts(partition_by))).read(version)
     if table_name:
         return spark.table(table_name)
-    return spark.read.parquet(f"{path}-table-{suffix}" if suffix else f"{path}-table")
+    return _read_saved(spark, _found(spark, fmt, f"{path}-table", _parts(partition_by)))
+
+
+def _partition_columns(spark: SparkSession, fmt: str, path: str) -> list[str] | None:
+    """The columns that the table at ``path`` is partitioned by; None if there is no such table."""
+    if fmt == "versioned":
+        versions = VersionedTable(spark, path).versions()
+        return list(versions[-1].partition_by) if versions else None
+    saved = files.saved_schema(spark, path)
+    return saved[1] if saved else None
+
+
+def _found(spark: SparkSession, fmt: str, path: str, parts: list[str]) -> str:
+    """The table's folder: ``path``, or the one that has the partition columns in its name as well."""
+    if parts:
+        return f"{path}-{'-'.join(parts)}"
+    if _partition_columns(spark, fmt, path) is not None:
+        return path
+    layer, name = path.rsplit("/", 1)
+    others = {f"{layer}/{n}": n[len(name) + 1 :] for n in files.list_names(spark, layer) if n.startswith(f"{name}-")}
+    found = [p for p, suffix in others.items() if "-".join(_partition_columns(spark, fmt, p) or []) == suffix]
+    if len(found) > 1:
+        raise ValueError(f"{path} was written by different columns ({', '.join(found)}); say which by partition_by")
+    return found[0] if found else path
+
+
+def _read_saved(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet table with the schema saved beside it; one written elsewhere is read as Spark infers it."""
+    saved = files.saved_schema(spark, path)
+    if saved is None:
+        return spark.read.parquet(path)
+    return spark.read.schema(saved[0]).parquet(path).select(*saved[0].names)
 
 
 def write_layer(
@@ -106,10 +139,16 @@ def write_layer(
     path = layer_path(root, layer, name)
     suffix = "-".join(parts)
     if fmt == "parquet":
-        writer = df.write.mode(mode or "errorifexists")
+        saved = files.saved_schema(df.sparkSession, path)
+        mode = (mode or "errorifexists").lower()
+        if saved and mode == "append":
+            df, parts = files.as_saved(df, path), saved[1]
+        # Rows of one partition come together, a large one in several tasks: few files for each.
+        writer = (df.hint("rebalance", *parts) if parts else df).write.mode(mode)
         if parts:
             writer = writer.partitionBy(*parts)
         writer.parquet(path)
+        files.save_schema(df.sparkSession, path, df.schema, parts)
         return path
     if fmt == "versioned":
         target = f"{path}-{suffix}" if parts else path

@@ -173,8 +173,12 @@ def read_raw_days(
     spark: SparkSession, raw_root: str, days: list[str], schema: T.StructType | None = None
 ) -> DataFrame:
     """Read the raw objects under the ``raw/extracted_at=<day>/`` prefixes of ``days`` only."""
-    if not days:
+    if not days and schema is None:
         raise ValueError("no days to read")
+    if not days:
+        return spark.createDataFrame([], "object_key string, pos int").select(
+            "*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields]
+        )
     return read_raw(spark, raw_root, dates=list(days), as_text=True, schema=schema)
 
 

@@ -198,3 +198,32 @@ def test_layer_reads_follow_the_location_rules(spark):
     layers.write_layer(df, "table", root, "silver", "t", table_name=f"t_{uuid.uuid4().hex[:8]}")
     assert ids(layers.read_layer(spark, "versioned", root, "silver", "t", partition_by="country")) == ["a", "b"]
     assert ids(layers.read_layer(spark, "table", root, "silver", "t")) == ["a", "b"]
+
+
+@pytest.mark.parametrize("fmt", ["parquet", "versioned", "table"])
+def test_partition_values_stay_as_written(spark, fmt):
+    """Values that look like numbers, read back and appended to by a process that knows the files alone."""
+    root, name = new_workspace(spark, "t"), f"t_{uuid.uuid4().hex[:8]}"
+    kind = "zone string, id string, `odd name` long"
+    layers.write_layer(spark.createDataFrame([("007", "a", 1), ("7", "b", 2)], kind), fmt, root, "silver", "t", partition_by="zone", table_name=name)
+    for zone, row in [("07", "c"), (None, "d"), ("x", "e")]:
+        if fmt == "table":
+            catalog.forget_table(spark, name)
+        more = spark.createDataFrame([(row, zone, 3)], "id string, zone string, `odd name` long")
+        layers.write_layer(more, fmt, root, "silver", "t", mode="append", partition_by="zone", table_name=name)
+    back = layers.read_layer(spark, fmt, root, "silver", "t")
+    assert back.dtypes == [("zone", "string"), ("id", "string"), ("odd name", "bigint")]
+    assert {r.id: r.zone for r in back.collect()} == {"a": "007", "b": "7", "c": "07", "d": None, "e": "x"}
+    if fmt == "table":
+        assert {r.id: r.zone for r in spark.table(name).collect()} == {"a": "007", "b": "7", "c": "07", "d": None, "e": "x"}
+    with pytest.raises(ValueError):
+        layers.write_layer(back.withColumn("zone", F.lit(7)), fmt, root, "silver", "t", mode="append", partition_by="zone", table_name=name)
+
+
+def test_a_table_written_by_different_columns_needs_them_named(spark):
+    root = new_workspace(spark, "t")
+    for column in ("country", "id"):
+        layers.write_layer(frame(spark, "a"), "versioned", root, "silver", "t", partition_by=column)
+    with pytest.raises(ValueError, match="partition_by"):
+        layers.read_layer(spark, "versioned", root, "silver", "t")
+    assert ids(layers.read_layer(spark, "versioned", root, "silver", "t", partition_by="id")) == ["a"]
