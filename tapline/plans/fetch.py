@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from tapline.functions import json as J
 from tapline.functions import text
+from tapline.plans import pipeline
 from tapline.plans.common_sql import OBJECT_ARRAY, RUNS, typed_fields
 from tapline.session import ensure_checkpoint_dir, new_workspace
-from tapline.sources import fetchlog, tables
+from tapline.sources import fetchlog, paged, tables
 from tapline.sources.fetchlog import DAY_KEYS
 
 # The pause the extractor keeps between requests not answered from its cache.
@@ -48,6 +49,49 @@ def paged_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return results.select("meta_id", "page", "attempts", "final_status", "from_cache", "n_records")
 
 
+def fetch_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Extract every run anew from its recorded responses, land what it fetched, and compare it with the log.
+
+    The recorded metadata answers each run's first request, and the recorded
+    responses of a page answer in turn: those from the cache stand for the
+    archive, the others for the server.  Time is simulated.  One row per run and
+    page asked for or logged, with what the log and the replay have of it.
+    """
+    meta = _meta(spark, tables_dir)
+    lake = pipeline.Lake(new_workspace(spark, "fetch_replay"))
+    owned = fetchlog.owned_fetches(meta, _fetches(spark, tables_dir)).withColumn("n_records", _usable_records())
+    owned.write.parquet(f"{lake.root}/recorded")  # read twice: the bodies by the replay, the counts by the report
+    recorded = spark.read.parquet(f"{lake.root}/recorded")
+    asked, log = pipeline.extract(meta, lake, paged.recorded_metadata, known=recorded, clock=paged.SimulatedClock())
+    pipeline.land_source(asked, log, lake)
+
+    keys = ["meta_id", "page"]
+    last = F.max_by("n_records", F.struct("fetched_at", "fetch_id")).cast("int")
+    logged = recorded.groupBy(*keys).agg(F.count("*").cast("int").alias("logged"), last.alias("logged_records"))
+    answered = log.select(paged.run_of("fetch_id").alias("meta_id"), "page", "fetch_id", "fetched_at", "status", "from_cache", _usable_records().alias("n_records"))
+    replayed = answered.groupBy(*keys).agg(
+        F.count("*").cast("int").alias("answers"), F.count(F.when(~F.col("from_cache"), 1)).cast("int").alias("requests"),
+        last.alias("n_records"), F.max(F.col("status") == 200).alias("had"),
+    )
+    pages = fetchlog.runs(meta).select("meta_id", F.col("n_pages").alias("planned"))
+    done = pages.join(replayed, "meta_id", "left").groupBy("meta_id", "planned").agg(
+        F.count(F.when(F.col("had"), 1)).alias("had"), F.count("n_records").alias("usable")
+    )
+    # Pages are asked for in order, up to the first that could not be had.
+    wanted = done.where("planned > 0").select("meta_id", F.explode(F.sequence(F.lit(1).cast("long"), F.least("planned", F.col("had") + 1))).alias("page"))
+    none = lambda c: F.coalesce(c, F.lit(0)).alias(c)
+    return (
+        wanted.join(logged, keys, "full_outer").join(replayed.drop("had"), keys, "left")
+        .join(done.select("meta_id", ((F.col("planned") > 0) & (F.col("usable") == F.col("planned"))).alias("landed")), "meta_id")
+        .select(*keys, none("logged"), none("answers"), none("requests"), "n_records", "logged_records", "landed")
+    )
+
+
+def _usable_records() -> F.Column:
+    """Records in a response; null unless it is a JSON array of objects with status 200."""
+    return F.when(F.col("status") == 200, J.object_count(F.col("body")))
+
+
 def page_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per element of every usable page body, with its position."""
     usable = fetchlog.usable_fetches(_fetches(spark, tables_dir))
@@ -305,7 +349,7 @@ def schema_evolving_append(spark: SparkSession, tables_dir: str,
 # ---- the results in SQL ----------------------------------------------------------------
 # Each constant states a job's result in plain SQL over the input tables.
 SQL_STATED_JOBS = [
-    "page_plan", "paged_fetch", "page_flatten", "retry_summary", "cache_hit_rate", "rate_limit_check",
+    "page_plan", "paged_fetch", "fetch_replay", "page_flatten", "retry_summary", "cache_hit_rate", "rate_limit_check",
     "status_by_hour", "run_durations", "error_bodies", "page_coverage", "page_quarantine",
     "meta_reconciliation", "cross_page_duplicates", "schema_drift_report", "page_archive",
     "schema_evolving_append",
@@ -317,6 +361,30 @@ SELECT meta_id, listing_id, extracted_on, CAST(unnest(range(1, n_pages + 1)) AS
 FROM plans WHERE n_pages > 0
 """
 
+FETCH_REPLAY_SQL = f"""
+WITH {RUNS},
+n AS (SELECT *, row_number() OVER (PARTITION BY meta_id, page ORDER BY fetched_at, fetch_id) AS turn,
+             CASE WHEN status = 200 AND {OBJECT_ARRAY.format(b="body")} THEN CAST(json_array_length(body) AS INTEGER) END AS records
+      FROM owned),
+first_good AS (SELECT meta_id, page, min(turn) FILTER (status = 200) AS good FROM n GROUP BY 1, 2),
+pages AS (
+  SELECT n.meta_id, n.page, CAST(count(*) AS INTEGER) AS logged, any_value(g.good) AS good,
+         count(*) FILTER (turn <= coalesce(g.good, turn)) AS used,
+         count(*) FILTER (turn <= coalesce(g.good, turn) AND NOT from_cache) AS sent,
+         max(records) FILTER (turn = g.good) AS had, arg_max(struct_pack(r := records), turn).r AS last_records
+  FROM n JOIN first_good g USING (meta_id, page) GROUP BY 1, 2),
+planned AS (SELECT meta_id, n_pages, unnest(range(1, n_pages + 1)) AS page FROM plans),
+state AS (
+  SELECT p.meta_id, p.page, p.n_pages, g.had,
+         coalesce(bool_and(g.good IS NOT NULL) OVER (PARTITION BY p.meta_id ORDER BY p.page ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true) AS asked
+  FROM planned p LEFT JOIN pages g USING (meta_id, page)),
+ok AS (SELECT meta_id, bool_and(asked AND had IS NOT NULL) AS landed FROM state GROUP BY 1)
+SELECT meta_id, page, coalesce(g.logged, 0) AS logged, CAST(CASE WHEN asked THEN coalesce(g.used, 0) ELSE 0 END AS INTEGER) AS answers,
+       CAST(CASE WHEN asked THEN coalesce(g.sent, 0) ELSE 0 END AS INTEGER) AS requests,
+       CASE WHEN asked THEN g.had END AS n_records, g.last_records AS logged_records, coalesce(ok.landed, false) AS landed
+FROM (SELECT meta_id, page, asked FROM state WHERE asked) s FULL JOIN pages g USING (meta_id, page) LEFT JOIN ok USING (meta_id)
+"""
+
 PAGED_FETCH_SQL = f"""
 WITH {RUNS}
 SELECT meta_id, page, CAST(attempts AS INTEGER) AS attempts, status AS final_status, from_cache,

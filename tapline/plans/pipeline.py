@@ -1,5 +1,7 @@
 """The lake's stages: source -> raw -> bronze -> silver -> gold.
 
+* **extract**: request each listing's metadata and pages from the server, or from
+  the archive where it has them, and keep the request logs.
 * **land_source**: resolve each listing-day's landed run from the request
   logs, archive its page bodies with their page numbers, and land one JSON
   array object per listing-day under ``raw/extracted_at=<date>/``.  A failed
@@ -25,6 +27,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import logging
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,7 +38,7 @@ from tapline.operators import aggregates
 from tapline.operators.archive import PageArchive
 from tapline.operators.silver import latest_loads
 from tapline.operators.versions import VersionedTable
-from tapline.sources import fetchlog, raw
+from tapline.sources import fetchlog, paged, raw
 
 log = logging.getLogger(__name__)
 
@@ -81,6 +84,27 @@ def object_key(listing_name, extracted_on) -> F.Column:
     return F.concat(F.lit("raw/extracted_at="), day, F.lit("/"), listing_name, F.lit("_"), day, F.lit(".json"))
 
 
+# ---- server -> request logs ----------------------------------------------------
+def extract(listings: DataFrame, lake: Lake, ask_metadata, transport=None, known: DataFrame | None = None, clock=None,
+            **pacing: float) -> tuple[DataFrame, DataFrame]:
+    """Request the metadata of ``listings``, then their pages; returns both request logs, ready for ``run_chain``.
+
+    Pages in the lake's archive of the same listing-day are not requested again,
+    unless ``known`` gives other answers at hand.  Each log is written once under
+    ``requests/``, so no later step sends a request again.  See
+    :mod:`tapline.sources.paged` for the arguments.
+    """
+    spark = listings.sparkSession
+    logs = f"{lake.root}/requests/{uuid.uuid4().hex}"
+    paged.request_metadata(listings, ask_metadata, clock).write.parquet(f"{logs}/listing_meta")
+    meta = spark.read.parquet(f"{logs}/listing_meta")
+    plan = fetchlog.page_plan(meta, "requested_at")
+    if known is None:
+        known = paged.archived_answers(plan, read_archive(spark, lake))
+    paged.fetch_pages(plan, transport, known, clock, **pacing).write.parquet(f"{logs}/page_fetches")
+    return meta, spark.read.parquet(f"{logs}/page_fetches")
+
+
 # ---- source -> raw -----------------------------------------------------------
 def archive_pages(meta: DataFrame, fetches: DataFrame, lake: Lake) -> DataFrame:
     """Write the landed runs' page bodies keyed by listing, day and page; read them back.

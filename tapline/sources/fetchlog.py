@@ -71,10 +71,11 @@ def plan_problems(meta: DataFrame) -> DataFrame:
                        reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
-def page_plan(meta: DataFrame) -> DataFrame:
-    """The page requests each plannable metadata response implies."""
+def page_plan(meta: DataFrame, *more: str) -> DataFrame:
+    """The page requests each plannable metadata response implies, with ``more`` columns of its run."""
     r = runs(meta).where(F.col("n_pages") > 0)
     return r.select(
+        *more,
         "meta_id",
         "listing_id",
         "extracted_on",

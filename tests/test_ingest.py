@@ -6,6 +6,7 @@ Every row, body and name in this file is made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import json
 import math
 
@@ -18,7 +19,7 @@ from tapline.functions import json as J
 from tapline.operators.archive import PageArchive
 from tapline.plans import analytics
 from tapline.plans.fetch import body_kind, quarantine_reason
-from tapline.session import new_workspace
+from tapline.session import new_workspace, shared_root
 from tapline.sources import fetchlog, raw
 
 META = ("meta_id bigint, listing_id bigint, listing_name string, extracted_on date, requested_at timestamp_ntz,"
@@ -125,10 +126,10 @@ class PagedListing:
         key = (page, self.calls.get(page, 0) + 1)
         self.calls[page] = key[1]
         if key in self.failures:
-            return self.failures[key], '{"error": "busy"}', False
+            return self.failures[key], '{"error": "busy"}'
         start = (page - 1) * per_page
         recs = [{"id": f"{listing_id}-{k}"} for k in range(start, min(start + per_page, self.n))]
-        return 200, json.dumps(recs), False
+        return 200, json.dumps(recs)
 
     def __getstate__(self):
         return {"n": self.n, "per_page": self.per_page, "failures": self.failures}
@@ -139,8 +140,8 @@ class PagedListing:
 
 
 def _plan(spark, pages, per_page=2):
-    return spark.createDataFrame([(1, DAY, p, per_page) for p in pages],
-                                 "listing_id long, extracted_on date, page long, per_page long")
+    return spark.createDataFrame([(5, 1, DAY, None, p, per_page) for p in pages],
+                                 "meta_id long, listing_id long, extracted_on date, requested_at timestamp_ntz, page long, per_page long")
 
 
 def test_fetch_pages_retries_and_keeps_the_pause(spark):
@@ -149,9 +150,8 @@ def test_fetch_pages_retries_and_keeps_the_pause(spark):
     _ship_this_module()
     transport = PagedListing(5, 2, failures={(2, 1): 503})
     transport.calls = {}
-    log = paged.fetch_pages(_plan(spark, [1, 2, 3]), transport, min_pause_s=0.05, backoff_s=0.0).collect()
-    assert [(r.page, r.attempt, r.status) for r in sorted(log, key=lambda r: (r.page, r.attempt))] == [
-        (1, 1, 200), (2, 1, 503), (2, 2, 200), (3, 1, 200)]
+    log = paged.fetch_pages(_plan(spark, [1, 2, 3]), transport, pause_s=0.05, backoff_s=0.0).collect()
+    assert [(r.page, r.status) for r in sorted(log, key=lambda r: r.fetch_id)] == [(1, 200), (2, 503), (2, 200), (3, 200)]
     times = sorted(r.fetched_at for r in log)
     assert all((b - a).total_seconds() >= 0.04 for a, b in zip(times, times[1:]))
     flat = fetchlog.explode_records(
@@ -167,13 +167,59 @@ def test_a_page_failing_for_good_stops_its_run(spark):
     transport = PagedListing(6, 2, failures={(2, 1): 500, (2, 2): 500, (2, 3): 500})
     transport.calls = {}
     plan = _plan(spark, [1, 2, 3])
-    log = paged.fetch_pages(plan, transport, min_pause_s=0.0, backoff_s=0.0)
+    log = paged.fetch_pages(plan, transport, pause_s=0.0, backoff_s=0.0)
     rows = log.collect()
     assert sorted({r.page for r in rows}) == [1, 2]
     with pytest.raises(paged.PageFailed, match="page 2"):
         paged.check_runs(spark.createDataFrame(rows, log.schema), plan)
 
 
+class RecordedMetadata:
+    """Made-up sizes of listings; listing 3 does not answer."""
+
+    def __call__(self, request):
+        return (500, None, None) if request["listing_id"] == 3 else (200, " 5 ", "2")
+
+
+def test_extraction_lands_and_asks_the_archive_before_the_server(spark):
+    """Two days of two made-up listings in simulated time; the second extraction of a day finds its pages archived."""
+    from tapline.plans import pipeline
+    from tapline.sources import paged
+
+    _ship_this_module()
+    transport = PagedListing(5, 2, failures={(2, 1): 503})
+    lake = pipeline.Lake(new_workspace(spark, "extract"))
+
+    def extract(first_id, minute):
+        at = dt.datetime(2026, 11, 8, 10, minute)
+        rows = [(first_id + 10 * d + k, k, f"l{k}", DAY + dt.timedelta(days=d), at) for d in (0, 1) for k in (1, 2, 3)]
+        listings = spark.createDataFrame(rows, "meta_id long, listing_id long, listing_name string, extracted_on date, requested_at timestamp_ntz")
+        return pipeline.extract(listings, lake, RecordedMetadata(), transport, clock=paged.SimulatedClock(), backoff_s=0.0)
+
+    meta, log = extract(0, 0)
+    assert log.columns == [c.split()[0] for c in FETCH.split(", ")]
+    sent = sorted(log.where("listing_id = 1").collect(), key=lambda r: r.fetched_at)
+    assert len(sent) == 7 and not any(r.from_cache for r in sent)  # six pages and a retry
+    assert all((b.fetched_at - a.fetched_at).total_seconds() >= 0.4 for a, b in zip(sent, sent[1:]))
+    pipeline.run_chain(meta, log, lake)
+    landed = {tuple(r) for r in raw.read_raw(spark, lake.raw).select("object_key", "pos", "id").collect()}
+    assert len(landed) == 20 and (f"raw/extracted_at={DAY}/l2_{DAY}.json", 4, "2-4") in landed
+    again = extract(100, 30)[1].collect()
+    assert len(again) == 12 and all(r.from_cache and r.status == 200 for r in again)
+
+
+def test_replayed_runs_land_what_the_log_lands(spark, tiny_dir):
+    from tapline.plans import fetch, landing
+
+    def landed(job, folder):
+        before = set(glob.glob(f"{shared_root(spark)}/tapline/{folder}-*"))
+        job(spark, tiny_dir).count()
+        (new,) = set(glob.glob(f"{shared_root(spark)}/tapline/{folder}-*")) - before
+        return sorted(map(str, raw.read_raw(spark, f"{new}/raw", as_text=True).collect()))
+
+    assert landed(fetch.fetch_replay, "fetch_replay") == landed(landing.raw_landing, "raw_landing")
+
+
 FETCH = ("fetch_id bigint, listing_id bigint, extracted_on date, page bigint, per_page bigint, status int,"
          " fetched_at timestamp_ntz, from_cache boolean, elapsed_ms int, body string")
 
