@@ -212,6 +212,7 @@ class VersionedTable:
         each_overwrites: bool = False,
         keys: list[tuple] | None = None,
         tag: str | None = None,
+        stop=None,
     ) -> list[int]:
         """Write each distinct ``load_order`` key of ``df`` as its own version, in key order.
 
@@ -259,7 +260,7 @@ class VersionedTable:
         )
         versions = list(range(start, start + n_loads))
         return self._store(data, body.columns, body.schema, versions, mode, parts, previous,
-                           tags, each_overwrites)
+                           tags, each_overwrites, before_commit=stop)
 
     # ---- read ------------------------------------------------------------
     def read(self, version: int | None = None, only: bool = False,
