@@ -305,8 +305,8 @@ class VersionedTable:
         )
         return rows.join(F.broadcast(tags), "_version").drop("_version")
 
-    def _scan(self, visible, target: Version) -> DataFrame:
-        """Rows of the ``visible`` versions with ``_version``, in ``target``'s schema."""
+    def _scan(self, visible, target: Version, *more) -> DataFrame:
+        """Rows of the ``visible`` versions with ``_version`` and ``more`` columns, in ``target``'s schema."""
         schema = target.schema
         part_fields = [schema[p] for p in target.partition_by]
         data_fields = [f for f in schema.fields if f.name not in target.partition_by]
@@ -322,7 +322,14 @@ class VersionedTable:
             .parquet(*paths)
             .where(F.col("version").between(visible[0].version, visible[-1].version))
         )
-        return df.select(*schema.names, F.col("version").alias("_version"))
+        return df.select(*schema.names, F.col("version").alias("_version"), *more)
+
+    def data_files(self) -> DataFrame:
+        """The files that hold the latest version's rows: its partition columns, path, n_rows, n_bytes."""
+        vs = self.versions()
+        target = vs[-1]
+        df = self._scan([x for x in vs if target.base <= x.version], target, F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_size").alias("n_bytes"))
+        return df.groupBy(*target.partition_by, "path", "n_bytes").agg(F.count("*").alias("n_rows")).select(*target.partition_by, "path", "n_rows", "n_bytes")
 
     def row_counts(self) -> DataFrame:
         """Rows visible at each readable version, from one scan of per-version counts."""

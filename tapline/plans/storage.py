@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tapline.operators import catalog
+from tapline.operators.compaction import TARGET_FILE_BYTES, compact
 from tapline.operators.versions import VersionedTable
 from tapline.plans.common_sql import SILVER
 from tapline.session import new_workspace
-from tapline.sources import files, layers, tables
+from tapline.sources import layers, tables
 
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType, **equals) -> DataFrame:
     """Read a partitioned Parquet table with its saved schema, optionally one partition.
@@ -243,45 +244,6 @@ def dynamic_partition_overwrite(spark: SparkSession, tables_dir: str) -> DataFra
     )
 
 
-# Target size of a compacted file.
-TARGET_FILE_BYTES = 128 * 1024 * 1024
-
-
-def compact(table: VersionedTable, partition_col: str, target_bytes: int = TARGET_FILE_BYTES) -> int:
-    """Rewrite the latest version with about ``target_bytes`` per file in each partition.
-
-    Files per partition come from its row count times the table's bytes per
-    row; rows are spread over that many buckets of the partition, so a large
-    partition is written by several tasks and a small one by one.  The
-    rewrite is committed as a new version that replaces the old files for
-    readers in one step; the previous version stays readable.
-    """
-    spark = table.spark
-    current = table.read()
-    versions = table.versions()
-    writes = {v.write_id for v in versions if v.version >= versions[-1].base}
-    counts = {r[partition_col]: r["n"] for r in
-              current.groupBy(partition_col).agg(F.count(F.lit(1)).alias("n")).collect()}
-    total_rows = max(sum(counts.values()), 1)
-    bytes_per_row = sum(files.total_bytes(spark, f"{table.path}/data/write={w}") for w in writes) / total_rows
-    n_files = {k: max(1, -(-int(n * bytes_per_row) // target_bytes)) for k, n in counts.items()}
-    plan = spark.createDataFrame(
-        [(k, v) for k, v in n_files.items()], T.StructType([
-            T.StructField(partition_col, current.schema[partition_col].dataType),
-            T.StructField("_files", T.IntegerType()),
-        ])
-    )
-    bucketed = current.join(F.broadcast(plan), current[partition_col].eqNullSafe(plan[partition_col]))
-    bucketed = bucketed.drop(plan[partition_col]).withColumn(
-        "_bucket", F.pmod(F.xxhash64(*current.columns), F.col("_files"))
-    )
-    n_tasks = max(1, sum(n_files.values()))
-    out = bucketed.repartition(n_tasks, partition_col, "_bucket").drop("_files", "_bucket")
-    # Buckets of one partition can meet in a task, whose file then splits at the target.
-    return table.write(out.select(*current.columns), mode="overwrite", partition_by=partition_col,
-                       rows_per_file=max(1, int(1.5 * target_bytes / max(bytes_per_row, 1))))
-
-
 def silver_compaction(spark: SparkSession, tables_dir: str,
                       target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Silver written in many small files per country, compacted; rows per partition after it."""
@@ -295,6 +257,16 @@ def silver_compaction(spark: SparkSession, tables_dir: str,
     return table.read().groupBy("country").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
+def compaction_target_size(spark: SparkSession, tables_dir: str, target_bytes: int = 64 * 1024) -> DataFrame:
+    """Silver grown by daily appends, compacted into files near a small target; rows and file sizes per country."""
+    table = VersionedTable(spark, new_workspace(spark, "compaction_target_size") + "/silver/breweries-country")
+    table.write_many(tables.snapshots(spark, tables_dir), ["extracted_on"], mode="append", partition_by="country")
+    compact(table, "country", target_bytes, sort_by=["id", "extracted_on"])
+    return table.data_files().groupBy("country").agg(
+        F.sum("n_rows").alias("n_rows"), F.count("*").alias("n_files"), F.min("n_bytes").alias("min_bytes"), F.max("n_bytes").alias("max_bytes")
+    )
+
+
 # ---- the results in SQL ----------------------------------------------------------------
 # Each constant states a job's result in plain SQL over the input tables.
 SQL_STATED_JOBS = [

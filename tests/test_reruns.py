@@ -104,6 +104,22 @@ def test_compaction_keeps_files_near_their_target(spark, small_dir):
     assert table.read().count() == loads.count()
 
 
+def test_large_partitions_are_split_into_even_files(spark, small_dir):
+    """Compacted twice: every file within half and twice the target, but for one of each country."""
+    table = VersionedTable(spark, new_workspace(spark, "compact") + "/silver")
+    loads = tables.snapshots(spark, small_dir)
+    table.write_many(loads.where("day(extracted_on) < 5"), ["extracted_on"], mode="append", partition_by="country")
+    before, target = sorted(map(str, table.read().collect())), 12 * 1024
+    for _ in range(2):
+        storage.compact(table, "country", target, sort_by=["id"])
+        sizes = {}
+        for f in table.data_files().collect():
+            sizes.setdefault(f.country, []).append(f.n_bytes)
+        assert max(map(len, sizes.values())) > 1
+        assert all(max(s) <= 2 * target and sum(n < target / 2 for n in s) <= 1 for s in sizes.values())
+        assert sorted(map(str, table.read().collect())) == before
+
+
 def test_a_sudden_loss_is_held_back_until_confirmed(spark, tiny_dir):
     loads = tables.snapshots(spark, tiny_dir)
     first = loads.agg(F.min("extracted_on")).first()[0]
