@@ -36,6 +36,12 @@ def positive_count(text: Column) -> Column:
     return F.when(value > 0, value)
 
 
+def planned_pages() -> Column:
+    """Pages a metadata response implies, from its columns status, total and per_page; 0 if it plans none."""
+    pages = F.ceil(positive_count(F.col("total")) / positive_count(F.col("per_page"))).cast("bigint")
+    return F.coalesce(F.when(F.col("status") == 200, pages), F.lit(0).cast("bigint"))
+
+
 def runs(meta: DataFrame) -> DataFrame:
     """One row per metadata request with its plan and the end of its ownership window."""
     w = Window.partitionBy(*DAY_KEYS).orderBy("requested_at", "meta_id")
@@ -183,6 +189,12 @@ def explode_records(pages: DataFrame, keep: list[str], typed: bool = True) -> Da
     return exploded.select(*keep, F.col("pos").cast("int").alias("pos"), *fields(F.col("rec")))
 
 
+def explode_pages(pages: DataFrame, keep: list[str]) -> DataFrame:
+    """Like :func:`explode_records`, as text, but a page without elements keeps one row without a position."""
+    exploded = pages.select(*keep, F.posexplode_outer(J.record_array(F.col("body"))).alias("pos", "rec"))
+    return exploded.select(*keep, "pos", *J.text_fields(F.col("rec")))
+
+
 def landed_records(meta: DataFrame, fetches: DataFrame, typed: bool = True) -> DataFrame:
     """Every element of every landed run, in page order: listing-day, page, pos, fields."""
     pages = landed_pages(meta, fetches)
