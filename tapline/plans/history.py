@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tapline.functions import text
 from tapline.functions.json import RECORD_FIELDS
 from tapline.operators import history
+from tapline.operators.daysets import DaySummaries
 from tapline.operators.history import LOAD_KEYS
 from tapline.operators.merge import UpsertTable
 from tapline.plans.common_sql import ROW_ORDER, STATES, same_state
@@ -143,6 +144,12 @@ def duplicate_records_in_load(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
+def breweries_between_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per pair of days, about how many breweries were listed, gained and lost, from one stored summary per day."""
+    summaries = DaySummaries(spark, new_workspace(spark, "day_summaries"))
+    summaries.add(tables.snapshots(spark, tables_dir).select(*LOAD_KEYS, "id"))
+    return summaries.between()
+
 
 # ---- the results in SQL ----------------------------------------------------------------
 # Each constant states a job's result in plain SQL over the input tables.
@@ -249,3 +256,18 @@ last AS (SELECT at_id, arg_max(coalesce(from_p, 0), k) AS p FROM r GROUP BY 1)
 SELECT s.listing_id, {', '.join('s.' + f for f in RECORD_FIELDS)}, n.extracted_on AS updated_on
 FROM last JOIN s ON s.id = last.at_id AND s.p = last.p JOIN c ON c.at_id = last.at_id JOIN n ON n.p = c.k
 """
+
+# The exact counts that breweries_between_days estimates.
+BREWERIES_BETWEEN_DAYS_SQL = """
+WITH days AS (SELECT DISTINCT extracted_on AS d FROM brewery_snapshots),
+current AS (
+  SELECT d, listing_id, max(extracted_on) AS extracted_on FROM days JOIN brewery_snapshots ON extracted_on <= d GROUP BY 1, 2),
+ids AS (
+  SELECT DISTINCT d, id FROM current c JOIN brewery_snapshots s
+    ON s.listing_id = c.listing_id AND s.extracted_on = c.extracted_on WHERE id IS NOT NULL),
+pairs AS (SELECT a.d AS f, b.d AS t FROM days a JOIN days b ON a.d < b.d),
+held AS (SELECT f, t, id, bool_or(d = f) AS at_start, bool_or(d = t) AS at_end FROM pairs JOIN ids ON d BETWEEN f AND t GROUP BY 1, 2, 3)
+SELECT f AS from_day, t AS to_day, count(id) AS listed, count(*) FILTER (id IS NOT NULL AND at_end AND NOT at_start) AS gained,
+       count(*) FILTER (id IS NOT NULL AND at_start AND NOT at_end) AS lost
+FROM pairs LEFT JOIN held USING (f, t) GROUP BY 1, 2
+"""
