@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from helpers import assert_same_rows
-from tapline.plans import bronze, fetch, gold, history, landing, paging, places, quality, storage
+from tapline.plans import bronze, fetch, gold, history, identity, landing, paging, places, quality, storage
 
 CASES = [
     (gold.grouped_count, gold.GROUPED_COUNT_SQL),
@@ -29,7 +29,7 @@ CASES = [
 ]
 CASES += [
     (getattr(mod, name), getattr(mod, name.upper() + "_SQL"))
-    for mod in (history, quality, fetch, landing, storage, paging, places, bronze)
+    for mod in (history, quality, fetch, landing, storage, paging, places, bronze, identity)
     for name in getattr(mod, "SQL_STATED_JOBS", [])
 ]
 
