@@ -34,6 +34,18 @@ def spark():
     session.stop()
 
 
+@pytest.fixture
+def late_broadcasts(spark):
+    """Joins planned with shuffles that turn into broadcasts once their sides are measured, as on large tables."""
+    names = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    before = [spark.conf.get(n, None) for n in names]
+    spark.conf.set(names[0], "-1")
+    spark.conf.set(names[1], "10MB")
+    yield
+    for n, v in zip(names, before):
+        spark.conf.unset(n) if v is None else spark.conf.set(n, v)
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     return os.path.join(data_root(), "sf0.01")

@@ -89,6 +89,21 @@ def test_landed_object_reads_back_in_order_with_nulls_and_spelling(spark):
     assert back[0].longitude == "-122.4194000"
 
 
+def test_every_object_is_one_whole_file(spark, late_broadcasts):
+    root = new_workspace(spark, "raw") + "/raw"
+    # Made-up elements of three objects, spread over eight tasks; a fourth object has none.
+    n = F.col("id")
+    rows = spark.range(0, 300_000, 1, 8).select(
+        F.concat(F.lit("raw/extracted_at=2026-11-08/l"), n % 3, F.lit(".json")).alias("object_key"),
+        n.alias("page"), F.concat(F.lit('{"id": '), n, F.lit(', "name": "'), F.sha2(n.cast("string"), 512), F.lit('"}')).alias("element"))
+    none = spark.sql("SELECT 'raw/extracted_at=2026-11-08/l3.json' AS object_key, id AS page, CAST(NULL AS STRING) AS element FROM range(2)")
+    raw.land_records(rows.unionByName(none), root, order=["page"])
+    files = glob.glob(f"{root}/*/*/*.txt")
+    assert len(files) == 4
+    landed = {f.split("object=")[1].split(".")[0]: [r["id"] for r in json.load(open(f))] for f in files}
+    assert landed == {"l3": []} | {f"l{k}": list(range(k, 300_000, 3)) for k in range(3)}
+
+
 def test_json_reader_infers_and_fails_clearly(spark):
     root = new_workspace(spark, "raw") + "/raw"
     # Made-up objects: one mixing kinds, one truncated.
