@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import rows_of
+from tapline.functions import json as J
 from tapline.operators.merge import UpsertTable
 from tapline.operators.versions import VersionedTable
-from tapline.plans import gold, landing, quality, storage
+from tapline.plans import gold, landing, pipeline, quality, storage
 from tapline.session import new_workspace
-from tapline.sources import fetchlog, tables
+from tapline.sources import fetchlog, raw, tables
 
 
 def test_loads_merged_call_by_call_equal_loads_merged_at_once(spark, tiny_dir):
@@ -27,6 +28,20 @@ def test_loads_merged_call_by_call_equal_loads_merged_at_once(spark, tiny_dir):
     assert steps.merge_all(loads) == []
 
 
+def test_the_chain_reads_back_the_objects_of_large_pages(spark, late_broadcasts):
+    lake = pipeline.Lake(new_workspace(spark, "large"))
+    # Made-up pages: 48 of each of three listings, 2,000 records a page.
+    spark.range(0, 144, 1, 12).selectExpr(
+        "id % 3 AS listing_id", "DATE'2026-11-08' AS extracted_on", "concat('l', id % 3) AS listing_name", "id AS page",
+        """'[' || array_join(transform(sequence(1, 2000), i -> '{"id": "' || sha2(concat(id, '-', i), 512) || '"}'), ',') || ']' AS body""",
+    ).write.parquet(f"{lake.root}/pages")
+    pages = spark.read.parquet(f"{lake.root}/pages")
+    pipeline.land_pages(pages, lake)
+    recs = raw.read_raw_days(spark, lake.raw, ["2026-11-08"], schema=J.TEXT_RECORD)
+    assert [tuple(r) for r in recs.groupBy("object_key").agg(F.countDistinct("id"), F.max("pos")).orderBy("object_key").collect()] == [
+        (f"raw/extracted_at=2026-11-08/l{k}_2026-11-08.json", 96_000, 95_999) for k in range(3)]
+
+
 def copy_until(spark, tables_dir, day, extra=None):
     """The request logs up to ``day`` in a folder of their own, with ``extra`` rows per table."""
     folder = new_workspace(spark, "logs")
