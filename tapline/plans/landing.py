@@ -46,7 +46,7 @@ def land_current(raw_extracts: DataFrame, lake: pipeline.Lake) -> DataFrame:
     manifest = spark.read.parquet(manifest_path)
     manifest.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(lake.quarantine("raw_objects"))
     ok = manifest.where(F.col("reason").isNull()).select("object_key", "listing_id", "extracted_on")
-    raw.land_objects(current.join(ok.select("object_key"), "object_key", "left_semi")
+    raw.land_objects(current.join(F.broadcast(ok.select("object_key")), "object_key", "left_semi")
                      .select("object_key", "content"), lake.raw)
     return ok
 

@@ -104,6 +104,31 @@ def test_every_object_is_one_whole_file(spark, late_broadcasts):
     assert landed == {"l3": []} | {f"l{k}": list(range(k, 300_000, 3)) for k in range(3)}
 
 
+def _bytes_read(spark):
+    return sum(s.getBytesRead() for s in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+
+
+def test_numbers_read_as_text_do_not_read_the_object_again(spark):
+    root = new_workspace(spark, "raw") + "/raw"
+    # A made-up object of 20,000 records with two numbers each.
+    text = json.dumps([{"id": str(i), "longitude": i / 7, "latitude": i / 9} for i in range(20_000)], indent=1)
+    raw.land_objects(spark.createDataFrame([("raw/extracted_at=2024-01-01/n.json", text)], "object_key string, content string"), root)
+    before = _bytes_read(spark)
+    back = raw.read_raw(spark, root, schema=J.TEXT_RECORD).where("pos = 19999").first()
+    assert (back.id, back.longitude) == ("19999", str(19999 / 7))
+    assert _bytes_read(spark) - before < 2 * len(text)
+
+
+def test_current_objects_of_one_task_are_dealt_to_many(spark):
+    # Made-up writes of twelve objects, each written twice, all in one task.
+    writes = spark.range(0, 24, 1, 1).selectExpr(
+        "id AS object_version", "concat('raw/extracted_at=2024-01-01/', id % 12) AS object_key",
+        "TIMESTAMP_NTZ'2024-01-01 00:00:00' AS written_at",
+        "array_join(transform(sequence(1, 20000), i -> sha2(concat(id, '-', i), 512)), '') AS content")
+    got = raw.current_objects(writes).select("object_version", F.spark_partition_id().alias("task")).collect()
+    assert sorted(r.object_version for r in got) == list(range(12, 24)) and len({r.task for r in got}) > 2
+
+
 def test_json_reader_infers_and_fails_clearly(spark):
     root = new_workspace(spark, "raw") + "/raw"
     # Made-up objects: one mixing kinds, one truncated.
