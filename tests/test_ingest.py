@@ -125,7 +125,7 @@ def test_current_objects_of_one_task_are_dealt_to_many(spark):
         "id AS object_version", "concat('raw/extracted_at=2024-01-01/', id % 12) AS object_key",
         "TIMESTAMP_NTZ'2024-01-01 00:00:00' AS written_at",
         "array_join(transform(sequence(1, 20000), i -> sha2(concat(id, '-', i), 512)), '') AS content")
-    got = raw.current_objects(writes).select("object_version", F.spark_partition_id().alias("task")).collect()
+    got = raw.current_objects(writes).select("object_version", F.length("content"), F.spark_partition_id().alias("task")).collect()
     assert sorted(r.object_version for r in got) == list(range(12, 24)) and len({r.task for r in got}) > 2
 
 
