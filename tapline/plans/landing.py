@@ -3,7 +3,7 @@
 Raw objects are JSON arrays under ``raw/extracted_at=<date>/``.  Jobs that
 start from the table of raw object writes first land each key's current
 object as a file under its date prefix, then read prefixes with Spark's
-multi-line JSON reader, so numbers keep their JSON spelling.
+JSON reader, so numbers keep their JSON spelling.
 """
 
 from __future__ import annotations
@@ -81,7 +81,7 @@ def raw_to_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def json_array_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current loadable raw objects read as multi-line JSON arrays with one inferred schema.
+    """Current loadable raw objects read as JSON arrays with one inferred schema.
 
     A key whose values are all numbers reads as double; one with any string
     value reads as text and its numbers keep their JSON spelling.  Record
