@@ -14,9 +14,11 @@ def latest_loads(loads: DataFrame, day_col: str = "extracted_on") -> DataFrame:
     A per-listing maximum (partially aggregated before the shuffle) and a
     semi-join back; no window has to gather a whole listing in one task, so a
     listing holding a third of all rows does not become one huge partition.
+    The maxima are one row per listing and are broadcast, so the rows of older
+    loads are dropped where they are read and never shuffled.
     """
     latest = loads.groupBy("listing_id").agg(F.max(day_col).alias(day_col))
-    return loads.join(latest, ["listing_id", day_col], "left_semi").select(*loads.columns)
+    return loads.join(F.broadcast(latest), ["listing_id", day_col], "left_semi").select(*loads.columns)
 
 
 def loads_as_of(loads: DataFrame, day, day_col: str = "extracted_on") -> DataFrame:

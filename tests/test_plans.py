@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from tapline.operators import aggregates
+from tapline.operators.silver import latest_loads
 from tapline.plans import storage
 from tapline.session import new_workspace
 from tapline.sources import tables
@@ -34,3 +35,10 @@ def test_country_filter_prunes_partitions(spark, small_dir):
 def test_day_filter_is_pushed_to_the_scan(spark, small_dir):
     df = tables.snapshots(spark, small_dir).where(F.col("extracted_on") == F.lit("2026-10-01").cast("date"))
     assert "PushedFilters: [IsNotNull(extracted_on), EqualTo(extracted_on" in plan_of(df)
+
+
+def test_silver_drops_older_loads_without_a_shuffle_of_all_loads(spark, small_dir, late_broadcasts):
+    plan = plan_of(latest_loads(tables.snapshots(spark, small_dir)))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    # Only the maximum per listing is dealt out.
+    assert plan.count("Exchange hashpartitioning(") == 1
