@@ -68,10 +68,13 @@ def merge_changes(snaps: DataFrame, held: DataFrame | None = None) -> DataFrame:
     extracted_on (the listing's last merged day), the record fields and
     updated_on.
     """
-    order = merge_order(snaps)
+    # One row per load, small beside the rows that it is joined to.
+    order = F.broadcast(merge_order(snaps))
+    # Every step below works on one id at a time, so the rows are dealt out by id once, for all of them.
+    by_ids = snaps.where(F.col("id").isNotNull()).repartition("id")
     columns = ["id", "pos", "next_pos", "next_on", *LOAD_KEYS, "record", "updated_on"]
     holdings = (
-        id_states(snaps).join(order, LOAD_KEYS)
+        id_states(by_ids).join(order, LOAD_KEYS)
         .withColumn("record", state_of()).withColumn("updated_on", F.lit(None).cast("date")).select(*columns)
     )
     if held is not None:

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import functions as F
 
 from tapline.operators import aggregates
+from tapline.operators.merge import merge_changes
 from tapline.operators.silver import latest_loads
 from tapline.plans import storage
 from tapline.session import new_workspace
@@ -42,3 +45,9 @@ def test_silver_drops_older_loads_without_a_shuffle_of_all_loads(spark, small_di
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
     # Only the maximum per listing is dealt out.
     assert plan.count("Exchange hashpartitioning(") == 1
+
+
+def test_merging_loads_deals_their_rows_out_by_id_once(spark, small_dir, late_broadcasts):
+    plan = plan_of(merge_changes(tables.snapshots(spark, small_dir)))
+    exchanges = [x for x in plan.splitlines() if re.search(r"Exchange hashpartitioning\(.*\bid#", x)]
+    assert exchanges and all("REPARTITION_BY_COL" in x for x in exchanges)
