@@ -180,12 +180,16 @@ def layer_read(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts[0].union(counts[1])
 
 
+def with_landing_time(snaps: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``snaps`` with the time its whole load had landed as ``_landed``, and that time per load."""
+    per_load = snaps.groupBy("listing_id", "extracted_on").agg(F.max("landed_at").alias("_landed"))
+    # One row per load, combined map-side and broadcast, so all rows are dealt out only once, for the write.
+    return snaps.join(F.broadcast(per_load), ["listing_id", "extracted_on"]).select(*snaps.columns, "_landed"), per_load
+
+
 def bronze_by_load(spark: SparkSession, tables_dir: str, name: str) -> VersionedTable:
     """Bronze with one appended version per load, in (landed_at, listing_id, extracted_on) order."""
-    snaps = tables.snapshots(spark, tables_dir)
-    # One row per load, joined back: combined map-side, so a huge load is never one task.
-    per_load = snaps.groupBy("listing_id", "extracted_on").agg(F.max("landed_at").alias("_landed"))
-    keyed = snaps.join(per_load, ["listing_id", "extracted_on"]).select(*snaps.columns, "_landed")
+    keyed, per_load = with_landing_time(tables.snapshots(spark, tables_dir))
     # One row per load, gathered on the driver to number the versions.
     keys = [(r._landed, r.listing_id, r.extracted_on) for r in per_load.collect()]
     table = VersionedTable(spark, new_workspace(spark, name) + "/bronze/breweries")

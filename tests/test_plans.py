@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from tapline.operators import aggregates
 from tapline.operators.merge import merge_changes
 from tapline.operators.silver import latest_loads
-from tapline.plans import storage
+from tapline.plans import identity, landing, pipeline, storage
 from tapline.session import new_workspace
-from tapline.sources import tables
+from tapline.sources import raw, tables
 
 
 def plan_of(df) -> str:
@@ -51,3 +51,8 @@ def test_merging_loads_deals_their_rows_out_by_id_once(spark, small_dir, late_br
     plan = plan_of(merge_changes(tables.snapshots(spark, small_dir)))
     exchanges = [x for x in plan.splitlines() if re.search(r"Exchange hashpartitioning\(.*\bid#", x)]
     assert exchanges and all("REPARTITION_BY_COL" in x for x in exchanges)
+
+
+def test_landing_times_are_added_without_a_shuffle_of_all_rows(spark, small_dir, late_broadcasts):
+    plan = plan_of(storage.with_landing_time(tables.snapshots(spark, small_dir))[0])
+    assert "SortMergeJoin" not in plan and plan.count("Exchange hashpartitioning(") == 1
