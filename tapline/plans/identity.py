@@ -27,8 +27,9 @@ def recover_ids(rows: DataFrame) -> DataFrame:
     record = F.struct(*OTHER_FIELDS)
     marked = rows.withColumn("_mark", F.xxhash64(*OTHER_FIELDS))
     lacking, known = marked.where(F.col("id").isNull()), marked.where(F.col("id").isNotNull())
-    # Few rows lack an id: their marks pick the rows worth comparing before whole records are shuffled.
-    alike = known.join(lacking.select("_mark").distinct(), "_mark", "left_semi")
+    # Few rows lack an id: their marks, one number each, are broadcast and pick
+    # the rows worth comparing where they are read, so no other record is shuffled.
+    alike = known.join(F.broadcast(lacking.select("_mark").distinct()), "_mark", "left_semi")
     candidates = alike.select(record.alias("_record"), F.col("id").alias("_id")).distinct().groupBy("_record").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_id"))
     matched = lacking.withColumn("_record", record).join(candidates, "_record", "left").select(

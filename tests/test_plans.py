@@ -56,3 +56,8 @@ def test_merging_loads_deals_their_rows_out_by_id_once(spark, small_dir, late_br
 def test_landing_times_are_added_without_a_shuffle_of_all_rows(spark, small_dir, late_broadcasts):
     plan = plan_of(storage.with_landing_time(tables.snapshots(spark, small_dir))[0])
     assert "SortMergeJoin" not in plan and plan.count("Exchange hashpartitioning(") == 1
+
+
+def test_only_records_like_those_without_an_id_are_shuffled(spark, small_dir, late_broadcasts):
+    plan = plan_of(identity.recover_ids(tables.snapshots(spark, small_dir)))
+    assert "LeftSemi" in plan and not re.search(r"SortMergeJoin.*LeftSemi", plan)
