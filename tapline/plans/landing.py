@@ -65,7 +65,8 @@ def read_bronze_days(spark: SparkSession, lake: pipeline.Lake, days: list[str],
                      objects: DataFrame) -> DataFrame:
     """Elements of the raw objects under the ``days`` prefixes, as bronze rows (all text)."""
     recs = raw.read_raw_days(spark, lake.raw, days, schema=J.TEXT_RECORD)
-    info = objects.select("object_key", "listing_id", "extracted_on")
+    # One row per object, broadcast so that the records stay where they are.
+    info = F.broadcast(objects.select("object_key", "listing_id", "extracted_on"))
     return recs.join(info, "object_key").select(*BRONZE_COLUMNS)
 
 

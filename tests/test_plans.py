@@ -61,3 +61,15 @@ def test_landing_times_are_added_without_a_shuffle_of_all_rows(spark, small_dir,
 def test_only_records_like_those_without_an_id_are_shuffled(spark, small_dir, late_broadcasts):
     plan = plan_of(identity.recover_ids(tables.snapshots(spark, small_dir)))
     assert "LeftSemi" in plan and not re.search(r"SortMergeJoin.*LeftSemi", plan)
+
+
+def test_records_of_raw_objects_are_not_shuffled_by_key(spark, late_broadcasts):
+    lake = pipeline.Lake(new_workspace(spark, "objects"))
+    # A made-up object of one record.
+    objects = spark.sql("SELECT 'raw/extracted_at=2026-11-08/l.json' AS object_key, 1L AS listing_id, DATE'2026-11-08' AS extracted_on")
+    objects.write.parquet(f"{lake.root}/objects")
+    objects = spark.read.parquet(f"{lake.root}/objects")
+    raw.land_objects(objects.selectExpr("object_key", """'[{"id": "a"}]' AS content"""), lake.raw)
+    rows = landing.read_bronze_days(spark, lake, ["2026-11-08"], objects)
+    assert "SortMergeJoin" not in plan_of(rows)
+    assert [(r.listing_id, r.pos, r.id) for r in rows.collect()] == [(1, 0, "a")]
