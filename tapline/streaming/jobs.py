@@ -200,20 +200,24 @@ BRONZE_RAW_COLUMNS = ["object_key", "listing_id", "extracted_on", "pos", *J.RECO
 def raw_upsert(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
     """Keep bronze equal to each key's newest loadable raw write.
 
-    Each batch keeps, per key, its newest write; a loadable one newer than
-    the key's loaded write is landed as a raw object, read back as text and
-    stored with its write marker.  After the rows, the batch writes the full
-    table of current markers (one row per key), so each batch reads only the
-    previous batch's markers, not the whole history.  Readers take, per key,
-    only the rows of its current marker, so a key's rows are replaced in one
-    step.
+    Each batch checks its contents once, spread by key over many tasks; the
+    later steps read the verdicts, which hold no contents.  It keeps, per key,
+    its newest write; a loadable one newer than the key's loaded write is
+    landed as a raw object, read back as text and stored with its write
+    marker.  After the rows, the batch writes the full table of current
+    markers (one row per key), so each batch reads only the previous batch's
+    markers, not the whole history.  Readers take, per key, only the rows of
+    its current marker, so a key's rows are replaced in one step.
     """
     rows_path, markers_path = f"{root}/bronze/raw_rows", f"{root}/bronze/raw_markers"
-    quarantine = f"{root}/quarantine/raw_writes"
+    quarantine, verdicts = f"{root}/quarantine/raw_writes", f"{root}/_manifest/raw_writes"
     marker_schema = MARKER_SCHEMA
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        checked = df.withColumn("reason", raw.object_problem(F.col("content")))
+        _batch_write(df.repartition("object_key").select(
+            *marker_schema.names, "listing_id", "extracted_on", raw.object_problem(F.col("content")).alias("reason"),
+        ), verdicts, batch_id)
+        checked = spark.read.parquet(f"{verdicts}/batch={batch_id}")
         _batch_write(checked.where(F.col("reason").isNotNull()).select(
             "object_key", "object_version", "written_at", "reason"), quarantine, batch_id)
         newest = raw.current_objects(checked.where(F.col("reason").isNull()).drop("reason"))
@@ -222,8 +226,9 @@ def raw_upsert(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
         fresh = newest.join(loaded, "object_key", "left").where(
             F.col("m").isNull() | (F.struct("written_at", "object_version") > F.col("m"))
         ).drop("m")
+        contents = df.join(F.broadcast(fresh.select(*marker_schema.names)), marker_schema.names, "left_semi")
         stage = f"{root}/_stage/batch={batch_id}"
-        raw.land_objects(fresh.select("object_key", "content"), stage)
+        raw.land_objects(contents.select("object_key", "content").repartition("object_key"), stage)
         current = previous.unionByName(fresh.select(*marker_schema.names)).groupBy("object_key").agg(
             F.max(F.struct("written_at", "object_version")).alias("m")
         ).select("object_key", "m.written_at", "m.object_version")
@@ -231,10 +236,8 @@ def raw_upsert(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
             _batch_write(current, markers_path, batch_id)
             return
         recs = raw.read_raw(spark, stage, schema=J.TEXT_RECORD)
-        marked = recs.join(
-            fresh.select("object_key", "listing_id", "extracted_on", "written_at", "object_version"),
-            "object_key",
-        )
+        # One row per object, broadcast so that the records stay where they are.
+        marked = recs.join(F.broadcast(fresh), "object_key")
         _batch_write(marked.select(*BRONZE_RAW_COLUMNS, "written_at", "object_version"), rows_path, batch_id)
         _batch_write(current, markers_path, batch_id)
 

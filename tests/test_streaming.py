@@ -8,7 +8,10 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+from pyspark.sql import functions as F
+
 from tapline.session import new_workspace
+from tapline.sources import raw
 from tapline.streaming import jobs
 
 
@@ -93,3 +96,21 @@ def test_first_raw_write_keeps_number_spelling(spark):
     arrive(spark, [w], jobs.RAW_WRITE_SCHEMA, root, 0)
     out = jobs.raw_upsert(spark, f"{root}/in", root).select("longitude").collect()
     assert [r.longitude for r in out] == ["1.50"]
+
+
+def test_raw_upsert_checks_each_content_once(spark, monkeypatch):
+    root = new_workspace(spark, "stream")
+    checks = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def no_problem(content):
+        checks.add(1)
+
+    monkeypatch.setattr(raw, "object_problem", no_problem)
+    day, t = dt.date(2026, 10, 31), dt.datetime(2026, 10, 31)
+    # Made-up writes of three keys.
+    writes = [(n, f"raw/extracted_at=2026-10-31/l{n}_2026-10-31.json", n, day, t, f'[{{"id": "{n}"}}]') for n in range(3)]
+    arrive(spark, writes, jobs.RAW_WRITE_SCHEMA, root, 0)
+    out = jobs.raw_upsert(spark, f"{root}/in", root)
+    assert sorted(r.id for r in out.collect()) == ["0", "1", "2"]
+    assert checks.value == 3
