@@ -40,14 +40,16 @@ def land_current(raw_extracts: DataFrame, lake: pipeline.Lake) -> DataFrame:
     spark = raw_extracts.sparkSession
     current = raw.current_objects(raw_extracts)
     manifest_path = f"{lake.root}/_manifest/raw_objects"
-    current.select(
-        "object_key", "listing_id", "extracted_on", raw.object_problem(F.col("content")).alias("reason")
-    ).write.mode("overwrite").parquet(manifest_path)
+    with tables.large_values(spark):
+        current.select(
+            "object_key", "listing_id", "extracted_on", raw.object_problem(F.col("content")).alias("reason")
+        ).write.mode("overwrite").parquet(manifest_path)
     manifest = spark.read.parquet(manifest_path)
     manifest.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(lake.quarantine("raw_objects"))
     ok = manifest.where(F.col("reason").isNull()).select("object_key", "listing_id", "extracted_on")
-    raw.land_objects(current.join(F.broadcast(ok.select("object_key")), "object_key", "left_semi")
-                     .select("object_key", "content"), lake.raw)
+    with tables.large_values(spark):
+        raw.land_objects(current.join(F.broadcast(ok.select("object_key")), "object_key", "left_semi")
+                         .select("object_key", "content"), lake.raw)
     return ok
 
 

@@ -19,6 +19,8 @@ from tapline.functions import json as J
 from tapline.operators.archive import PageArchive
 from tapline.plans import analytics
 from tapline.plans.fetch import body_kind, quarantine_reason
+from tapline.plans.landing import land_current
+from tapline.plans.pipeline import Lake
 from tapline.session import new_workspace, shared_root
 from tapline.sources import fetchlog, raw
 
@@ -315,6 +317,23 @@ def test_archiving_a_listing_again_keeps_the_others_of_its_day(spark, tmp_path):
     assert sorted(r.listing_id for r in archive.read().collect()) == [1, 2]
 
 
+def test_large_raw_objects_are_read_a_few_at_a_time(spark, monkeypatch):
+    batch_rows, seen = "spark.sql.parquet.columnarReaderBatchSize", []
+    before, land = int(spark.conf.get(batch_rows)), raw.land_objects
+
+    def landing(objects, root):
+        seen.append(int(spark.conf.get(batch_rows)))
+        land(objects, root)
+
+    monkeypatch.setattr(raw, "land_objects", landing)
+    writes = spark.range(3).selectExpr(
+        "id AS object_version", "concat('raw/extracted_at=2026-11-08/', id, '.json') AS object_key", "id AS listing_id",
+        "DATE'2026-11-08' AS extracted_on", "TIMESTAMP_NTZ'2026-11-08 10:00:00' AS written_at", "'[{\"id\": \"a\"}]' AS content")
+    assert land_current(writes, Lake(new_workspace(spark, "large_objects"))).count() == 3
+    # Objects of 30 MB each must fit into one buffer of 2 GB.
+    assert seen and max(seen) * 30 < 2048 and int(spark.conf.get(batch_rows)) == before
+
+
 def test_one_word_names_have_tokens(spark):
     row = spark.createDataFrame([("Stone",), ("",), (None,)], "name string").select(analytics._tokens()).collect()
     assert row[0][0][0] == "stone" and len(row) == 3
