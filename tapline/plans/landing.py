@@ -21,7 +21,7 @@ from tapline.operators.versions import VersionedTable
 from tapline.plans import pipeline
 from tapline.plans.common_sql import RUNS, typed_fields
 from tapline.plans.quality import CURRENT_RAW
-from tapline.session import ensure_checkpoint_dir, new_workspace
+from tapline.session import new_workspace
 from tapline.sources import fetchlog, raw, tables
 from tapline.sources.fetchlog import DAY_KEYS
 
@@ -272,8 +272,9 @@ def extraction_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
     lake = pipeline.Lake(new_workspace(spark, "extraction_resume"))
     meta, fetches = tables.listing_meta(spark, tables_dir), tables.page_fetches(spark, tables_dir)
     # Resolved once and kept: the stop, the resume and the report all read it.
-    ensure_checkpoint_dir(spark)
-    planned = fetchlog.landed_pages(meta, fetches).checkpoint()
+    planned_path = f"{lake.root}/_planned/pages"
+    fetchlog.landed_pages(meta, fetches).write.parquet(planned_path)
+    planned = spark.read.parquet(planned_path)
     archive = PageArchive(spark, lake.archive)
     first_half = planned.where(F.col("page") <= F.floor(F.col("n_pages") / 2))
     archive.write(first_half.select(*DAY_KEYS, "page", "body"))

@@ -317,6 +317,15 @@ def test_archiving_a_listing_again_keeps_the_others_of_its_day(spark, tmp_path):
     assert sorted(r.listing_id for r in archive.read().collect()) == [1, 2]
 
 
+def test_a_listing_day_is_archived_in_few_files(spark, tmp_path):
+    pages = spark.range(0, 64, 1, 8).selectExpr(
+        "id % 2 AS listing_id", "DATE'2026-11-08' AS extracted_on", "id AS page", "concat('[', id, ']') AS body")
+    archive = PageArchive(spark, str(tmp_path / "pages"))
+    archive.write(pages)
+    assert len(glob.glob(f"{tmp_path}/pages/*/*/*.parquet")) == 2
+    assert sorted(r.page for r in archive.read().collect()) == list(range(64))
+
+
 def test_large_raw_objects_are_read_a_few_at_a_time(spark, monkeypatch):
     batch_rows, seen = "spark.sql.parquet.columnarReaderBatchSize", []
     before, land = int(spark.conf.get(batch_rows)), raw.land_objects
